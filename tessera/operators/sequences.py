@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import is_present, nan_to_null
 from tessera.operators.distribution import distinct_readings
 
-_BY_POS = Window.partitionBy("series_id").orderBy("pos")
+def _by_pos():
+    return Window.partitionBy("series_id").orderBy("pos")
 
 
 def negate_between(readings: DataFrame, lo: float = 3, hi: float = 8) -> DataFrame:
@@ -133,7 +134,7 @@ def diagonal_product(readings: DataFrame, width: int = 3) -> DataFrame:
     the per-series top-k is limited before the shuffle.
     """
     d = distinct_readings(readings)
-    top = (d.withColumn("_r", F.row_number().over(_BY_POS) - 1)
+    top = (d.withColumn("_r", F.row_number().over(_by_pos()) - 1)
            .where(F.col("_r") < width * width))
     on_diag = (F.floor(F.col("_r") / width) == F.col("_r") % width)
     v = F.col("value")
@@ -190,7 +191,7 @@ def same_multiset_groups(readings: DataFrame) -> DataFrame:
 def max_after_marker(readings: DataFrame, marker: float = 0) -> DataFrame:
     """Per series, the largest present value directly after a ``marker`` reading."""
     vn = nan_to_null("value")
-    prev = F.lag(vn).over(_BY_POS)
+    prev = F.lag(vn).over(_by_pos())
     return (distinct_readings(readings).select("series_id", vn.alias("v"), prev.alias("prev"))
             .groupBy("series_id")
             .agg(F.max(F.when(F.col("prev") == F.lit(float(marker)), F.col("v"))).alias("max_after"))
@@ -204,10 +205,10 @@ def run_lengths(readings: DataFrame) -> DataFrame:
     null and NaN equals NaN here.
     """
     v = F.col("value")
-    prev = F.lag(v).over(_BY_POS)
-    first = F.row_number().over(_BY_POS) == 1
+    prev = F.lag(v).over(_by_pos())
+    first = F.row_number().over(_by_pos()) == 1
     starts = F.when(first | ~v.eqNullSafe(prev), 1).otherwise(0)
-    run = F.sum("_start").over(_BY_POS.rowsBetween(Window.unboundedPreceding, 0))
+    run = F.sum("_start").over(_by_pos().rowsBetween(Window.unboundedPreceding, 0))
     return (distinct_readings(readings).withColumn("_start", starts)
             .withColumn("run", run)
             .groupBy("series_id", "run")
