@@ -5,7 +5,8 @@ Instead the rows are range-partitioned on the sort key (hot values are split
 across partitions by the sampled bounds), sorted within each partition, and
 numbered locally; each partition's offset comes from a table with one row
 per partition, whose size is bounded by the partition count and is therefore
-safe to broadcast.
+safe to broadcast.  The numbered rows are checkpointed once, so partition
+sizes and row numbers come from the same (sampled) partitioning.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ def with_position(df: DataFrame, order_cols: list, name: str = "rank",
     tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
-              .withColumn("_loc", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+              .withColumn("_loc", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+              .checkpoint(eager=True))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
@@ -36,3 +38,32 @@ def with_position(df: DataFrame, order_cols: list, name: str = "rank",
     return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_off") + F.col("_loc") + F.lit(start)).cast("bigint"))
             .drop("_mid", "_pid", "_loc", "_off"))
+
+
+
+def with_previous(df: DataFrame, key: str, order: str, cols: list[str],
+                  prefix: str = "prev_", chunk: int = 1 << 16) -> DataFrame:
+    """Add the ``cols`` of each row's previous row (next lower ``order``) within ``key``.
+
+    ``_has_prev`` is false on the first row of a key, and ``_c`` is the row's
+    chunk.  Rows are cut into chunks of at most ``chunk`` consecutive
+    ``order`` values, so each window holds one chunk of one key, never a
+    whole key, however many rows the key has.  The first row of a chunk
+    takes its previous row from a per-chunk summary (the last row of the
+    nearest earlier non-empty chunk), which has one row per chunk.
+    """
+    c = F.floor(F.col(order) / F.lit(chunk)).cast("long")
+    base = df.withColumn("_c", c)
+    w = Window.partitionBy(key, "_c").orderBy(order)
+    local = base.select("*", F.lag(F.col(order)).over(w).isNotNull().alias("_lp"),
+                        *[F.lag(F.col(x)).over(w).alias("_l_" + x) for x in cols])
+    last = (base.groupBy(key, "_c")
+            .agg(F.max_by(F.struct(*[F.col(x).alias(x) for x in cols]), F.col(order)).alias("_last")))
+    carried = last.select(key, "_c", F.lag("_last").over(
+        Window.partitionBy(key).orderBy("_c")).alias("_carry"))
+    joined = local.join(carried, [key, "_c"])
+    has_prev = F.col("_lp") | F.col("_carry").isNotNull()
+    return joined.select(
+        *df.columns, "_c", has_prev.alias("_has_prev"),
+        *[F.when(F.col("_lp"), F.col("_l_" + x)).otherwise(F.col("_carry")[x]).alias(prefix + x)
+          for x in cols])

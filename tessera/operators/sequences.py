@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import is_present, nan_to_null
 from tessera.operators.distribution import distinct_readings
+from tessera.operators.ordering import with_previous
 
 def _by_pos():
     return Window.partitionBy("series_id").orderBy("pos")
@@ -188,31 +189,43 @@ def same_multiset_groups(readings: DataFrame) -> DataFrame:
     return good.unionByName(exact.select("series_id", "group_id"))
 
 
-def max_after_marker(readings: DataFrame, marker: float = 0) -> DataFrame:
-    """Per series, the largest present value directly after a ``marker`` reading."""
-    vn = nan_to_null("value")
-    prev = F.lag(vn).over(_by_pos())
-    return (distinct_readings(readings).select("series_id", vn.alias("v"), prev.alias("prev"))
-            .groupBy("series_id")
-            .agg(F.max(F.when(F.col("prev") == F.lit(float(marker)), F.col("v"))).alias("max_after"))
+def max_after_marker(readings: DataFrame, marker: float = 0, chunk: int = 1 << 16) -> DataFrame:
+    """Per series, the largest present value directly after a ``marker`` reading.
+
+    The previous reading comes from ``with_previous`` (windows over position
+    chunks), so a series holding most rows is still spread over many tasks.
+    """
+    d = distinct_readings(readings).select("series_id", "pos", nan_to_null("value").alias("v"))
+    linked = with_previous(d, "series_id", "pos", ["v"], chunk=chunk)
+    return (linked.groupBy("series_id")
+            .agg(F.max(F.when(F.col("prev_v") == F.lit(float(marker)), F.col("v"))).alias("max_after"))
             .select("series_id", F.col("max_after").cast("double")))
 
 
-def run_lengths(readings: DataFrame) -> DataFrame:
+def run_lengths(readings: DataFrame, chunk: int = 1 << 16) -> DataFrame:
     """Run-length encoding per series: ``series_id, run, value, length``.
 
     A run is a maximal stretch of consecutive equal readings; null equals
-    null and NaN equals NaN here.
+    null and NaN equals NaN here.  A run starts where the previous reading
+    differs (or none exists).  Run numbers are the starts counted in
+    earlier position chunks of the series plus those before the row in its
+    own chunk, so no window spans a whole series; runs are then counted by
+    a partially aggregated group-by, which also copes with one huge run.
     """
-    v = F.col("value")
-    prev = F.lag(v).over(_by_pos())
-    first = F.row_number().over(_by_pos()) == 1
-    starts = F.when(first | ~v.eqNullSafe(prev), 1).otherwise(0)
-    run = F.sum("_start").over(_by_pos().rowsBetween(Window.unboundedPreceding, 0))
-    return (distinct_readings(readings).withColumn("_start", starts)
-            .withColumn("run", run)
-            .groupBy("series_id", "run")
+    d = distinct_readings(readings).select("series_id", "pos", "value")
+    linked = with_previous(d, "series_id", "pos", ["value"], chunk=chunk)
+    start = (~F.col("_has_prev") | ~F.col("value").eqNullSafe(F.col("prev_value"))).cast("long")
+    flagged = linked.withColumn("_s", start)
+    per_chunk = (flagged.groupBy("series_id", "_c").agg(F.sum("_s").alias("_n"))
+                 .withColumn("_before", F.coalesce(F.sum("_n").over(
+                     Window.partitionBy("series_id").orderBy("_c")
+                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                 .select("series_id", "_c", "_before"))
+    local = F.sum("_s").over(Window.partitionBy("series_id", "_c").orderBy("pos")
+                             .rowsBetween(Window.unboundedPreceding, 0))
+    runs = (flagged.withColumn("_in", local).join(per_chunk, ["series_id", "_c"])
+            .withColumn("run", F.col("_before") + F.col("_in")))
+    return (runs.groupBy("series_id", "run")
             .agg(F.first("value").alias("value"), F.count(F.lit(1)).alias("length"))
             .select("series_id", F.col("run").cast("bigint"), "value",
                     F.col("length").cast("bigint")))
-

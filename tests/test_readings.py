@@ -160,3 +160,21 @@ def test_empty_sample(spark):
     assert D.percentile_grid(df).count() == 0
     row = D.summary(df).collect()[0]
     assert row.n == 0 and row.mean is None and row.median is None and row.first_pct_above is None
+
+
+def test_chunked_previous_matches_across_chunk_edges(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for sid in range(1, 4):
+        pos = np.sort(rng.choice(200, size=60, replace=False))
+        vals = rng.choice([0.0, 0.0, 1.0, 2.0, None, NAN], size=60)
+        rows += [(sid, int(p), None if v is None else float(v)) for p, v in zip(pos, vals)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    small = sorted(map(tuple, S.run_lengths(df, chunk=7).collect()), key=lambda r: (r[0], r[1]))
+    big = sorted(map(tuple, S.run_lengths(df, chunk=1 << 20).collect()), key=lambda r: (r[0], r[1]))
+    assert [(a, b, c) for a, b, c, _ in small] == [(a, b, c) for a, b, c, _ in big] or \
+        [str(r) for r in small] == [str(r) for r in big]
+    assert [r[3] for r in small] == [r[3] for r in big]
+    m_small = {r.series_id: r.max_after for r in S.max_after_marker(df, chunk=5).collect()}
+    m_big = {r.series_id: r.max_after for r in S.max_after_marker(df).collect()}
+    assert m_small == m_big
