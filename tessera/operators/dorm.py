@@ -21,6 +21,7 @@ over a table with one row per file.  The result equals the serial walk.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,6 +183,11 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _keep(df: DataFrame) -> DataFrame:
+    """Keep ``df`` for reuse across the fixed-point rounds (recomputable if lost)."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _report(files: DataFrame, kind: str, status: DataFrame, added: DataFrame) -> DataFrame:
     added_per_file = added.groupBy("src_file").agg(F.count(F.lit(1)).alias("rows_added"))
     return (files.join(status, "src_file", "left")
@@ -230,8 +236,9 @@ def plan_student_load(records: DataFrame, stored_rooms: DataFrame,
     """Plan loading student record files on top of the ``stored`` students.
 
     ``stored_rooms`` is the rooms table as it stands after all room files.
-    The per-file fixed point is checkpointed each round (it has one row per
-    file), so lineage stays short however many rounds the data needs.
+    The per-file status (one row per file) is checkpointed after each round
+    of the fixed point, so lineage stays short however many rounds the data
+    needs; with no pending file there is no round at all.
     """
     rules = student_rules()
     flagged = records.withColumn("_clean", _is_clean(rules))
@@ -248,10 +255,10 @@ def plan_student_load(records: DataFrame, stored_rooms: DataFrame,
     firsts = (new_ok.groupBy("src_file", "id")
               .agg(F.min_by("room_id", "src_pos").alias("room_id")))
     room_ids = stored_rooms.select(F.col("id").alias("room_id"))
-    risky = _cut(firsts.join(room_ids, "room_id", "left_anti").select("src_file", "id"))
+    risky = _keep(firsts.join(room_ids, "room_id", "left_anti").select("src_file", "id"))
 
     pending_files = risky.select("src_file").distinct().withColumn("_p", F.lit(True))
-    status = _cut(clean.join(pending_files, "src_file", "left").select(
+    status = _keep(clean.join(pending_files, "src_file", "left").select(
         "src_file",
         F.when(~F.col("clean"), "rejected")
          .when(F.col("_p"), "pending")
@@ -261,8 +268,8 @@ def plan_student_load(records: DataFrame, stored_rooms: DataFrame,
     # accepted, the id is stored by then and the risky record adds nothing.
     members = (new_ok.select(F.col("src_file").alias("g"), "id")
                .join(risky.select("id").distinct(), "id", "left_semi").distinct())
-    earlier = _cut(risky.join(members, "id")
-                   .where(F.col("g") < F.col("src_file")))
+    earlier = _keep(risky.join(members, "id")
+                    .where(F.col("g") < F.col("src_file")))
 
     for _ in range(max_rounds):
         if status.where(F.col("status") == "pending").isEmpty():
