@@ -119,3 +119,30 @@ def series_profile(readings: DataFrame, threshold: float = 60.0) -> DataFrame:
                  (F.lit(100.0) * share(F.count_if(v > threshold), F.count(v))).alias("pct_above"))
             .select("series_id", F.col("n").cast("bigint"), "mean",
                     F.col("median").cast("double"), "pop_std", "pct_above"))
+
+
+def exact_percentiles_by_rank(df: DataFrame, col: str, fractions: list[float]) -> DataFrame:
+    """Exact interpolated percentiles without gathering the distinct values in one task.
+
+    Values are given global ranks by a range-partitioned sort (a hot value is
+    split across partitions); the two ranks around ``p * (n - 1)`` are then
+    picked by an equi-join with a target table of two rows per fraction,
+    whose size is fixed by the request and therefore safe to broadcast.
+    Returns ``idx, value`` (``idx`` indexes ``fractions``); no rows when
+    ``df`` has no non-null value.
+    """
+    vals = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
+    ranked = with_position(vals, ["v"], "_r", start=0)
+    n = vals.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
+    fr = F.array(*[F.struct(F.lit(i).alias("idx"), F.lit(float(f)).alias("f"))
+                   for i, f in enumerate(fractions)])
+    targets = (n.select(F.inline(fr), "n")
+               .select("idx", (F.col("f") * (F.col("n") - 1)).alias("at"))
+               .select("idx", "at", F.explode(F.array(F.floor("at"), F.ceil("at"))).alias("_r"))
+               .distinct())
+    picked = ranked.join(F.broadcast(targets), "_r")
+    return (picked.groupBy("idx", "at")
+            .agg(F.min_by("v", "_r").alias("lo"), F.max_by("v", "_r").alias("hi"),
+                 F.min("_r").alias("r0"))
+            .select("idx", (F.col("lo") + (F.col("at") - F.col("r0")) * (F.col("hi") - F.col("lo")))
+                    .alias("value")))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import elapsed_hours
 from tessera.functions.numbers import PERCENT_GRID
 from tessera.functions.text import join_name
+from tessera.operators.distribution import exact_percentiles_by_rank
 
 # Cohort labels and how a city name qualifies for them.
 COHORT_STARTS_WITH_A = "starts_with_a"
@@ -281,15 +282,21 @@ def distinct_renters_per_category_approx(t: dict, lg_config_k: int = 14) -> Data
 
 
 def rental_duration_stats(rental: DataFrame, threshold: float = 72.0) -> DataFrame:
-    """Count, mean, exact median, population deviation and share over ``threshold`` hours."""
+    """Count, mean, exact median, population deviation and share over ``threshold`` hours.
+
+    Hours are continuous, so the median is taken by rank
+    (``exact_percentiles_by_rank``) rather than a value-count map, which
+    would hold every distinct duration in one task.
+    """
     h = F.col("hours")
-    return (rental_hours(rental)
-            .agg(F.count(h).alias("rentals"),
-                 F.avg(h).alias("mean_hours"),
-                 F.median(h).alias("median_hours"),
-                 F.stddev_pop(h).alias("std_hours"),
-                 (F.lit(100.0) * F.try_divide(F.count_if(h > threshold).cast("double"),
-                                              F.count(h).cast("double"))).alias("pct_over_72"))
+    hours = rental_hours(rental).select("hours")
+    stats = hours.agg(F.count(h).alias("rentals"),
+                      F.avg(h).alias("mean_hours"),
+                      F.stddev_pop(h).alias("std_hours"),
+                      (F.lit(100.0) * F.try_divide(F.count_if(h > threshold).cast("double"),
+                                                   F.count(h).cast("double"))).alias("pct_over_72"))
+    median = exact_percentiles_by_rank(hours, "hours", [0.5]).select(F.col("value").alias("median_hours"))
+    return (stats.join(F.broadcast(median), how="left", on=F.lit(True))
             .select(F.col("rentals").cast("bigint"), "mean_hours",
                     F.col("median_hours").cast("double"), "std_hours", "pct_over_72"))
 
