@@ -104,7 +104,9 @@ def _payments_per_inventory(t: dict, extra_aggs: bool = False) -> DataFrame:
     aggs = [F.sum(amount).alias("s")]
     if extra_aggs:
         aggs += [F.count(F.lit(1)).alias("n"), F.sum(amount * amount).alias("ss")]
-    per_rental = (distinct_payments(t["payment"]).where(F.col("rental_id").isNotNull())
+    # Copies are identical rows, so the null filter can run before de-duplication
+    # and reach the Parquet scan.
+    per_rental = (distinct_payments(t["payment"].where(F.col("rental_id").isNotNull()))
                   .groupBy("rental_id").agg(*aggs))
     rentals = t["rental"].groupBy("rental_id").agg(F.first("inventory_id").alias("inventory_id"))
     cols = ["s"] + (["n", "ss"] if extra_aggs else [])

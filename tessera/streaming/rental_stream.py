@@ -6,6 +6,12 @@ count), joined with the static store tables, and aggregated with state.
 Each micro-batch writes the complete current result under its batch id;
 the latest batch is the answer.  Writing under the batch id makes a
 replayed batch overwrite nothing and duplicate nothing.
+
+The de-duplication state holds every id seen; for large streams run the
+session with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass`` set to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``)
+so that state lives on local disk rather than in executor memory.
 """
 
 from __future__ import annotations
@@ -51,8 +57,7 @@ def category_revenue_stream(payments: DataFrame, t: dict) -> DataFrame:
     dims = (rentals.join(R.inventory_films(t), "inventory_id")
             .join(R.film_categories(t), "film_id")
             .select("rental_id", "category_id", "category_name"))
-    return (payments.dropDuplicates(["payment_id"])
-            .where(F.col("rental_id").isNotNull())
+    return (payments.where(F.col("rental_id").isNotNull()).dropDuplicates(["payment_id"])
             .select("rental_id", F.col("amount").cast(R.MONEY).alias("amount"))
             .join(dims, "rental_id")
             .groupBy("category_id", "category_name")
