@@ -2,10 +2,10 @@
 
 The readings sample is every distinct ``(series_id, pos)`` reading whose
 value is neither null nor NaN.  Percentiles interpolate linearly between
-closest ranks (position ``p * (n - 1)`` in the ascending sample), the
-definition of Spark's exact ``percentile``.  That aggregate keeps a
-value -> count map, which merges map-side and stays small for values with
-few distinct levels such as calorie readings.
+closest ranks (position ``p * (n - 1)`` in the ascending sample).  Whole-
+sample percentiles come from a distributed histogram with cumulative
+counts (``exact_percentiles_by_rank``), so no task ever holds all distinct
+values; per-series medians use Spark's exact ``percentile`` per group.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import PERCENT_GRID, is_present, share
-from tessera.operators.ordering import with_position
+from tessera.operators.ordering import with_cumulative_weight, with_position
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
@@ -27,8 +27,16 @@ def reading_sample(readings: DataFrame) -> DataFrame:
     return distinct_readings(readings).where(is_present("value")).select("value")
 
 
-def _grid(col: str) -> Column:
-    return F.percentile(F.col(col), F.array(*[F.lit(p) for p in PERCENT_GRID]))
+def _grid_rows(df: DataFrame, col: str) -> DataFrame:
+    """Exact percentiles 0..100 as ``pct, value`` rows (see ``exact_percentiles_by_rank``)."""
+    return exact_percentiles_by_rank(df, col, PERCENT_GRID).select(
+        F.col("idx").cast("int").alias("pct"), F.col("value").cast("double"))
+
+
+def _single_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Side by side columns of two one-row DataFrames (an equi-join on a constant key)."""
+    return a.withColumn("_one", F.lit(1)).join(F.broadcast(b.withColumn("_one", F.lit(1))),
+                                               "_one").drop("_one")
 
 
 def mean_gap(df: DataFrame, col: str = "value", baseline: float = 60.0) -> DataFrame:
@@ -44,23 +52,21 @@ def sorted_values(df: DataFrame, col: str = "value") -> DataFrame:
 
 
 def median_value(df: DataFrame, col: str = "value") -> DataFrame:
-    """Exact median (midpoint of the two middle values on an even count)."""
-    return df.agg(F.median(col).cast("double").alias("median"))
+    """Exact median (midpoint of the two middle values on an even count); null when empty."""
+    return (exact_percentiles_by_rank(df, col, [0.5])
+            .agg(F.max("value").cast("double").alias("median")))
 
 
 def percentile_grid(df: DataFrame, col: str = "value") -> DataFrame:
     """Exact percentiles 0..100: ``pct, value``; no rows on an empty sample."""
-    return (df.agg(_grid(col).alias("v"))
-            .select(F.posexplode("v").alias("pct", "value"))
-            .select(F.col("pct").cast("int"), F.col("value").cast("double")))
+    return _grid_rows(df, col)
 
 
 def first_percentile_above(df: DataFrame, col: str = "value", threshold: float = 60.0) -> DataFrame:
     """The smallest whole percentile whose value is strictly above ``threshold``."""
-    first = F.array_position(
-        F.transform(F.col("v"), lambda x: x > F.lit(float(threshold))), F.lit(True))
-    return df.agg(_grid(col).alias("v")).select(
-        F.when(first > 0, (first - 1).cast("int")).alias("first_pct"))
+    return (_grid_rows(df, col)
+            .agg(F.min(F.when(F.col("value") > F.lit(float(threshold)), F.col("pct")))
+                 .cast("int").alias("first_pct")))
 
 
 def percent_above(df: DataFrame, col: str = "value", threshold: float = 60.0) -> DataFrame:
@@ -88,21 +94,19 @@ def percentile_grid_approx(df: DataFrame, col: str = "value", accuracy: int = 10
 
 def summary(df: DataFrame, col: str = "value", baseline: float = 60.0,
             threshold: float = 60.0) -> DataFrame:
-    """All statistics in one aggregate: n, mean, gap, median, pct_above,
+    """All statistics in one row: n, mean, gap, median, pct_above,
     first_pct_above and pop_std."""
     c = F.col(col)
-    v = _grid(col)
-    first = F.array_position(F.transform(F.col("v"), lambda x: x > F.lit(float(threshold))),
-                             F.lit(True))
-    return (df.agg(F.count(c).alias("n"), F.avg(c).alias("mean"),
+    stats = df.agg(F.count(c).alias("n"), F.avg(c).alias("mean"),
                    (F.lit(100.0) * share(F.count_if(c > threshold), F.count(c))).alias("pct_above"),
-                   F.stddev_pop(c).alias("pop_std"), v.alias("v"))
-            .select(F.col("n").cast("bigint"), "mean",
-                    (F.col("mean") - F.lit(float(baseline))).alias("gap"),
-                    F.col("v")[50].cast("double").alias("median"),
-                    "pct_above",
-                    F.when(first > 0, (first - 1).cast("int")).alias("first_pct_above"),
-                    "pop_std"))
+                   F.stddev_pop(c).alias("pop_std"))
+    grid = _grid_rows(df, col).agg(
+        F.max(F.when(F.col("pct") == 50, F.col("value"))).alias("median"),
+        F.min(F.when(F.col("value") > F.lit(float(threshold)), F.col("pct"))).cast("int")
+        .alias("first_pct_above"))
+    return _single_rows(stats, grid).select(
+        F.col("n").cast("bigint"), "mean", (F.col("mean") - F.lit(float(baseline))).alias("gap"),
+        F.col("median").cast("double"), "pct_above", "first_pct_above", "pop_std")
 
 
 def series_profile(readings: DataFrame, threshold: float = 60.0) -> DataFrame:
@@ -122,27 +126,31 @@ def series_profile(readings: DataFrame, threshold: float = 60.0) -> DataFrame:
 
 
 def exact_percentiles_by_rank(df: DataFrame, col: str, fractions: list[float]) -> DataFrame:
-    """Exact interpolated percentiles without gathering the distinct values in one task.
-
-    Values are given global ranks by a range-partitioned sort (a hot value is
-    split across partitions); the two ranks around ``p * (n - 1)`` are then
-    picked by an equi-join with a target table of two rows per fraction,
-    whose size is fixed by the request and therefore safe to broadcast.
-    Returns ``idx, value`` (``idx`` indexes ``fractions``); no rows when
-    ``df`` has no non-null value.
+    """Exact interpolated percentiles that never gather the values in one task.
+
+    The values are first counted per distinct value (a partial aggregate,
+    so repeated values cost nothing), the distinct values get cumulative
+    counts from a range-partitioned running sum, and the two ranks around
+    ``p * (n - 1)`` are matched against the count intervals through a
+    target table of two rows per fraction, whose size is fixed by the
+    request and therefore safe to broadcast.  Returns ``idx, value``
+    (``idx`` indexes ``fractions``); no rows when there is no non-null value.
     """
-    vals = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
-    ranked = with_position(vals, ["v"], "_r", start=0)
-    n = vals.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
+    hist = (df.where(F.col(col).isNotNull())
+            .groupBy(F.col(col).cast("double").alias("v"))
+            .agg(F.count(F.lit(1)).alias("w")))
+    cum = with_cumulative_weight(hist, "v", "w")
+    n = hist.agg(F.sum("w").alias("n")).where(F.col("n") > 0)
     fr = F.array(*[F.struct(F.lit(i).alias("idx"), F.lit(float(f)).alias("f"))
                    for i, f in enumerate(fractions)])
     targets = (n.select(F.inline(fr), "n")
                .select("idx", (F.col("f") * (F.col("n") - 1)).alias("at"))
-               .select("idx", "at", F.explode(F.array(F.floor("at"), F.ceil("at"))).alias("_r"))
+               .select("idx", "at", F.explode(F.array(F.floor("at"), F.ceil("at"))).alias("r"))
                .distinct())
-    picked = ranked.join(F.broadcast(targets), "_r")
+    hit = (F.col("_start") <= F.col("r")) & (F.col("r") < F.col("_end"))
+    picked = cum.join(F.broadcast(targets), hit)
     return (picked.groupBy("idx", "at")
-            .agg(F.min_by("v", "_r").alias("lo"), F.max_by("v", "_r").alias("hi"),
-                 F.min("_r").alias("r0"))
+            .agg(F.min_by("v", "r").alias("lo"), F.max_by("v", "r").alias("hi"),
+                 F.min("r").alias("r0"))
             .select("idx", (F.col("lo") + (F.col("at") - F.col("r0")) * (F.col("hi") - F.col("lo")))
                     .alias("value")))

@@ -298,7 +298,9 @@ def rental_duration_stats(rental: DataFrame, threshold: float = 72.0) -> DataFra
                       (F.lit(100.0) * F.try_divide(F.count_if(h > threshold).cast("double"),
                                                    F.count(h).cast("double"))).alias("pct_over_72"))
     median = exact_percentiles_by_rank(hours, "hours", [0.5]).select(F.col("value").alias("median_hours"))
-    return (stats.join(F.broadcast(median), how="left", on=F.lit(True))
+    median = median.agg(F.max("median_hours").alias("median_hours"))
+    return (stats.withColumn("_one", F.lit(1))
+            .join(F.broadcast(median.withColumn("_one", F.lit(1))), "_one")
             .select(F.col("rentals").cast("bigint"), "mean_hours",
                     F.col("median_hours").cast("double"), "std_hours", "pct_over_72"))
 
