@@ -135,8 +135,9 @@ def diagonal_product(readings: DataFrame, width: int = 3) -> DataFrame:
     the per-series top-k is limited before the shuffle.
     """
     d = distinct_readings(readings)
-    top = (d.withColumn("_r", F.row_number().over(_by_pos()) - 1)
-           .where(F.col("_r") < width * width))
+    top = (d.withColumn("_rn", F.row_number().over(_by_pos()))
+           .where(F.col("_rn") <= width * width)
+           .withColumn("_r", F.col("_rn") - 1))
     on_diag = (F.floor(F.col("_r") / width) == F.col("_r") % width)
     v = F.col("value")
     keep = on_diag & is_present(v) & (v != 0)
