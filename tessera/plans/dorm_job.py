@@ -147,3 +147,41 @@ def cluster_students(spark: SparkSession, root: str, table: str = "students_clus
      .write.partitionBy("gender").bucketBy(buckets, "room_id").sortBy("room_id", "birth_date")
      .option("path", path).saveAsTable(table))
     return spark.table(table).select("id", "name", "birth_date", "gender", "room_id")
+
+
+def copy_to_database(spark: SparkSession, root: str, url: str, properties: dict[str, str],
+                     prefix: str = "", batch_size: int = 10000) -> DataFrame:
+    """Copy the stored rooms and students tables into a relational database.
+
+    Rooms are written before students (a student names a room).  Each table
+    is then read back over JDBC, split into ranges of ``id``, and the row
+    counts of both sides are returned as ``table, stored_rows, database_rows``.
+    """
+    from tessera.sources.jdbc import JdbcTable
+
+    out = None
+    for name in TABLE_ORDER:
+        stored = read_stored(spark, root, name)
+        target = JdbcTable(url, prefix + name, properties)
+        target.write(stored, mode="append", batch_size=batch_size)
+        back = target.read(spark, partition_column="id")
+        part = (stored.agg(F.count(F.lit(1)).alias("stored_rows"))
+                .withColumn("_one", F.lit(1))
+                .join(back.agg(F.count(F.lit(1)).alias("database_rows")).withColumn("_one", F.lit(1)),
+                      "_one")
+                .select(F.lit(name).alias("table"), "stored_rows", "database_rows"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def copy_from_database(spark: SparkSession, url: str, properties: dict[str, str], root: str,
+                       prefix: str = "") -> dict[str, DataFrame]:
+    """Read the rooms and students tables from a database into stored-table form."""
+    from tessera.sources.jdbc import JdbcTable
+
+    out = {}
+    for name in TABLE_ORDER:
+        df = JdbcTable(url, prefix + name, properties).read(spark, partition_column="id")
+        out[name] = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                                for f in TABLE_SCHEMAS[name].fields])
+    return out
