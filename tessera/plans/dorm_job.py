@@ -174,7 +174,7 @@ def copy_to_database(spark: SparkSession, root: str, url: str, properties: dict[
     return out
 
 
-def copy_from_database(spark: SparkSession, url: str, properties: dict[str, str], root: str,
+def copy_from_database(spark: SparkSession, url: str, properties: dict[str, str],
                        prefix: str = "") -> dict[str, DataFrame]:
     """Read the rooms and students tables from a database into stored-table form."""
     from tessera.sources.jdbc import JdbcTable
