@@ -208,7 +208,7 @@ def filter_groups(df: DataFrame, by: str = "occupation", max_mean_age: float = 4
                      & F.coalesce(F.min("hours_per_week") > min_hours_above, F.lit(False)))
                     .alias("ok"))
                .where("ok").select(by))
-    return df.join(passing, by, "left_semi")
+    return df.join(passing, by, "left_semi").select(*df.columns)
 
 
 def approx_quartiles_by_group(df: DataFrame, by: list[str], col: str = "age",
