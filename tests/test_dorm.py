@@ -31,17 +31,25 @@ def _null(v) -> bool:
     return v is None or (isinstance(v, float) and pd.isna(v))
 
 
-def serial_load(rooms: pd.DataFrame, students: pd.DataFrame):
-    """The load walked file by file, record by record, as a reference."""
+def serial_load(rooms: pd.DataFrame, students: pd.DataFrame, report: dict | None = None):
+    """The load walked file by file, record by record, as a reference.
+
+    Fills ``report`` with (kind, file) -> (rows_read, rows_added, accepted).
+    """
+    report = {} if report is None else report
     stored_rooms, stored_students = {}, {}
-    for _, grp in sorted(rooms.groupby("src_file"), key=lambda x: x[0]):
+    for f, grp in sorted(rooms.groupby("src_file"), key=lambda x: x[0]):
         grp = grp.sort_values("src_pos")
         if any(_null(r.id) or _null(r.name) or len(r.name) > 100 for r in grp.itertuples()):
+            report[("rooms", f)] = (len(grp), 0, False)
             continue
+        before = len(stored_rooms)
         for r in grp.itertuples():
             stored_rooms.setdefault(int(r.id), r.name)
-    for _, grp in sorted(students.groupby("src_file"), key=lambda x: x[0]):
+        report[("rooms", f)] = (len(grp), len(stored_rooms) - before, True)
+    for f, grp in sorted(students.groupby("src_file"), key=lambda x: x[0]):
         grp = grp.sort_values("src_pos")
+        report[("students", f)] = (len(grp), 0, False)
         bad = any(_null(r.id) or _null(r.name) or len(r.name) > 100 or not _valid_date(r.birth_date)
                   or r.gender not in ("M", "F") or _null(r.room_id) for r in grp.itertuples())
         if bad:
@@ -53,6 +61,7 @@ def serial_load(rooms: pd.DataFrame, students: pd.DataFrame):
         if any(a[3] not in stored_rooms for a in adds.values()):
             continue
         stored_students.update(adds)
+        report[("students", f)] = (len(grp), len(adds), True)
     return stored_rooms, stored_students
 
 
@@ -61,7 +70,11 @@ def test_set_wise_load_equals_serial_walk(spark, data_root, which):
     folder = os.path.join(data_root, which)
     rooms = spark.read.parquet(f"{folder}/rooms.parquet")
     students = spark.read.parquet(f"{folder}/students.parquet")
-    want_rooms, want_students = serial_load(rooms.toPandas(), students.toPandas())
+    want_report = {}
+    want_rooms, want_students = serial_load(rooms.toPandas(), students.toPandas(), want_report)
+    got_report = {(r.kind, r.src_file): (r.rows_read, r.rows_added, r.accepted)
+                  for r in M.load_report(rooms, students).collect()}
+    assert got_report == want_report
     got_rooms, got_students = M.stored_tables(rooms, students)
     assert {r.id: r.name for r in got_rooms.collect()} == want_rooms
     got = {r.id: (r.name, r.birth_date, r.gender, r.room_id) for r in got_students.collect()}
