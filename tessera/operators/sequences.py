@@ -230,3 +230,23 @@ def run_lengths(readings: DataFrame, chunk: int = 1 << 16) -> DataFrame:
             .agg(F.first("value").alias("value"), F.count(F.lit(1)).alias("length"))
             .select("series_id", F.col("run").cast("bigint"), "value",
                     F.col("length").cast("bigint")))
+
+
+def multiset_equal(left: DataFrame, right: DataFrame, by: str = "series_id",
+                   value: str = "value") -> DataFrame:
+    """Per key, whether the two tables hold the same present values with the same counts.
+
+    Rows are tagged +1 (left) and -1 (right), summed per key and value, and
+    a key matches when every sum is 0; a key present on one side only does
+    not match.  Everything is a partial aggregate.
+    """
+    lv = left.where(is_present(value)).select(by, F.col(value).alias("_v"), F.lit(1).alias("_w"))
+    rv = right.where(is_present(value)).select(by, F.col(value).alias("_v"), F.lit(-1).alias("_w"))
+    keys = (left.select(by, F.lit(1).alias("_l"), F.lit(0).alias("_r"))
+            .unionByName(right.select(by, F.lit(0).alias("_l"), F.lit(1).alias("_r")))
+            .groupBy(by).agg(F.max("_l").alias("_l"), F.max("_r").alias("_r")))
+    sums = lv.unionByName(rv).groupBy(by, "_v").agg(F.sum("_w").alias("_s"))
+    balanced = sums.groupBy(by).agg(F.bool_and(F.col("_s") == 0).alias("_ok"))
+    return (keys.join(balanced, by, "left")
+            .select(by, ((F.col("_l") == 1) & (F.col("_r") == 1)
+                         & F.coalesce("_ok", F.lit(True))).alias("equal")))

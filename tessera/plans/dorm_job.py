@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tessera.operators import dorm as M
 from tessera.operators import rooms as RM
 from tessera.sinks.reports import bundle_table, write_json_document, write_xml_document
-from tessera.sources.json_records import read_json_records
+from tessera.sources.json_records import read_records
 
 TABLE_SCHEMAS = {"rooms": M.STORED_ROOM_SCHEMA, "students": M.STORED_STUDENT_SCHEMA}
 # Creation order: a student names a room, so rooms come first.
@@ -92,9 +92,9 @@ def load_records(spark: SparkSession, rooms_records: DataFrame, students_records
 
 def load_files(spark: SparkSession, rooms_paths, students_paths, root: str,
                run_id: str = "run") -> DataFrame:
-    """Read the JSON array record files and load them; see ``load_records``."""
-    rooms = read_json_records(spark, rooms_paths, M.ROOM_RECORD_SCHEMA)
-    students = read_json_records(spark, students_paths, M.STUDENT_RECORD_SCHEMA)
+    """Read the record files (JSON arrays or headed CSV) and load them; see ``load_records``."""
+    rooms = read_records(spark, rooms_paths, M.ROOM_RECORD_SCHEMA)
+    students = read_records(spark, students_paths, M.STUDENT_RECORD_SCHEMA)
     return load_records(spark, rooms, students, root, run_id)
 
 

@@ -1,4 +1,4 @@
-"""JSON array record files, read with a declared schema and record positions.
+"""Record files (JSON arrays or headed CSV), read with a declared schema and record positions.
 
 Each file holds one JSON array of objects.  Files are read whole (a JSON
 array cannot be split), parsed with the declared element schema in
@@ -39,3 +39,56 @@ def read_json_records(spark: SparkSession, paths, schema: T.StructType) -> DataF
     return (checked.select("src_file", F.posexplode("recs").alias("src_pos", "r"))
             .select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields],
                     "src_file", F.col("src_pos").cast("int")))
+
+
+# File name endings accepted as CSV record files.
+CSV_SUFFIXES = (".csv",)
+_MAX_CSV_FIELDS = 64
+
+
+def read_csv_records(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
+    """Records of headed CSV files in ``paths`` with ``src_file`` and ``src_pos``.
+
+    Each file is read whole; the header names the columns (in any order),
+    fields are matched to ``schema`` by name and cast to its types, and the
+    first data line has position 0.  Empty fields read as null.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    for p in paths:
+        if not p.lower().endswith(CSV_SUFFIXES):
+            raise ValueError(f"not a CSV record file: {p}")
+    wide = ", ".join(f"c{i} string" for i in range(_MAX_CSV_FIELDS))
+    raw = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_name").alias("src_file"),
+        F.filter(F.split(F.regexp_replace("value", "\\r", ""), "\\n"), lambda x: x != "").alias("lines"))
+    parsed = raw.select("src_file", F.from_csv(F.col("lines")[0], wide).alias("h"),
+                        F.posexplode(F.slice("lines", 2, 1 << 30)).alias("src_pos", "line"))
+    header = F.array(*[F.trim(F.col("h")[f"c{i}"]) for i in range(_MAX_CSV_FIELDS)])
+    row = F.from_csv("line", wide)
+    values = F.array(*[row[f"c{i}"] for i in range(_MAX_CSV_FIELDS)])
+    m = F.map_from_arrays(F.transform(header, lambda x, i: F.coalesce(x, F.concat(F.lit("_"), i.cast("string")))),
+                          values)
+    return parsed.select(
+        *[F.when(m[f.name] != "", m[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields],
+        "src_file", F.col("src_pos").cast("int"))
+
+
+def read_records(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
+    """Records of JSON array files or headed CSV files, chosen by file ending."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    json_paths = [p for p in paths if p.lower().endswith(JSON_SUFFIXES)]
+    csv_paths = [p for p in paths if p.lower().endswith(CSV_SUFFIXES)]
+    other = [p for p in paths if p not in json_paths and p not in csv_paths]
+    if other:
+        raise ValueError(f"unsupported record files: {other}")
+    parts = []
+    if json_paths:
+        parts.append(read_json_records(spark, json_paths, schema))
+    if csv_paths:
+        parts.append(read_csv_records(spark, csv_paths, schema))
+    if not parts:
+        raise ValueError("no record files given")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
