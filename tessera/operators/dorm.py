@@ -207,10 +207,17 @@ class LoadPlan:
     (``kind, src_file, src_pos, id, rule``).
     """
 
-    def __init__(self, added: DataFrame, report: DataFrame, quarantine: DataFrame):
+    def __init__(self, added: DataFrame, report: DataFrame, quarantine: DataFrame,
+                 kept: tuple = ()):
         self.added = added
         self.report = report
         self.quarantine = quarantine
+        self._kept = kept
+
+    def release(self) -> None:
+        """Drop the intermediate tables kept for the fixed point (results stay valid)."""
+        for df in self._kept:
+            df.unpersist()
 
 
 def plan_room_load(records: DataFrame, stored: DataFrame | None = None) -> LoadPlan:
@@ -264,6 +271,8 @@ def plan_student_load(records: DataFrame, stored_rooms: DataFrame,
          .when(F.col("_p"), "pending")
          .otherwise("accepted").alias("status")))
 
+    first_status = status
+
     # Earlier rule-clean files that hold a risky id: if any of them is
     # accepted, the id is stored by then and the risky record adds nothing.
     members = (new_ok.select(F.col("src_file").alias("g"), "id")
@@ -304,7 +313,7 @@ def plan_student_load(records: DataFrame, stored_rooms: DataFrame,
                .groupBy("src_file", "id").agg(F.min("src_pos").alias("src_pos"))
                .select(F.lit("students").alias("kind"), "src_file", "src_pos", "id",
                        F.lit("room_missing").alias("rule")))
-    return LoadPlan(added, report, rule_rows.unionByName(fk_rows))
+    return LoadPlan(added, report, rule_rows.unionByName(fk_rows), kept=(risky, earlier, first_status))
 
 
 def stored_tables(rooms_records: DataFrame, students_records: DataFrame):

@@ -72,6 +72,7 @@ def _apply(spark: SparkSession, root: str, name: str, plan: M.LoadPlan, run_id:
     added.select(*[f.name for f in TABLE_SCHEMAS[name].fields]).write.mode("append").parquet(
         table_path(root, name))
     report.write.mode("append").parquet(table_path(root, "load_log"))
+    plan.release()
     return report.select(*M.LOAD_REPORT_COLUMNS)
 
 
