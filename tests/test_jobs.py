@@ -146,3 +146,26 @@ def test_revenue_stream_counts_late_copies_once(spark, tmp_path):
         got = rental_stream.category_revenue(spark, stream, t, ckpt, out)
     want = R.category_revenue(t).select("category_name", "total_revenue")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_census_profile_answers_every_question(spark, data_root):
+    from tessera.plans import census_job
+    folder = os.path.join(data_root, "sf0.001")
+    got = census_job.census_profile(spark, folder).collect()
+    questions = {r.question for r in got}
+    assert questions == set(census_job.profile_sections(
+        spark.read.parquet(f"{folder}/census.parquet")))
+    sex = [json.loads(r.answer) for r in got if r.question == "sex_counts"]
+    total = spark.read.parquet(f"{folder}/census.parquet").where("sex IS NOT NULL").count()
+    assert sum(x["people"] for x in sex) == total
+
+
+def test_rental_reports_written_as_tables(spark, data_root, tmp_path):
+    from tessera.plans import rental_job
+    from tessera.plans.rentals import store_tables
+    folder = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "reports")
+    counts = {r.report: r.rows for r in rental_job.rental_reports(spark, folder, out).collect()}
+    want = {k: v.count() for k, v in rental_job.report_set(store_tables(spark, folder)).items()}
+    assert counts == want
+    assert sorted(os.listdir(out)) == sorted(want)
