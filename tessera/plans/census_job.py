@@ -57,16 +57,20 @@ def profile_sections(census: DataFrame) -> dict[str, DataFrame]:
 def profile(census: DataFrame) -> DataFrame:
     """All answers as one table: ``question, answer`` (each answer row as JSON).
 
+    A question whose answer has no rows appears once with a null answer.
     The census rows are persisted once (memory, spilling to disk) and every
     question reads that copy, so the source is scanned a single time.
     """
     cached = census.persist(StorageLevel.MEMORY_AND_DISK)
+    sections = profile_sections(cached)
     out = None
-    for name, df in profile_sections(cached).items():
+    for name, df in sections.items():
         part = df.select(F.lit(name).alias("question"),
                          F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("answer"))
         out = part if out is None else out.unionByName(part)
-    return out
+    questions = census.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(n) for n in sections])).alias("question"))
+    return questions.join(out, "question", "left")
 
 
 def census_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,7 +155,7 @@ def test_census_profile_answers_every_question(spark, data_root):
     questions = {r.question for r in got}
     assert questions == set(census_job.profile_sections(
         spark.read.parquet(f"{folder}/census.parquet")))
-    sex = [json.loads(r.answer) for r in got if r.question == "sex_counts"]
+    sex = [json.loads(r.answer) for r in got if r.question == "sex_counts" and r.answer]
     total = spark.read.parquet(f"{folder}/census.parquet").where("sex IS NOT NULL").count()
     assert sum(x["people"] for x in sex) == total
 
