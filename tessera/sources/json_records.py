@@ -17,11 +17,14 @@ from pyspark.sql import types as T
 JSON_SUFFIXES = (".json",)
 
 
-def read_json_records(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
+def read_json_records(spark: SparkSession, paths, schema: T.StructType,
+                      require_fields: bool = False) -> DataFrame:
     """Records of every JSON array file in ``paths`` with ``src_file`` and ``src_pos``.
 
     A path with another ending, a missing file or malformed JSON fails the
-    read.  Fields outside ``schema`` are ignored; absent fields read as null.
+    read.  Fields outside ``schema`` are ignored.  An absent field reads as
+    null, or, with ``require_fields``, fails the read (a field present with
+    a null value is still accepted).
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
@@ -31,11 +34,21 @@ def read_json_records(spark: SparkSession, paths, schema: T.StructType) -> DataF
             raise ValueError(f"not a JSON record file: {p}")
     raw = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_name").alias("src_file"), "value")
-    parsed = raw.select("src_file", F.from_json(
-        "value", T.ArrayType(schema), {"mode": "FAILFAST"}).alias("recs"))
-    bad = F.raise_error(F.concat(F.lit("malformed JSON record file: "), F.col("src_file")))
-    checked = parsed.select("src_file", F.when(F.col("recs").isNull(), bad)
-                            .otherwise(F.col("recs")).alias("recs"))
+    recs = F.from_json("value", T.ArrayType(schema), {"mode": "FAILFAST"})
+    malformed = F.raise_error(F.concat(F.lit("malformed JSON record file: "), F.col("src_file")))
+    ok = F.col("recs").isNotNull()
+    if require_fields:
+        maps = F.from_json("value", T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+        names = F.array(*[F.lit(f.name) for f in schema.fields])
+        complete = F.forall(maps, lambda m: F.forall(names, lambda k: F.map_contains_key(m, k)))
+        missing = F.raise_error(F.concat(F.lit("record without a declared field in "),
+                                         F.col("src_file")))
+        checked = raw.select("src_file", recs.alias("recs"), complete.alias("complete")).select(
+            "src_file", F.when(~ok, malformed).when(~F.col("complete"), missing)
+            .otherwise(F.col("recs")).alias("recs"))
+    else:
+        checked = raw.select("src_file", recs.alias("recs")).select(
+            "src_file", F.when(~ok, malformed).otherwise(F.col("recs")).alias("recs"))
     return (checked.select("src_file", F.posexplode("recs").alias("src_pos", "r"))
             .select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields],
                     "src_file", F.col("src_pos").cast("int")))

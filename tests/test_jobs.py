@@ -169,3 +169,12 @@ def test_rental_reports_written_as_tables(spark, data_root, tmp_path):
     want = {k: v.count() for k, v in rental_job.report_set(store_tables(spark, folder)).items()}
     assert counts == want
     assert sorted(os.listdir(out)) == sorted(want)
+
+
+def test_json_reader_can_require_every_field(spark, tmp_path):
+    ok = write_json(str(tmp_path), "rooms_ok.json", [{"id": 1, "name": None}])
+    short = write_json(str(tmp_path), "rooms_short.json", [{"id": 2}])
+    assert read_json_records(spark, [ok], M.ROOM_RECORD_SCHEMA, require_fields=True).count() == 1
+    assert read_json_records(spark, [short], M.ROOM_RECORD_SCHEMA).collect()[0].name is None
+    with pytest.raises(Exception):
+        read_json_records(spark, [short], M.ROOM_RECORD_SCHEMA, require_fields=True).collect()
