@@ -15,11 +15,21 @@ from pyspark.sql import SparkSession
 
 def build_session(app: str = "tessera", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  max_partition_bytes: str | None = None,
+                  advisory_partition_bytes: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the library relies on.
 
     UTC session time, ANSI mode on, adaptive execution with partition
     coalescing and skew-join splitting, and no web UI.
+
+    Sizing: ``shuffle_partitions`` is the number of partitions every shuffle
+    starts from (adaptive execution coalesces small ones down to
+    ``advisory_partition_bytes`` each and splits skewed ones), and
+    ``max_partition_bytes`` caps how much of a Parquet file one scan task
+    reads.  For large inputs pick ``shuffle_partitions`` so that the largest
+    shuffle divided by it is a few hundred MB, comfortably inside one
+    executor core's share of memory.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -33,6 +43,11 @@ def build_session(app: str = "tessera", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if max_partition_bytes:
+        builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
+    if advisory_partition_bytes:
+        builder = builder.config("spark.sql.adaptive.advisoryPartitionSizeInBytes",
+                                 advisory_partition_bytes)
     spark = builder.getOrCreate()
     if checkpoint_dir and not shared_root(spark, required=False):
         use_checkpoint_dir(spark, checkpoint_dir)
