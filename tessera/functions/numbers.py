@@ -21,11 +21,6 @@ def is_present(c) -> Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
-def explode_grid(values: Column, pct_name: str = "pct", value_name: str = "value"):
-    """Columns exploding an array of 101 percentile values into (pct, value) rows."""
-    return F.posexplode(values).alias(pct_name, value_name)
-
-
 def share(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double, null when the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
