@@ -288,10 +288,10 @@ def plan_student_load(records: DataFrame, stored_rooms: DataFrame,
                  .groupBy("src_file", "id")
                  .agg(F.coalesce(F.bool_or(F.col("gs") == "accepted"), F.lit(False)).alias("acc"),
                       F.coalesce(F.bool_or(F.col("gs") == "pending"), F.lit(False)).alias("wait")))
-        verdict = (pairs.groupBy("src_file")
+        outcome = (pairs.groupBy("src_file")
                    .agg(F.bool_or(~F.col("acc") & ~F.col("wait")).alias("fail"),
                         F.bool_or(~F.col("acc") & F.col("wait")).alias("hold")))
-        status = _cut(status.join(verdict, "src_file", "left").select(
+        status = _cut(status.join(outcome, "src_file", "left").select(
             "src_file",
             F.when(F.col("status") != "pending", F.col("status"))
              .when(F.col("fail"), "rejected")
