@@ -120,10 +120,70 @@ def series_arrays(readings: DataFrame) -> DataFrame:
             .select("series_id", F.col("_s.value").alias("values")))
 
 
-def distinct_series(readings: DataFrame) -> DataFrame:
-    """Distinct value sequences with how many series have each, in lexicographic order."""
-    return (series_arrays(readings).groupBy("values")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("series"))
+def _ranks_in_series(d: DataFrame, chunk: int = 1 << 16) -> DataFrame:
+    """Add ``_rank``: the 0-based place of each reading in its series, by position.
+
+    Counted per position chunk (one row per chunk) and within each chunk,
+    so no window spans a whole series.
+    """
+    c = F.floor(F.col("pos") / F.lit(chunk)).cast("long")
+    base = d.withColumn("_c", c)
+    before = (base.groupBy("series_id", "_c").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(
+                  Window.partitionBy("series_id").orderBy("_c")
+                  .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .select("series_id", "_c", "_before"))
+    local = F.row_number().over(Window.partitionBy("series_id", "_c").orderBy("pos")) - 1
+    return (base.withColumn("_local", local).join(before, ["series_id", "_c"])
+            .withColumn("_rank", F.col("_before") + F.col("_local"))
+            .drop("_c", "_local", "_before"))
+
+
+def _sequence_fingerprints(ranked: DataFrame) -> DataFrame:
+    """``series_id, n, h1, h2``: length and two order-sensitive hash sums per series."""
+    v = F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.col("value"))   # -0.0 equals 0.0
+    h1 = F.pmod(F.xxhash64("_rank", v), F.lit(2147483647))
+    h2 = F.pmod(F.hash(v, "_rank"), F.lit(2147483647))
+    return (ranked.groupBy("series_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")))
+
+
+def distinct_series(readings: DataFrame, chunk: int = 1 << 16) -> DataFrame:
+    """Distinct value sequences with how many series have each, in lexicographic order.
+
+    Series are bucketed by an order-sensitive fingerprint of (rank, value)
+    pairs, a partial aggregate, so no series is gathered to be compared.
+    Each member of a bucket is checked reading by reading against the
+    bucket's smallest series; only one value array per distinct sequence is
+    built.  Buckets where the check finds a collision are regrouped by
+    their full arrays, so the answer is exact.
+    """
+    d = distinct_readings(readings).select("series_id", "pos", "value")
+    ranked = _ranks_in_series(d, chunk)
+    fp = _sequence_fingerprints(ranked)
+    keys = ["n", "h1", "h2"]
+    buckets = fp.groupBy(*keys).agg(F.min("series_id").alias("rep"),
+                                     F.count(F.lit(1)).alias("members"))
+    assigned = fp.join(buckets, keys).select("series_id", "rep", "members", "n")
+    shared = assigned.where(F.col("members") > 1)
+    rep_rows = ranked.select(F.col("series_id").alias("rep"), "_rank", F.col("value").alias("_rv"))
+    matched = (shared.select("series_id", "rep").join(ranked, "series_id")
+               .join(rep_rows, ["rep", "_rank"])
+               .where(F.col("value").eqNullSafe(F.col("_rv")))
+               .groupBy("series_id").agg(F.count(F.lit(1)).alias("m")))
+    bad = (shared.join(matched, "series_id", "left")
+           .where(F.coalesce("m", F.lit(0)) != F.col("n")).select("rep").distinct())
+    good = buckets.join(bad, "rep", "left_anti")
+    arrays = (d.join(good.select(F.col("rep").alias("series_id")), "series_id", "left_semi")
+              .groupBy("series_id")
+              .agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("_s"))
+              .select(F.col("series_id").alias("rep"), F.col("_s.value").alias("values")))
+    exact_part = (series_arrays(d.join(assigned.join(bad, "rep", "left_semi").select("series_id"),
+                                       "series_id", "left_semi"))
+                  .groupBy("values").agg(F.count(F.lit(1)).alias("series")))
+    fast_part = good.join(arrays, "rep").select("values", F.col("members").alias("series"))
+    return (fast_part.unionByName(exact_part)
+            .select("values", F.col("series").cast("bigint"))
             .orderBy("values"))
 
 

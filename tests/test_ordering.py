@@ -52,3 +52,26 @@ def test_multiset_groups_exact_when_fingerprints_collide(spark, monkeypatch):
     df = spark.createDataFrame(rows, "series_id long, pos long, value double")
     got = {r.series_id: r.group_id for r in S.same_multiset_groups(df).collect()}
     assert got == {1: 1, 2: 2, 3: 1, 4: 2, 5: 5}
+
+
+def test_distinct_series_exact_when_fingerprints_collide(spark, monkeypatch):
+    def weak(ranked):
+        return (ranked.groupBy("series_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.lit(0).cast("long").alias("h1"),
+                     F.lit(0).cast("long").alias("h2")))
+    monkeypatch.setattr(S, "_sequence_fingerprints", weak)
+    rows = []
+    seqs = {1: [1, 2], 2: [2, 1], 3: [1, 2], 4: [7], 5: [None, 1], 6: [None, 1]}
+    for sid, seq in seqs.items():
+        rows += [(sid, 10 * i, None if v is None else float(v)) for i, v in enumerate(seq)]
+    df = spark.createDataFrame(rows, "series_id long, pos long, value double")
+    got = [(list(r["values"]), r.series) for r in S.distinct_series(df, chunk=1).collect()]
+    assert got == [([None, 1.0], 2), ([1.0, 2.0], 2), ([2.0, 1.0], 1), ([7.0], 1)]
+
+
+def test_ranks_in_series_across_chunks(spark):
+    rows = [(1, p, 0.0) for p in range(0, 100, 7)] + [(2, 5, 0.0)]
+    df = spark.createDataFrame(rows, "series_id long, pos long, value double")
+    got = {(r.series_id, r.pos): r._rank for r in S._ranks_in_series(df, chunk=10).collect()}
+    assert [got[(1, p)] for p in range(0, 100, 7)] == list(range(len(range(0, 100, 7))))
+    assert got[(2, 5)] == 0
