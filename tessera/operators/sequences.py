@@ -12,6 +12,7 @@ a very long series is reduced map-side.  Operators whose meaning is
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,7 +160,7 @@ def distinct_series(readings: DataFrame, chunk: int = 1 << 16) -> DataFrame:
     their full arrays, so the answer is exact.
     """
     d = distinct_readings(readings).select("series_id", "pos", "value")
-    ranked = _ranks_in_series(d, chunk)
+    ranked = _ranks_in_series(d, chunk).persist(StorageLevel.MEMORY_AND_DISK)
     fp = _sequence_fingerprints(ranked)
     keys = ["n", "h1", "h2"]
     buckets = fp.groupBy(*keys).agg(F.min("series_id").alias("rep"),
@@ -174,12 +175,12 @@ def distinct_series(readings: DataFrame, chunk: int = 1 << 16) -> DataFrame:
     bad = (shared.join(matched, "series_id", "left")
            .where(F.coalesce("m", F.lit(0)) != F.col("n")).select("rep").distinct())
     good = buckets.join(bad, "rep", "left_anti")
-    arrays = (d.join(good.select(F.col("rep").alias("series_id")), "series_id", "left_semi")
+    arrays = (ranked.join(good.select(F.col("rep").alias("series_id")), "series_id", "left_semi")
               .groupBy("series_id")
               .agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("_s"))
               .select(F.col("series_id").alias("rep"), F.col("_s.value").alias("values")))
-    exact_part = (series_arrays(d.join(assigned.join(bad, "rep", "left_semi").select("series_id"),
-                                       "series_id", "left_semi"))
+    exact_part = (series_arrays(ranked.join(assigned.join(bad, "rep", "left_semi")
+                                            .select("series_id"), "series_id", "left_semi"))
                   .groupBy("values").agg(F.count(F.lit(1)).alias("series")))
     fast_part = good.join(arrays, "rep").select("values", F.col("members").alias("series"))
     return (fast_part.unionByName(exact_part)
