@@ -4,8 +4,8 @@ The readings sample is every distinct ``(series_id, pos)`` reading whose
 value is neither null nor NaN.  Percentiles interpolate linearly between
 closest ranks (position ``p * (n - 1)`` in the ascending sample).  Whole-
 sample percentiles come from a distributed histogram with cumulative
-counts (``exact_percentiles_by_rank``), so no task ever holds all distinct
-values; per-series medians use Spark's exact ``percentile`` per group.
+counts (``exact_percentiles``), so no task ever holds all distinct values;
+per-series medians use the same operator per group.
 """
 
 from __future__ import annotations
@@ -113,44 +113,65 @@ def series_profile(readings: DataFrame, threshold: float = 60.0) -> DataFrame:
     """Per series: n, mean, median, population deviation and percent above ``threshold``.
 
     Series whose readings are all missing still appear, with n = 0 and null
-    statistics.
+    statistics.  Medians come from ``exact_percentiles`` per series, so a
+    series with most of the rows and many distinct values is still split
+    across tasks.
     """
-    d = distinct_readings(readings)
-    v = F.when(is_present("value"), F.col("value"))
-    return (d.groupBy("series_id")
-            .agg(F.count(v).alias("n"), F.avg(v).alias("mean"),
-                 F.median(v).alias("median"), F.stddev_pop(v).alias("pop_std"),
-                 (F.lit(100.0) * share(F.count_if(v > threshold), F.count(v))).alias("pct_above"))
+    d = distinct_readings(readings).select(
+        "series_id", F.when(is_present("value"), F.col("value")).alias("v"))
+    v = F.col("v")
+    stats = (d.groupBy("series_id")
+             .agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_pop(v).alias("pop_std"),
+                  (F.lit(100.0) * share(F.count_if(v > threshold), F.count(v))).alias("pct_above")))
+    med = exact_percentiles(d, "v", [0.5], by=["series_id"]).select(
+        "series_id", F.col("value").alias("median"))
+    return (stats.join(med, "series_id", "left")
             .select("series_id", F.col("n").cast("bigint"), "mean",
                     F.col("median").cast("double"), "pop_std", "pct_above"))
 
 
-def exact_percentiles_by_rank(df: DataFrame, col: str, fractions: list[float]) -> DataFrame:
-    """Exact interpolated percentiles that never gather the values in one task.
-
-    The values are first counted per distinct value (a partial aggregate,
-    so repeated values cost nothing), the distinct values get cumulative
-    counts from a range-partitioned running sum, and the two ranks around
-    ``p * (n - 1)`` are matched against the count intervals through a
-    target table of two rows per fraction, whose size is fixed by the
-    request and therefore safe to broadcast.  Returns ``idx, value``
-    (``idx`` indexes ``fractions``); no rows when there is no non-null value.
+def exact_percentiles(df: DataFrame, col: str, fractions: list[float],
+                      by: list[str] | None = None) -> DataFrame:
+    """Exact interpolated percentiles, overall or per group, without gathering a group.
+
+    Values are counted per (group, distinct value), a partial aggregate.
+    Cumulative counts come from a range-partitioned running sum over
+    (group, value), so even a group holding most rows is spread over many
+    tasks.  Each histogram row then checks which of the wanted ranks
+    (``floor`` and ``ceil`` of ``p * (n - 1)`` within its group) fall inside
+    its count interval, emitting only those; the two neighbours of each
+    percentile are combined by linear interpolation.  Returns ``*by, idx,
+    value`` (``idx`` indexes ``fractions``); groups without a non-null
+    value give no rows.
     """
+    by = list(by or [])
     hist = (df.where(F.col(col).isNotNull())
-            .groupBy(F.col(col).cast("double").alias("v"))
-            .agg(F.count(F.lit(1)).alias("w")))
-    cum = with_cumulative_weight(hist, "v", "w")
-    n = hist.agg(F.sum("w").alias("n")).where(F.col("n") > 0)
-    fr = F.array(*[F.struct(F.lit(i).alias("idx"), F.lit(float(f)).alias("f"))
-                   for i, f in enumerate(fractions)])
-    targets = (n.select(F.inline(fr), "n")
-               .select("idx", (F.col("f") * (F.col("n") - 1)).alias("at"))
-               .select("idx", "at", F.explode(F.array(F.floor("at"), F.ceil("at"))).alias("r"))
-               .distinct())
-    hit = (F.col("_start") <= F.col("r")) & (F.col("r") < F.col("_end"))
-    picked = cum.join(F.broadcast(targets), hit)
-    return (picked.groupBy("idx", "at")
-            .agg(F.min_by("v", "r").alias("lo"), F.max_by("v", "r").alias("hi"),
-                 F.min("r").alias("r0"))
-            .select("idx", (F.col("lo") + (F.col("at") - F.col("r0")) * (F.col("hi") - F.col("lo")))
+            .groupBy(*by, F.col(col).cast("double").alias("_v"))
+            .agg(F.count(F.lit(1)).alias("_w")))
+    cum = with_cumulative_weight(hist, by + ["_v"], "_w")
+    per_group = (cum.groupBy(*by).agg(F.min("_start").alias("_base"), F.sum("_w").alias("_n"))
+                 .withColumn("_one", F.lit(1)))
+    rows = cum.withColumn("_one", F.lit(1)).join(per_group, by + ["_one"])
+    s, e = F.col("_start") - F.col("_base"), F.col("_end") - F.col("_base")
+    wanted = F.array(*[F.struct(F.lit(i).alias("idx"), F.lit(float(f)).alias("f"))
+                       for i, f in enumerate(fractions)])
+
+    def hits(t):
+        at = t["f"] * (F.col("_n") - 1)
+        lo, hi = F.floor(at), F.ceil(at)
+        return F.struct(t["idx"].alias("idx"), at.alias("at"),
+                        ((lo >= s) & (lo < e)).alias("has_lo"), ((hi >= s) & (hi < e)).alias("has_hi"))
+
+    marks = (rows.select(*by, "_v", F.explode(F.filter(F.transform(wanted, hits),
+                                                       lambda h: h["has_lo"] | h["has_hi"])).alias("h"))
+             .select(*by, "_v", "h.*"))
+    return (marks.groupBy(*by, "idx", "at")
+            .agg(F.max(F.when(F.col("has_lo"), F.col("_v"))).alias("lo"),
+                 F.max(F.when(F.col("has_hi"), F.col("_v"))).alias("hi"))
+            .select(*by, "idx", (F.col("lo") + (F.col("at") - F.floor("at")) * (F.col("hi") - F.col("lo")))
                     .alias("value")))
+
+
+def exact_percentiles_by_rank(df: DataFrame, col: str, fractions: list[float]) -> DataFrame:
+    """Exact percentiles over the whole of ``df``: ``idx, value`` (see ``exact_percentiles``)."""
+    return exact_percentiles(df, col, fractions)

@@ -69,23 +69,26 @@ def with_previous(df: DataFrame, key: str, order: str, cols: list[str],
           for x in cols])
 
 
-def with_cumulative_weight(df: DataFrame, order_col: str, weight_col: str,
+def with_cumulative_weight(df: DataFrame, order_cols, weight_col: str,
                            num_partitions: int | None = None) -> DataFrame:
-    """Add ``_end``: the running total of ``weight_col`` in ascending ``order_col`` order
-    (inclusive), and ``_start = _end - weight``.  ``order_col`` values must be distinct.
+    """Add ``_end``: the running total of ``weight_col`` in ascending ``order_cols`` order
+    (inclusive), and ``_start = _end - weight``.  The ``order_cols`` combinations must be
+    distinct.
 
-    Rows are range-partitioned and checkpointed once; per-partition totals
-    (one row per partition, safe to broadcast) give each partition's offset,
-    and a running sum inside each partition gives the rest.
+    Rows are range-partitioned (a key holding most rows is split across
+    partitions by the sampled bounds) and checkpointed once; per-partition
+    totals (one row per partition, safe to broadcast) give each partition's
+    offset, and a running sum inside each partition gives the rest.
     """
+    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, F.col(order_col))
+    tagged = (df.repartitionByRange(n, *[F.col(c) for c in cols])
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
     totals = tagged.groupBy("_pid").agg(F.sum(weight_col).alias("_t"))
     offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    local = F.sum(weight_col).over(Window.partitionBy("_pid").orderBy(order_col)
+    local = F.sum(weight_col).over(Window.partitionBy("_pid").orderBy(*cols)
                                    .rowsBetween(Window.unboundedPreceding, 0))
     return (tagged.withColumn("_local", local)
             .join(F.broadcast(offsets), "_pid")

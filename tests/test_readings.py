@@ -189,3 +189,17 @@ def test_percentiles_by_rank_match_numpy(spark):
     want = np.percentile([v for v in vals if v is not None], [f * 100 for f in fr])
     assert [got[i] for i in range(len(fr))] == pytest.approx(list(want), rel=1e-12)
     assert D.exact_percentiles_by_rank(df.where("value > 100"), "value", fr).count() == 0
+
+
+def test_grouped_percentiles_match_numpy(spark):
+    rng = np.random.default_rng(9)
+    rows = [(1, float(v)) for v in rng.normal(size=3000)] + [(2, float(v)) for v in [5, 1, 3, 3]] + \
+        [(3, 7.0), (4, None)]
+    df = spark.createDataFrame(rows, "g long, value double")
+    fr = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = {(r.g, r.idx): r.value for r in D.exact_percentiles(df, "value", fr, by=["g"]).collect()}
+    for g in (1, 2, 3):
+        vals = [v for k, v in rows if k == g]
+        want = np.percentile(vals, [f * 100 for f in fr])
+        assert [got[(g, i)] for i in range(len(fr))] == pytest.approx(list(want), rel=1e-12)
+    assert not any(k[0] == 4 for k in got)
