@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.dates import strict_date
+from tessera.session import cut_lineage
 
 # Longest name a stored room or student may have, in code points.
 NAME_LIMIT = 100
@@ -180,7 +181,7 @@ def _first_per_id(records: DataFrame, cols: list[str]) -> DataFrame:
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder to cut its lineage."""
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def _keep(df: DataFrame) -> DataFrame:

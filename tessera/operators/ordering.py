@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -28,8 +30,8 @@ def with_position(df: DataFrame, order_cols: list, name: str = "rank",
     tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
-              .withColumn("_loc", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-              .checkpoint(eager=True))
+              .withColumn("_loc", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    tagged = cut_lineage(tagged)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
@@ -82,9 +84,8 @@ def with_cumulative_weight(df: DataFrame, order_cols, weight_col: str,
     """
     cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *[F.col(c) for c in cols])
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    tagged = cut_lineage(df.repartitionByRange(n, *[F.col(c) for c in cols])
+                         .withColumn("_pid", F.spark_partition_id()))
     totals = tagged.groupBy("_pid").agg(F.sum(weight_col).alias("_t"))
     offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))

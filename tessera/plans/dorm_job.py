@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tessera.operators import dorm as M
 from tessera.operators import rooms as RM
 from tessera.sinks.reports import bundle_table, write_json_document, write_xml_document
+from tessera.session import cut_lineage
 from tessera.sources.json_records import read_records
 
 TABLE_SCHEMAS = {"rooms": M.STORED_ROOM_SCHEMA, "students": M.STORED_STUDENT_SCHEMA}
@@ -65,8 +66,8 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def _apply(spark: SparkSession, root: str, name: str, plan: M.LoadPlan, run_id: str) -> DataFrame:
     """Materialise a plan, then append quarantine, log and new rows; return the per-file log."""
-    added = plan.added.checkpoint(eager=True)
-    report = plan.report.withColumn("run_id", F.lit(run_id)).checkpoint(eager=True)
+    added = cut_lineage(plan.added)
+    report = cut_lineage(plan.report.withColumn("run_id", F.lit(run_id)))
     quarantine = plan.quarantine.withColumn("run_id", F.lit(run_id))
     quarantine.write.mode("append").parquet(table_path(root, "quarantine"))
     added.select(*[f.name for f in TABLE_SCHEMAS[name].fields]).write.mode("append").parquet(

@@ -79,3 +79,14 @@ def shared_root(spark: SparkSession, required: bool = True) -> str | None:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path below the shared root for one run's output."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` below the shared checkpoint folder and return the materialised copy.
+
+    Used where a result must be computed exactly once (sampled partitions,
+    fixed-point rounds, plans applied to tables) and must survive the loss
+    of an executor.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
