@@ -178,3 +178,17 @@ def test_json_reader_can_require_every_field(spark, tmp_path):
     assert read_json_records(spark, [short], M.ROOM_RECORD_SCHEMA).collect()[0].name is None
     with pytest.raises(Exception):
         read_json_records(spark, [short], M.ROOM_RECORD_SCHEMA, require_fields=True).collect()
+
+
+def test_clustered_students_need_no_shuffle_by_room(spark, tmp_path):
+    rooms, students = room_files(str(tmp_path / "r")), student_files(str(tmp_path / "s"))
+    root = str(tmp_path / "wh")
+    dorm_job.load_files(spark, rooms, students, root)
+    table = f"students_clustered_{os.getpid()}"
+    got = dorm_job.cluster_students(spark, root, table=table, buckets=4)
+    assert sorted(r.id for r in got.collect()) == [1, 2, 3, 4, 5]
+    per_room = spark.table(table).groupBy("room_id").count()
+    plan = per_room._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    pruned = spark.table(table).where("gender = 'F'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(gender" in pruned
