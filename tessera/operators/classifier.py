@@ -9,6 +9,7 @@ saved so new census rows can be scored later with ``load_model``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -50,7 +51,13 @@ def held_out(df: DataFrame, modulus: int = 5) -> tuple[DataFrame, DataFrame]:
 
 
 def fit(train: DataFrame) -> PipelineModel:
-    return salary_pipeline().fit(labelled(train))
+    """Fit the pipeline; the labelled rows are kept (memory, spilling to disk) while the
+    indexer, imputer and the regression's iterations pass over them, then released."""
+    rows = labelled(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return salary_pipeline().fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
