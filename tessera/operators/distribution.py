@@ -28,8 +28,8 @@ def reading_sample(readings: DataFrame) -> DataFrame:
 
 
 def _grid_rows(df: DataFrame, col: str) -> DataFrame:
-    """Exact percentiles 0..100 as ``pct, value`` rows (see ``exact_percentiles_by_rank``)."""
-    return exact_percentiles_by_rank(df, col, PERCENT_GRID).select(
+    """Exact percentiles 0..100 as ``pct, value`` rows (see ``exact_percentiles``)."""
+    return exact_percentiles(df, col, PERCENT_GRID).select(
         F.col("idx").cast("int").alias("pct"), F.col("value").cast("double"))
 
 
@@ -53,7 +53,7 @@ def sorted_values(df: DataFrame, col: str = "value") -> DataFrame:
 
 def median_value(df: DataFrame, col: str = "value") -> DataFrame:
     """Exact median (midpoint of the two middle values on an even count); null when empty."""
-    return (exact_percentiles_by_rank(df, col, [0.5])
+    return (exact_percentiles(df, col, [0.5])
             .agg(F.max("value").cast("double").alias("median")))
 
 
@@ -170,8 +170,3 @@ def exact_percentiles(df: DataFrame, col: str, fractions: list[float],
                  F.max(F.when(F.col("has_hi"), F.col("_v"))).alias("hi"))
             .select(*by, "idx", (F.col("lo") + (F.col("at") - F.floor("at")) * (F.col("hi") - F.col("lo")))
                     .alias("value")))
-
-
-def exact_percentiles_by_rank(df: DataFrame, col: str, fractions: list[float]) -> DataFrame:
-    """Exact percentiles over the whole of ``df``: ``idx, value`` (see ``exact_percentiles``)."""
-    return exact_percentiles(df, col, fractions)

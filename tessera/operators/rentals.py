@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import elapsed_hours
 from tessera.functions.numbers import PERCENT_GRID
 from tessera.functions.text import join_name
-from tessera.operators.distribution import exact_percentiles_by_rank
+from tessera.operators.distribution import exact_percentiles
 
 # Cohort labels and how a city name qualifies for them.
 COHORT_STARTS_WITH_A = "starts_with_a"
@@ -287,7 +287,7 @@ def rental_duration_stats(rental: DataFrame, threshold: float = 72.0) -> DataFra
     """Count, mean, exact median, population deviation and share over ``threshold`` hours.
 
     Hours are continuous, so the median is taken by rank
-    (``exact_percentiles_by_rank``) rather than a value-count map, which
+    (``exact_percentiles``) rather than a value-count map, which
     would hold every distinct duration in one task.
     """
     h = F.col("hours")
@@ -297,7 +297,7 @@ def rental_duration_stats(rental: DataFrame, threshold: float = 72.0) -> DataFra
                       F.stddev_pop(h).alias("std_hours"),
                       (F.lit(100.0) * F.try_divide(F.count_if(h > threshold).cast("double"),
                                                    F.count(h).cast("double"))).alias("pct_over_72"))
-    median = exact_percentiles_by_rank(hours, "hours", [0.5]).select(F.col("value").alias("median_hours"))
+    median = exact_percentiles(hours, "hours", [0.5]).select(F.col("value").alias("median_hours"))
     median = median.agg(F.max("median_hours").alias("median_hours"))
     return (stats.withColumn("_one", F.lit(1))
             .join(F.broadcast(median.withColumn("_one", F.lit(1))), "_one")

@@ -185,10 +185,10 @@ def test_percentiles_by_rank_match_numpy(spark):
     vals = rng.normal(size=501).tolist() + [1.5] * 300 + [None]
     df = spark.createDataFrame([(v,) for v in vals], "value double")
     fr = [0.0, 0.1, 0.5, 0.77, 1.0]
-    got = {r.idx: r.value for r in D.exact_percentiles_by_rank(df, "value", fr).collect()}
+    got = {r.idx: r.value for r in D.exact_percentiles(df, "value", fr).collect()}
     want = np.percentile([v for v in vals if v is not None], [f * 100 for f in fr])
     assert [got[i] for i in range(len(fr))] == pytest.approx(list(want), rel=1e-12)
-    assert D.exact_percentiles_by_rank(df.where("value > 100"), "value", fr).count() == 0
+    assert D.exact_percentiles(df.where("value > 100"), "value", fr).count() == 0
 
 
 def test_grouped_percentiles_match_numpy(spark):
