@@ -192,3 +192,21 @@ def test_clustered_students_need_no_shuffle_by_room(spark, tmp_path):
     assert "Exchange" not in plan
     pruned = spark.table(table).where("gender = 'F'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(gender" in pruned
+
+
+def test_replayed_stream_batch_changes_nothing(spark, tmp_path):
+    rooms = room_files(str(tmp_path / "r"))
+    files = student_files(str(tmp_path / "s"))
+    root = str(tmp_path / "wh")
+    recs = read_json_records(spark, rooms, M.ROOM_RECORD_SCHEMA)
+    batch = read_json_records(spark, files, M.STUDENT_RECORD_SCHEMA)
+    dorm_job.load_records(spark, recs, batch.limit(0), root)
+    apply = dorm_stream._apply_batch(root)
+    apply(batch, 0)
+    state = lambda: (sorted(r.id for r in dorm_job.read_stored(spark, root, "students").collect()),
+                     spark.read.parquet(root + "/load_log").count(),
+                     spark.read.parquet(root + "/quarantine").count())
+    first = state()
+    apply(batch, 0)                    # the same batch again, as after a crash before its commit
+    assert state() == first
+    assert first[0] == [1, 2, 3, 4, 5]
