@@ -7,11 +7,9 @@ Each micro-batch writes the complete current result under its batch id;
 the latest batch is the answer.  Writing under the batch id makes a
 replayed batch overwrite nothing and duplicate nothing.
 
-The de-duplication state holds every id seen; for large streams run the
-session with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass`` set to
-``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``)
-so that state lives on local disk rather than in executor memory.
+The de-duplication state holds every id seen; for large streams pass
+``rocksdb_state=True`` so that state lives in RocksDB on local disk rather
+than in executor memory.
 """
 
 from __future__ import annotations
@@ -64,14 +62,23 @@ def category_revenue_stream(payments: DataFrame, t: dict) -> DataFrame:
             .agg(F.sum("amount").cast(R.MONEY).alias("total_revenue")))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_snapshot_query(aggregated: DataFrame, checkpoint: str, output: str,
-                       available_now: bool = True, name: str | None = None):
+                       available_now: bool = True, name: str | None = None,
+                       rocksdb_state: bool = False):
     """Start a complete-mode query writing each batch's result under its batch id.
 
     With ``available_now`` the query processes everything present and
     stops; the caller awaits it.  Restarting with the same ``checkpoint``
-    resumes after the last committed batch.
+    resumes after the last committed batch.  ``rocksdb_state`` keeps the
+    operator state in RocksDB on local disk (it must then be used for every
+    run of the same checkpoint).
     """
+    if rocksdb_state:
+        aggregated.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass",
+                                         ROCKSDB_PROVIDER)
     writer = (aggregated.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_batch_writer(output)))
@@ -83,17 +90,19 @@ def run_snapshot_query(aggregated: DataFrame, checkpoint: str, output: str,
 
 
 def rental_hours_by_city_cohort(spark: SparkSession, rentals: DataFrame, t: dict,
-                                checkpoint: str, output: str) -> DataFrame:
+                                checkpoint: str, output: str, rocksdb_state: bool = False) -> DataFrame:
     """Run the cohort-hours stream over what has arrived; return the current result."""
-    q = run_snapshot_query(cohort_hours_stream(rentals, t), checkpoint, output)
+    q = run_snapshot_query(cohort_hours_stream(rentals, t), checkpoint, output,
+                           rocksdb_state=rocksdb_state)
     q.awaitTermination()
     return latest_result(spark, output).select(
         "city_type", "category_name", F.col("total_hours").cast("double"))
 
 
 def category_revenue(spark: SparkSession, payments: DataFrame, t: dict,
-                     checkpoint: str, output: str) -> DataFrame:
+                     checkpoint: str, output: str, rocksdb_state: bool = False) -> DataFrame:
     """Run the category-revenue stream over what has arrived; return the current result."""
-    q = run_snapshot_query(category_revenue_stream(payments, t), checkpoint, output)
+    q = run_snapshot_query(category_revenue_stream(payments, t), checkpoint, output,
+                           rocksdb_state=rocksdb_state)
     q.awaitTermination()
     return latest_result(spark, output).select("category_name", "total_revenue")
