@@ -210,3 +210,15 @@ def test_replayed_stream_batch_changes_nothing(spark, tmp_path):
     apply(batch, 0)                    # the same batch again, as after a crash before its commit
     assert state() == first
     assert first[0] == [1, 2, 3, 4, 5]
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
+    from tessera.__main__ import main
+    out = str(tmp_path / "films")
+    assert main(["report", "films_per_category", "--folder", os.path.join(data_root, "sf0.001"),
+                 "--output", out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    rooms, students = room_files(str(tmp_path / "r")), student_files(str(tmp_path / "s"))
+    assert main(["dorm", "--rooms", *rooms, "--students", *students, "--warehouse", str(tmp_path / "wh"),
+                 "--format", "xml", "--output", str(tmp_path / "doc"), "--as-of", "2025-06-01"]) == 0
+    assert "exported" in capsys.readouterr().out
