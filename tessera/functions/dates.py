@@ -42,4 +42,13 @@ def elapsed_hours(start, end) -> Column:
     Uses whole microseconds, exact for TIMESTAMP_NTZ and zone-independent.
     """
     micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return micros.cast("double") / F.lit(3.6e9)
+    return micros.cast("double") / F.lit(MICROS_PER_HOUR)
+
+
+# Microseconds in one hour.
+MICROS_PER_HOUR = 3.6e9
+
+
+def elapsed_micros(start, end) -> Column:
+    """Whole microseconds from ``start`` to ``end`` (negative when end is earlier)."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import elapsed_hours
+from tessera.functions.dates import MICROS_PER_HOUR, elapsed_hours, elapsed_micros
 from tessera.functions.numbers import PERCENT_GRID
 from tessera.functions.text import join_name
 from tessera.operators.distribution import exact_percentiles
@@ -32,6 +32,8 @@ from tessera.operators.distribution import exact_percentiles
 COHORT_STARTS_WITH_A = "starts_with_a"
 COHORT_CONTAINS_HYPHEN = "contains_hyphen"
 MONEY = "decimal(38,2)"
+# Exact whole-number sums (durations in microseconds).
+EXACT = "decimal(38,0)"
 
 
 def distinct_rentals(rental: DataFrame) -> DataFrame:
@@ -64,12 +66,18 @@ def inventory_films(t: dict) -> DataFrame:
 
 
 def rental_hours(rental: DataFrame) -> DataFrame:
-    """Distinct rentals with both dates and their fractional ``hours``."""
+    """Distinct rentals with both dates, their whole ``micros`` and fractional ``hours``."""
     return (distinct_rentals(rental)
             .where(F.col("rental_date").isNotNull() & F.col("return_date").isNotNull())
+            .withColumn("micros", elapsed_micros("rental_date", "return_date"))
             .withColumn("hours", elapsed_hours("rental_date", "return_date")))
 
 
+def _micros_sum(col: str = "micros"):
+    """An exact, order-independent sum of microseconds (no overflow)."""
+    return F.sum(F.col(col).cast(EXACT))
+
+
 def films_per_category(t: dict) -> DataFrame:
     """Film-category links per category with at least one: ``category_name, number_of_films``."""
     per_cat = t["film_category"].groupBy("category_id").agg(F.count(F.lit(1)).alias("n"))
@@ -227,20 +235,25 @@ def city_cohorts(renter: DataFrame) -> DataFrame:
 
 
 def cohort_hours_per_inventory(rentals_with_hours: DataFrame, renter: DataFrame) -> DataFrame:
-    """Hours summed per ``(city_type, inventory_id)`` for renters in a cohort."""
-    return (rentals_with_hours.select("customer_id", "inventory_id", "hours")
+    """Exact microseconds summed per ``(city_type, inventory_id)`` for renters in a cohort."""
+    return (rentals_with_hours.select("customer_id", "inventory_id", "micros")
             .join(city_cohorts(renter), "customer_id")
-            .groupBy("city_type", "inventory_id").agg(F.sum("hours").alias("hours")))
+            .groupBy("city_type", "inventory_id").agg(_micros_sum().alias("micros")))
 
 
 def cohort_hours_by_category(per_inventory: DataFrame, t: dict) -> DataFrame:
-    """Roll ``(city_type, inventory_id, hours)`` up to ``city_type, category_name, total_hours``."""
+    """Roll ``(city_type, inventory_id, micros)`` up to ``city_type, category_name, total_hours``.
+
+    Durations stay whole microseconds until the final division, so totals
+    do not depend on summation order and equal totals compare equal.
+    """
     per_film = (per_inventory.join(inventory_films(t), "inventory_id")
-                .groupBy("city_type", "film_id").agg(F.sum("hours").alias("hours")))
+                .groupBy("city_type", "film_id").agg(_micros_sum().alias("micros")))
     return (per_film.join(film_categories(t), "film_id")
             .groupBy("city_type", "category_id", "category_name")
-            .agg(F.sum("hours").alias("total_hours"))
-            .select("city_type", "category_name", F.col("total_hours").cast("double")))
+            .agg(_micros_sum().alias("micros"))
+            .select("city_type", "category_name",
+                    (F.col("micros").cast("double") / F.lit(MICROS_PER_HOUR)).alias("total_hours")))
 
 
 def rental_hours_by_city_cohort(t: dict) -> DataFrame:
@@ -291,9 +304,10 @@ def rental_duration_stats(rental: DataFrame, threshold: float = 72.0) -> DataFra
     would hold every distinct duration in one task.
     """
     h = F.col("hours")
-    hours = rental_hours(rental).select("hours")
+    hours = rental_hours(rental).select("hours", "micros")
     stats = hours.agg(F.count(h).alias("rentals"),
-                      F.avg(h).alias("mean_hours"),
+                      (_micros_sum().cast("double") / F.count(h) / F.lit(MICROS_PER_HOUR))
+                      .alias("mean_hours"),
                       F.stddev_pop(h).alias("std_hours"),
                       (F.lit(100.0) * F.try_divide(F.count_if(h > threshold).cast("double"),
                                                    F.count(h).cast("double"))).alias("pct_over_72"))

@@ -200,7 +200,8 @@ FROM r GROUP BY series_id, run
 _RENTAL = "(SELECT DISTINCT ON (rental_id) * FROM rental)"
 _PAYMENT = "(SELECT DISTINCT ON (payment_id) * FROM payment)"
 _FILM_ACTOR = "(SELECT film_id, unnest(actor_ids) AS actor_id FROM film)"
-_HOURS = "(epoch_us(return_date) - epoch_us(rental_date)) / 3.6e9"
+_MICROS = "(epoch_us(return_date) - epoch_us(rental_date))"
+_HOURS = f"{_MICROS} / 3.6e9"
 
 FILMS_PER_CATEGORY = """
 SELECT c.name AS category_name, count(*)::BIGINT AS number_of_films
@@ -243,17 +244,17 @@ SELECT any_value(address.city) AS city_name,
 FROM renter WHERE address IS NOT NULL AND address.city_id IS NOT NULL GROUP BY address.city_id
 """
 _COHORT_ROWS = f"""
-SELECT cat.category_id, cat.name AS category_name, rn.address.city AS city, {_HOURS} AS hours
+SELECT cat.category_id, cat.name AS category_name, rn.address.city AS city, {_MICROS} AS micros
 FROM category cat JOIN film_category fc USING (category_id) JOIN film f ON f.film_id = fc.film_id
      JOIN inventory i ON i.film_id = f.film_id JOIN {_RENTAL} r ON r.inventory_id = i.inventory_id
      JOIN renter rn ON rn.customer_id = r.customer_id
 WHERE r.rental_date IS NOT NULL AND r.return_date IS NOT NULL AND rn.address IS NOT NULL
 """
 _COHORT_HOURS = f"""
-SELECT 'starts_with_a' AS city_type, category_id, category_name, sum(hours) AS total_hours
+SELECT 'starts_with_a' AS city_type, category_id, category_name, sum(micros) / 3.6e9 AS total_hours
 FROM ({_COHORT_ROWS}) WHERE substr(city, 1, 1) IN ('a', 'A') GROUP BY category_id, category_name
 UNION ALL
-SELECT 'contains_hyphen', category_id, category_name, sum(hours)
+SELECT 'contains_hyphen', category_id, category_name, sum(micros) / 3.6e9
 FROM ({_COHORT_ROWS}) WHERE contains(city, '-') GROUP BY category_id, category_name
 """
 RENTAL_HOURS_BY_CITY_COHORT = f"""
@@ -265,14 +266,15 @@ SELECT city_type, category_name, total_hours::DOUBLE AS total_hours FROM h
 WHERE total_hours = (SELECT max(total_hours) FROM h h2 WHERE h2.city_type = h.city_type)
 """
 RENTAL_DURATION_STATS = f"""
-WITH h AS (SELECT {_HOURS} AS hours FROM {_RENTAL} WHERE rental_date IS NOT NULL AND return_date IS NOT NULL)
-SELECT count(hours)::BIGINT AS rentals, avg(hours) AS mean_hours, quantile_cont(hours, 0.5)::DOUBLE AS median_hours,
+WITH h AS (SELECT {_HOURS} AS hours, {_MICROS} AS micros FROM {_RENTAL}
+           WHERE rental_date IS NOT NULL AND return_date IS NOT NULL)
+SELECT count(hours)::BIGINT AS rentals, sum(micros)::DOUBLE / count(hours) / 3.6e9 AS mean_hours, quantile_cont(hours, 0.5)::DOUBLE AS median_hours,
        stddev_pop(hours) AS std_hours,
        100.0 * (count(*) FILTER (WHERE hours > 72))::DOUBLE / nullif(count(hours), 0) AS pct_over_72
 FROM h
 """
 CATEGORY_PAYMENT_STATS = f"""
-SELECT c.name AS category_name, count(*)::BIGINT AS payments, avg(p.amount::DOUBLE) AS mean_amount,
+SELECT c.name AS category_name, count(*)::BIGINT AS payments, sum(p.amount)::DOUBLE / count(*) AS mean_amount,
        stddev_samp(p.amount::DOUBLE) AS std_amount
 FROM category c JOIN film_category fc USING (category_id) JOIN film f ON f.film_id = fc.film_id
      JOIN inventory i ON i.film_id = f.film_id JOIN {_RENTAL} r ON r.inventory_id = i.inventory_id

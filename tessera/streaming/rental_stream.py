@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import elapsed_hours
+from tessera.functions.dates import MICROS_PER_HOUR, elapsed_micros
 from tessera.operators import rentals as R
 
 
@@ -40,13 +40,13 @@ def cohort_hours_stream(rentals: DataFrame, t: dict) -> DataFrame:
     fresh = (rentals.dropDuplicates(["rental_id"])
              .where(F.col("rental_date").isNotNull() & F.col("return_date").isNotNull())
              .select("customer_id", "inventory_id",
-                     elapsed_hours("rental_date", "return_date").alias("hours")))
+                     elapsed_micros("rental_date", "return_date").cast(R.EXACT).alias("micros")))
     dims = (R.inventory_films(t).join(R.film_categories(t), "film_id")
             .select("inventory_id", "category_id", "category_name"))
     return (fresh.join(R.city_cohorts(t["renter"]), "customer_id")
             .join(dims, "inventory_id")
             .groupBy("city_type", "category_id", "category_name")
-            .agg(F.sum("hours").alias("total_hours")))
+            .agg((F.sum("micros").cast("double") / F.lit(MICROS_PER_HOUR)).alias("total_hours")))
 
 
 def category_revenue_stream(payments: DataFrame, t: dict) -> DataFrame:
