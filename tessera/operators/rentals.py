@@ -113,8 +113,11 @@ def _payments_per_inventory(t: dict, extra_aggs: bool = False) -> DataFrame:
     if extra_aggs:
         aggs += [F.count(F.lit(1)).alias("n"), F.sum(amount * amount).alias("ss")]
     # Copies are identical rows, so the null filter can run before de-duplication
-    # and reach the Parquet scan.
-    per_rental = (distinct_payments(t["payment"].where(F.col("rental_id").isNotNull()))
+    # and reach the Parquet scan, and de-duplicating on (rental_id, payment_id)
+    # equals de-duplicating on payment_id; it lets a payment table bucketed by
+    # rental_id skip both shuffles.
+    per_rental = (t["payment"].where(F.col("rental_id").isNotNull())
+                  .dropDuplicates(["rental_id", "payment_id"])
                   .groupBy("rental_id").agg(*aggs))
     rentals = t["rental"].groupBy("rental_id").agg(F.first("inventory_id").alias("inventory_id"))
     cols = ["s"] + (["n", "ss"] if extra_aggs else [])

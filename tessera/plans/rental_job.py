@@ -38,3 +38,21 @@ def write_reports(spark: SparkSession, t: dict, output: str) -> DataFrame:
 def rental_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the seven reports over the store tables of ``folder`` and write them."""
     return write_reports(spark, store_tables(spark, folder), output or fresh_dir(spark, "rental-reports"))
+
+
+def bucket_store(spark: SparkSession, folder: str, root: str, buckets: int = 64,
+                 prefix: str = "store_") -> dict[str, DataFrame]:
+    """Lay the fact tables out for repeated reports; return the store tables by name.
+
+    ``rental`` and ``payment`` are written bucketed (and sorted) by
+    ``rental_id`` with the same bucket count, so de-duplication, the
+    per-rental payment sums and the payment-rental join run without a
+    shuffle.  The tables are catalog tables whose data lives below ``root``.
+    """
+    t = store_tables(spark, folder)
+    for name in ("rental", "payment"):
+        table = f"{prefix}{name}"
+        (t[name].write.bucketBy(buckets, "rental_id").sortBy("rental_id")
+         .option("path", f"{root.rstrip('/')}/{name}").saveAsTable(table))
+        t[name] = spark.table(table)
+    return t

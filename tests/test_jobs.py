@@ -222,3 +222,21 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
     assert main(["dorm", "--rooms", *rooms, "--students", *students, "--warehouse", str(tmp_path / "wh"),
                  "--format", "xml", "--output", str(tmp_path / "doc"), "--as-of", "2025-06-01"]) == 0
     assert "exported" in capsys.readouterr().out
+
+
+def test_bucketed_store_removes_shuffles_from_revenue(spark, data_root, tmp_path):
+    from tessera.plans import rental_job
+    from tessera.plans.rentals import store_tables
+    folder = os.path.join(data_root, "sf0.01")
+    plain = store_tables(spark, folder)
+    bucketed = rental_job.bucket_store(spark, folder, str(tmp_path / "store"), buckets=8,
+                                       prefix=f"store_{os.getpid()}_")
+
+    def shuffles(t):
+        df = R.category_revenue(t)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return plan.count("Exchange hashpartitioning(rental_id") + plan.count(
+            "Exchange hashpartitioning(payment_id")
+    assert sorted(R.category_revenue(bucketed).collect()) == sorted(R.category_revenue(plain).collect())
+    assert shuffles(bucketed) == 0 < shuffles(plain)
