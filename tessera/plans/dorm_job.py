@@ -18,6 +18,7 @@ assumed, as with any append-only Parquet table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,10 +95,19 @@ def load_records(spark: SparkSession, rooms_records: DataFrame, students_records
 
 def load_files(spark: SparkSession, rooms_paths, students_paths, root: str,
                run_id: str = "run") -> DataFrame:
-    """Read the record files (JSON arrays or headed CSV) and load them; see ``load_records``."""
-    rooms = read_records(spark, rooms_paths, M.ROOM_RECORD_SCHEMA)
-    students = read_records(spark, students_paths, M.STUDENT_RECORD_SCHEMA)
-    return load_records(spark, rooms, students, root, run_id)
+    """Read the record files (JSON arrays or headed CSV) and load them; see ``load_records``.
+
+    The parsed records are kept (memory, spilling to disk) while the plan's
+    branches use them, so each file is parsed once per load.
+    """
+    rooms = read_records(spark, rooms_paths, M.ROOM_RECORD_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+    students = read_records(spark, students_paths, M.STUDENT_RECORD_SCHEMA).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        return load_records(spark, rooms, students, root, run_id)
+    finally:
+        rooms.unpersist()
+        students.unpersist()
 
 
 def room_report_sections(rooms: DataFrame, students: DataFrame, as_of=None,
