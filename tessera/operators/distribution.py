@@ -33,12 +33,6 @@ def _grid_rows(df: DataFrame, col: str) -> DataFrame:
         F.col("idx").cast("int").alias("pct"), F.col("value").cast("double"))
 
 
-def _single_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Side by side columns of two one-row DataFrames (an equi-join on a constant key)."""
-    return a.withColumn("_one", F.lit(1)).join(F.broadcast(b.withColumn("_one", F.lit(1))),
-                                               "_one").drop("_one")
-
-
 def mean_gap(df: DataFrame, col: str = "value", baseline: float = 60.0) -> DataFrame:
     """Mean and mean minus ``baseline``."""
     m = F.avg(col)
@@ -100,13 +94,14 @@ def summary(df: DataFrame, col: str = "value", baseline: float = 60.0,
     stats = df.agg(F.count(c).alias("n"), F.avg(c).alias("mean"),
                    (F.lit(100.0) * share(F.count_if(c > threshold), F.count(c))).alias("pct_above"),
                    F.stddev_pop(c).alias("pop_std"))
-    grid = _grid_rows(df, col).agg(
+    grid = _grid_rows(df, col).agg(F.struct(
         F.max(F.when(F.col("pct") == 50, F.col("value"))).alias("median"),
         F.min(F.when(F.col("value") > F.lit(float(threshold)), F.col("pct"))).cast("int")
-        .alias("first_pct_above"))
-    return _single_rows(stats, grid).select(
+        .alias("first_pct_above"))).scalar()
+    return stats.select(
         F.col("n").cast("bigint"), "mean", (F.col("mean") - F.lit(float(baseline))).alias("gap"),
-        F.col("median").cast("double"), "pct_above", "first_pct_above", "pop_std")
+        grid["median"].cast("double").alias("median"), "pct_above",
+        grid["first_pct_above"].alias("first_pct_above"), "pop_std")
 
 
 def series_profile(readings: DataFrame, threshold: float = 60.0) -> DataFrame:
@@ -149,9 +144,13 @@ def exact_percentiles(df: DataFrame, col: str, fractions: list[float],
             .groupBy(*by, F.col(col).cast("double").alias("_v"))
             .agg(F.count(F.lit(1)).alias("_w")))
     cum = with_cumulative_weight(hist, by + ["_v"], "_w")
-    per_group = (cum.groupBy(*by).agg(F.min("_start").alias("_base"), F.sum("_w").alias("_n"))
-                 .withColumn("_one", F.lit(1)))
-    rows = cum.withColumn("_one", F.lit(1)).join(per_group, by + ["_one"])
+    if by:
+        per_group = cum.groupBy(*by).agg(F.min("_start").alias("_base"), F.sum("_w").alias("_n"))
+        rows = cum.join(per_group, by)
+    else:
+        # One group: ranks start at 0 and the count is a scalar subquery.
+        rows = cum.withColumn("_base", F.lit(0)).withColumn(
+            "_n", hist.agg(F.sum("_w")).scalar())
     s, e = F.col("_start") - F.col("_base"), F.col("_end") - F.col("_base")
     wanted = F.array(*[F.struct(F.lit(i).alias("idx"), F.lit(float(f)).alias("f"))
                        for i, f in enumerate(fractions)])

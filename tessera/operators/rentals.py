@@ -171,14 +171,14 @@ def top_children_actors(t: dict, category: str = "Children", k: int = 3) -> Data
     """Actors with the most films in ``category``, keeping ties with the k-th place.
 
     The threshold is the k-th largest film count, found with a distributed
-    top-k; everyone at or above it is kept.
+    top-k and used as a scalar subquery; everyone at or above it is kept.
     """
     cats = t["category"].where(F.col("name") == category)
     per_actor = _distinct_films_per_actor(t, cats)
     counted = per_actor.join(t["actor"], "actor_id")
     threshold = (counted.select("film_count").orderBy(F.col("film_count").desc()).limit(k)
-                 .agg(F.min("film_count").alias("t")))
-    return (counted.join(F.broadcast(threshold), F.col("film_count") >= F.col("t"))
+                 .agg(F.min("film_count")).scalar())
+    return (counted.where(F.col("film_count") >= threshold)
             .select("first_name", "last_name",
                     F.col("film_count").cast("bigint").alias("film_count"))
             .orderBy(F.col("film_count").desc()))
@@ -314,12 +314,9 @@ def rental_duration_stats(rental: DataFrame, threshold: float = 72.0) -> DataFra
                       F.stddev_pop(h).alias("std_hours"),
                       (F.lit(100.0) * F.try_divide(F.count_if(h > threshold).cast("double"),
                                                    F.count(h).cast("double"))).alias("pct_over_72"))
-    median = exact_percentiles(hours, "hours", [0.5]).select(F.col("value").alias("median_hours"))
-    median = median.agg(F.max("median_hours").alias("median_hours"))
-    return (stats.withColumn("_one", F.lit(1))
-            .join(F.broadcast(median.withColumn("_one", F.lit(1))), "_one")
-            .select(F.col("rentals").cast("bigint"), "mean_hours",
-                    F.col("median_hours").cast("double"), "std_hours", "pct_over_72"))
+    median = exact_percentiles(hours, "hours", [0.5]).agg(F.max("value")).scalar()
+    return stats.select(F.col("rentals").cast("bigint"), "mean_hours",
+                        median.cast("double").alias("median_hours"), "std_hours", "pct_over_72")
 
 
 def rental_hours_percentiles_approx(t: dict, accuracy: int = 10000) -> DataFrame:

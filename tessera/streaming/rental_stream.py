@@ -31,8 +31,7 @@ def _batch_writer(output: str):
 def latest_result(spark: SparkSession, output: str) -> DataFrame:
     """The result written by the most recent batch of a snapshot-writing query."""
     snaps = spark.read.parquet(output)
-    last = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(F.broadcast(last), "batch_id").drop("batch_id")
+    return snaps.where(F.col("batch_id") == snaps.agg(F.max("batch_id")).scalar()).drop("batch_id")
 
 
 def cohort_hours_stream(rentals: DataFrame, t: dict) -> DataFrame:
