@@ -196,3 +196,12 @@ def test_empty_room_and_leap_day_ages(spark):
     assert gap[0].age_diff_years == 1
     pct = {r.pct: r.value for r in RM.occupancy_percentiles(rooms, students).collect()}
     assert pct[0] == 0 and pct[100] == 2 and pct[50] == 1
+
+
+def test_saved_reports_empty_second_room(spark):
+    rooms, students = _tables(spark, ["Room1", "Room2"], [
+        ("Student1", "2000-01-01", "M", 1), ("Student2", "2001-01-01", "F", 1)])
+    assert {r.id: r.student_count for r in RM.rooms_counts(rooms, students).collect()} == {1: 2, 2: 0}
+    assert [(r.id, r.avg_age) for r in RM.lowest_avg_age(rooms, students, as_of=AS_OF).collect()] == [(1, 24.5)]
+    assert [(r.id, r.age_diff_years) for r in RM.max_age_diff(rooms, students).collect()] == [(1, 1)]
+    assert [r.id for r in RM.mixed_gender(rooms, students).collect()] == [1]
