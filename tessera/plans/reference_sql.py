@@ -297,7 +297,11 @@ _DATE_OK = ("regexp_full_match(birth_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
             "AND try_strptime(birth_date, '%Y-%m-%d') IS NOT NULL")
 
 
-def _dorm_prefix(rounds: int = 6) -> str:
+# Unrolled rounds of the order-dependent part of the load.
+_DORM_ROUNDS = 6
+
+
+def _dorm_prefix(rounds: int = _DORM_ROUNDS) -> str:
     """CTEs for the stored tables after loading every record file in order.
 
     The order-dependent part (a student whose room is missing adds nothing if
@@ -338,6 +342,11 @@ stored_students AS (
   SELECT id, name, CAST(birth_date AS DATE) AS birth_date, gender, room_id FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY src_file, src_pos) AS rn
     FROM sok WHERE src_file IN (SELECT src_file FROM st{rounds} WHERE status = 'accepted')) WHERE rn = 1),
+room_first AS (SELECT id, src_file FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY src_file, src_pos) AS rn
+                                         FROM rok) WHERE rn = 1),
+student_first AS (SELECT id, src_file FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY src_file, src_pos) AS rn
+    FROM sok WHERE src_file IN (SELECT src_file FROM st{rounds} WHERE status = 'accepted')) WHERE rn = 1),
 counts AS (SELECT r.id, r.name, count(s.id)::BIGINT AS student_count
            FROM stored_rooms r LEFT JOIN stored_students s ON s.room_id = r.id GROUP BY r.id, r.name)
 """
@@ -397,6 +406,30 @@ SELECT src_file, src_pos, id, room_id FROM students
 WHERE room_id IS NOT NULL AND room_id NOT IN (SELECT id FROM stored_rooms)
 """
 
+DORM_LOAD = _DORM + f"""
+SELECT f.src_file, 'rooms' AS kind, count(*)::BIGINT AS rows_read,
+       (SELECT count(*) FROM room_first r WHERE r.src_file = f.src_file)::BIGINT AS rows_added,
+       f.src_file NOT IN (SELECT src_file FROM rbad) AS accepted
+FROM rooms f GROUP BY f.src_file
+UNION ALL
+SELECT f.src_file, 'students', count(*)::BIGINT,
+       (SELECT count(*) FROM student_first s WHERE s.src_file = f.src_file)::BIGINT,
+       f.src_file IN (SELECT src_file FROM st{_DORM_ROUNDS} WHERE status = 'accepted')
+FROM students f GROUP BY f.src_file
+"""
+READINGS_SUMMARY_REPORT = f"""
+WITH g AS ({_grid_rows(_SAMPLE, "value")}),
+     s AS (SELECT count(*)::BIGINT AS n, avg(value) AS mean, stddev_pop(value) AS pop_std,
+                  100.0 * (count(*) FILTER (WHERE value > 60))::DOUBLE / nullif(count(*), 0) AS pct_above
+           FROM {_SAMPLE})
+SELECT n, mean, mean - 60 AS gap, (SELECT value FROM g WHERE pct = 50) AS median, pct_above,
+       (SELECT min(pct) FROM g WHERE value > 60)::INTEGER AS first_pct_above, pop_std
+FROM s
+"""
+CATEGORY_REVENUE = f"""
+SELECT category_name, total_revenue FROM ({_CATEGORY_REVENUE})
+"""
+
 EMBEDDING_PAIRWISE_DISTANCES = """
 WITH p AS (SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings)
 SELECT x.vec_id AS x_id, y.vec_id AS y_id,
@@ -466,3 +499,14 @@ QUERIES = {
     "room_occupancy_percentiles": ROOM_OCCUPANCY_PERCENTILES,
     "embedding_pairwise_distances": EMBEDDING_PAIRWISE_DISTANCES,
 }
+
+# Jobs that first lay their input out as files or streams; their results are
+# stated by the same SQL as the batch tables they are built from.
+STAGED_QUERIES = {
+    "dorm_load": DORM_LOAD,
+    "dorm_load_stream": DORM_STORED_STUDENTS,
+    "dorm_tables_clustered": DORM_STORED_STUDENTS,
+    "readings_summary_report": READINGS_SUMMARY_REPORT,
+    "rental_hours_by_city_cohort_stream": RENTAL_HOURS_BY_CITY_COHORT,
+    "category_revenue_stream": CATEGORY_REVENUE,
+}
