@@ -430,6 +430,18 @@ CATEGORY_REVENUE = f"""
 SELECT category_name, total_revenue FROM ({_CATEGORY_REVENUE})
 """
 
+_REPORT_SET = {
+    "films_per_category": FILMS_PER_CATEGORY,
+    "top_actors_by_rentals": TOP_ACTORS_BY_RENTALS,
+    "top_category_by_revenue": TOP_CATEGORY_BY_REVENUE,
+    "films_not_in_inventory": FILMS_NOT_IN_INVENTORY,
+    "top_children_actors": TOP_CHILDREN_ACTORS,
+    "city_customer_activity": CITY_CUSTOMER_ACTIVITY,
+    "rental_hours_by_city_cohort": RENTAL_HOURS_BY_CITY_COHORT,
+}
+RENTAL_REPORTS = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, count(*)::BIGINT AS rows FROM ({sql})" for name, sql in _REPORT_SET.items())
+
 EMBEDDING_PAIRWISE_DISTANCES = """
 WITH p AS (SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings)
 SELECT x.vec_id AS x_id, y.vec_id AS y_id,
@@ -498,6 +510,7 @@ QUERIES = {
     "rooms_mixed_gender": ROOMS_MIXED_GENDER,
     "room_occupancy_percentiles": ROOM_OCCUPANCY_PERCENTILES,
     "embedding_pairwise_distances": EMBEDDING_PAIRWISE_DISTANCES,
+    "rental_reports": RENTAL_REPORTS,
 }
 
 # Jobs that first lay their input out as files or streams; their results are
