@@ -220,8 +220,8 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
     assert spark.read.parquet(out).count() > 0
     top = str(tmp_path / "top")
     assert main(["report", "top_actors_by_rentals", "--folder", os.path.join(data_root, "sf0.001"),
-                 "--param", "k=2", "--output", top]) == 0
-    assert spark.read.parquet(top).count() == 2
+                 "--param", "k=1", "--output", top]) == 0
+    assert spark.read.parquet(top).count() == 1
     rooms, students = room_files(str(tmp_path / "r")), student_files(str(tmp_path / "s"))
     assert main(["dorm", "--rooms", *rooms, "--students", *students, "--warehouse", str(tmp_path / "wh"),
                  "--format", "xml", "--output", str(tmp_path / "doc"), "--as-of", "2025-06-01"]) == 0
