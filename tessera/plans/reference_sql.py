@@ -426,6 +426,27 @@ SELECT n, mean, mean - 60 AS gap, (SELECT value FROM g WHERE pct = 50) AS median
        (SELECT min(pct) FROM g WHERE value > 60)::INTEGER AS first_pct_above, pop_std
 FROM s
 """
+DORM_REPORT_BUNDLE = _DORM + f""",
+low AS (SELECT r.id, r.name, avg({_AGE})::DOUBLE AS avg_age
+        FROM stored_rooms r JOIN stored_students s ON s.room_id = r.id GROUP BY r.id, r.name
+        ORDER BY avg_age, r.id LIMIT 5),
+gap AS (SELECT r.id, r.name, date_part('year', age(max(s.birth_date), min(s.birth_date)))::INTEGER AS age_diff_years
+        FROM stored_rooms r JOIN stored_students s ON s.room_id = r.id GROUP BY r.id, r.name
+        ORDER BY age_diff_years DESC, r.id LIMIT 5),
+mixed AS (SELECT r.id, r.name FROM stored_rooms r JOIN stored_students s ON s.room_id = r.id
+          GROUP BY r.id, r.name HAVING count(DISTINCT s.gender) > 1)
+SELECT 'counts' AS section, (row_number() OVER (ORDER BY id) - 1)::INTEGER AS pos,
+       to_json({{'id': id, 'name': name, 'student_count': student_count}})::VARCHAR AS item FROM counts
+UNION ALL
+SELECT 'lowest_avg_age', (row_number() OVER (ORDER BY avg_age, id) - 1)::INTEGER,
+       to_json({{'id': id, 'name': name, 'avg_age': avg_age}})::VARCHAR FROM low
+UNION ALL
+SELECT 'max_age_diff', (row_number() OVER (ORDER BY age_diff_years DESC, id) - 1)::INTEGER,
+       to_json({{'id': id, 'name': name, 'age_diff_years': age_diff_years}})::VARCHAR FROM gap
+UNION ALL
+SELECT 'mixed_gender', (row_number() OVER (ORDER BY id) - 1)::INTEGER,
+       to_json({{'id': id, 'name': name}})::VARCHAR FROM mixed
+"""
 CATEGORY_REVENUE = f"""
 SELECT category_name, total_revenue FROM ({_CATEGORY_REVENUE})
 """
@@ -517,6 +538,8 @@ QUERIES = {
 # stated by the same SQL as the batch tables they are built from.
 STAGED_QUERIES = {
     "dorm_load": DORM_LOAD,
+    "dorm_load_and_report_json": DORM_REPORT_BUNDLE,
+    "dorm_load_and_report_xml": DORM_REPORT_BUNDLE,
     "dorm_load_stream": DORM_STORED_STUDENTS,
     "dorm_tables_clustered": DORM_STORED_STUDENTS,
     "readings_summary_report": READINGS_SUMMARY_REPORT,
