@@ -58,11 +58,27 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - value[:, None], -50, 50)))
 
 
-def fit(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray, steps: int = 150, decay: float = 2e-3,
-        rate: float = 0.03, rarest: int = 4) -> GradeModel:
-    """Maximum likelihood by gradient steps with momentum.  Features in fewer than ``rarest`` texts weigh nothing."""
-    counts = np.bincount(features, minlength=BUCKETS)
-    used, place = np.flatnonzero(counts >= rarest), np.full(BUCKETS, -1)
+def _telling(features: np.ndarray, text: np.ndarray, grades: np.ndarray, least: float) -> np.ndarray:
+    """Features whose share of texts differs between lower and higher grades by ``least`` standard errors."""
+    counts, found = np.bincount(features, minlength=BUCKETS), np.zeros(BUCKETS, bool)
+    share = counts / max(1, len(grades))
+    for k in range(int(grades.max(initial=0))):
+        high = grades > k
+        n, rest = max(1, high.sum()), max(1, (~high).sum())
+        up = np.bincount(features, high[text], BUCKETS)
+        error = np.sqrt(share * (1 - share) * (1 / n + 1 / rest)) + 1e-12
+        found |= np.abs(up / n - (counts - up) / rest) > least * error
+    return np.flatnonzero(found & (counts >= 4))
+
+
+def fit(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray, steps: int = 150, decay: float = 2e-2,
+        rate: float = 0.05, least: float = 4.5) -> GradeModel:
+    """Maximum likelihood by gradient steps with momentum.
+
+    Features that don't tell grades apart (by ``least`` standard errors) weigh nothing.
+    """
+    used = _telling(features, np.repeat(np.arange(len(grades)), np.diff(bounds)), grades, least)
+    place = np.full(BUCKETS, -1)
     place[used] = np.arange(len(used))
     text = np.repeat(np.arange(len(grades)), np.diff(bounds))
     column = place[features]

@@ -106,7 +106,7 @@ def signatures(shingles: np.ndarray, band: Band) -> np.ndarray:
     need = band.apart // 2 + 1 if band.deletions else band.apart + 1
     out = []
     for turn in count():
-        own = shingles if not turn else np.sort(mix(shingles + _STEP * np.uint64(turn)))
+        own = shingles if not turn else np.sort(mix(shingles ^ np.uint64(turn * 0x9E3779B97F4A7C15 % 2 ** 64)))
         edges = (np.arange(1, band.segments, dtype=object) * 2 ** 64 // band.segments).astype(np.uint64)
         ends = np.concatenate([[0], np.searchsorted(own, edges), [len(own)]])
         value = mix(own ^ _STEP)
