@@ -16,11 +16,13 @@ share.  So no group is expanded into all its pairs, and no link is missed.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import count
 from math import exp
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,6 +98,14 @@ def bands_for(size: int, percent: int, known: dict) -> list[Band]:
     return known[size]
 
 
+@lru_cache(maxsize=256)
+def _partition(band: Band, turn: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds between the segments, and a number that names each segment."""
+    edges = [k * 2 ** 64 // band.segments for k in range(1, band.segments)]
+    names = np.arange(band.segments, dtype=np.uint64) + np.uint64(band.least * 1_000_003 + turn * 7_919)
+    return np.array(edges, np.uint64), mix(names)
+
+
 def signatures(shingles: np.ndarray, band: Band) -> np.ndarray:
     """Signatures of a set in ``band``.
 
@@ -107,12 +117,11 @@ def signatures(shingles: np.ndarray, band: Band) -> np.ndarray:
     out = []
     for turn in count():
         own = shingles if not turn else np.sort(mix(shingles ^ np.uint64(turn * 0x9E3779B97F4A7C15 % 2 ** 64)))
-        edges = (np.arange(1, band.segments, dtype=object) * 2 ** 64 // band.segments).astype(np.uint64)
+        edges, name = _partition(band, turn)
         ends = np.concatenate([[0], np.searchsorted(own, edges), [len(own)]])
         value = mix(own ^ _STEP)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value, dtype=np.uint64)])
         size = np.diff(ends)
-        name = mix(np.arange(band.segments, dtype=np.uint64) + np.uint64(band.least * 1_000_003 + turn * 7_919))
         whole = total[ends[1:]] - total[ends[:-1]]
         good = size > (1 if band.deletions else 0)
         out.append(mix(whole[good] ^ name[good]))
@@ -124,13 +133,22 @@ def signatures(shingles: np.ndarray, band: Band) -> np.ndarray:
             return np.unique(np.concatenate(out))
 
 
-def _per_text(docs: DataFrame, width: int, schema: str, rows_of) -> DataFrame:
-    """Rows that ``rows_of(doc_ids, sets)`` makes from the shingle sets of a slice of texts."""
+def _per_text(docs: DataFrame, width: int, schema: str, rows_of, only: DataFrame | None = None) -> DataFrame:
+    """Rows that ``rows_of(doc_ids, sets)`` makes from the shingle sets of a slice of texts.
+
+    With ``only``, texts are passed over unless their ``doc_id`` may be in it.
+    """
     names = [c.split()[0] for c in schema.split(", ")]
+    shared = None if only is None else docs.sparkSession.sparkContext.broadcast(membership_bitmap(only, "doc_id"))
+
+    def wanted(batches):
+        for batch in batches:
+            ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(in_bitmap(shared.value, ids.view(np.uint64))))
 
     def run(batches):
         table = WordTable(word_hashes)
-        for part in slices(batches):
+        for part in slices(wanted(batches) if shared else batches):
             sets = shingle_sets(part.column("text").to_pylist(), table, width)
             yield pa.RecordBatch.from_arrays(rows_of(part.column("doc_id"), sets), names)
 
@@ -186,16 +204,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, groups: DataFrame, width: int,
     """The ``pairs`` (``a``, ``b``) whose sets are similar.  Only sets in a pair are read again and sent."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = cut_lineage(groups.join(ends, "node").select("doc_id", "node"))
-    shared = docs.sparkSession.sparkContext.broadcast(membership_bitmap(wanted, "doc_id"))
 
     def rows_of(doc_ids, sets):
-        ids = doc_ids.to_numpy(zero_copy_only=False)
-        some = np.flatnonzero(in_bitmap(shared.value, np.nan_to_num(ids).astype(np.int64).view(np.uint64)))
-        some = [k for k in some if len(sets[k])]
+        some = [k for k, s in enumerate(sets) if len(s)]
         return [pa.array([_set_id(sets[k]) for k in some], pa.int64()), doc_ids.take(pa.array(some, pa.int64())),
                 pa.array([sets[k].tobytes() for k in some], pa.binary())]
 
-    sets = (_per_text(docs, width, "node bigint, doc_id bigint, shingles binary", rows_of)
+    sets = (_per_text(docs, width, "node bigint, doc_id bigint, shingles binary", rows_of, wanted)
             .join(wanted, ["node", "doc_id"]).groupBy("node").agg(F.first("shingles").alias("shingles")))
     sets = cut_lineage(sets)
 
@@ -221,14 +236,11 @@ def _rare_pairs(nodes: DataFrame, docs: DataFrame, groups: DataFrame, width: int
     (for 85 percent), in any order that holds for both.
     """
     wanted = cut_lineage(groups.join(nodes, "node").select("doc_id", "node", "root"))
-    shared = docs.sparkSession.sparkContext.broadcast(membership_bitmap(wanted, "doc_id"))
 
     def rows_of(doc_ids, sets):
-        ids = doc_ids.to_numpy(zero_copy_only=False)
-        some = np.flatnonzero(in_bitmap(shared.value, np.nan_to_num(ids).astype(np.int64).view(np.uint64)))
-        return [doc_ids.take(pa.array(some)), pa.array([sets[k].view(np.int64) for k in some], pa.list_(pa.int64()))]
+        return [doc_ids, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
 
-    sets = cut_lineage(_per_text(docs, width, "doc_id bigint, shingles array<bigint>", rows_of)
+    sets = cut_lineage(_per_text(docs, width, "doc_id bigint, shingles array<bigint>", rows_of, wanted)
                        .join(wanted, "doc_id").dropDuplicates(["node"]))
     each = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
