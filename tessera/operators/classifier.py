@@ -73,7 +73,7 @@ def evaluate(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFra
     """One row: train_rows, test_rows, base_rate, accuracy and auc on the held-out rows."""
     scored = score(model, test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC").evaluate(scored)
+                                        metricName="areaUnderROC", numBins=0).evaluate(scored)
     stats = scored.agg(F.count(F.lit(1)).alias("test_rows"),
                        F.avg("label").alias("base_rate"),
                        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))

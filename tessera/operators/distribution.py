@@ -41,8 +41,11 @@ def mean_gap(df: DataFrame, col: str = "value", baseline: float = 60.0) -> DataF
 
 def sorted_values(df: DataFrame, col: str = "value") -> DataFrame:
     """Every value with its 1-based ascending position: ``rank, value``."""
-    return with_position(df.select(F.col(col).alias("value")), ["value"], "rank").select(
-        "rank", "value")
+    rest = [c for c, kind in df.dtypes if c != col and not kind.startswith("map")]
+    spread = df.select(F.col(col).alias("value"), F.xxhash64(*rest).alias("_spread") if rest
+                       else F.monotonically_increasing_id().alias("_spread"))
+    # The second key lets a value that many rows hold span several partitions.
+    return with_position(spread, ["value", "_spread"], "rank").select("rank", "value")
 
 
 def median_value(df: DataFrame, col: str = "value") -> DataFrame:

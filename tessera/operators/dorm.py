@@ -239,8 +239,15 @@ def plan_room_load(records: DataFrame, stored: DataFrame | None = None) -> LoadP
     return LoadPlan(added, report, quarantine)
 
 
+def first_records(records: DataFrame, kind: str) -> DataFrame:
+    """What accepted files of ``kind`` (rooms or students) hold: the first record of each id, with its file."""
+    if kind == "rooms":
+        return _first_per_id(records, ["name"])
+    return _first_per_id(conform_students(records), ["name", "birth_date", "gender", "room_id"])
+
+
 def plan_student_load(records: DataFrame, stored_rooms: DataFrame,
-                      stored: DataFrame | None = None, max_rounds: int = 10_000) -> LoadPlan:
+                      stored: DataFrame | None = None) -> LoadPlan:
     """Plan loading student record files on top of the ``stored`` students.
 
     ``stored_rooms`` is the rooms table as it stands after all room files.
@@ -281,9 +288,8 @@ def plan_student_load(records: DataFrame, stored_rooms: DataFrame,
     earlier = _keep(risky.join(members, "id")
                     .where(F.col("g") < F.col("src_file")))
 
-    for _ in range(max_rounds):
-        if status.where(F.col("status") == "pending").isEmpty():
-            break
+    # Each round settles the earliest pending file at least, so the loop ends.
+    while not status.where(F.col("status") == "pending").isEmpty():
         st = status.select(F.col("src_file").alias("g"), F.col("status").alias("gs"))
         pairs = (risky.join(earlier.join(st, "g"), ["src_file", "id"], "left")
                  .groupBy("src_file", "id")
@@ -298,8 +304,6 @@ def plan_student_load(records: DataFrame, stored_rooms: DataFrame,
              .when(F.col("fail"), "rejected")
              .when(F.col("hold"), "pending")
              .otherwise("accepted").alias("status")))
-    else:
-        raise RuntimeError("student load did not settle")
 
     accepted = status.select("src_file", (F.col("status") == "accepted").alias("accepted"))
     loaded = new_ok.join(accepted.where("accepted"), "src_file", "left_semi")

@@ -48,7 +48,7 @@ def distinct_payments(payment: DataFrame) -> DataFrame:
 
 def film_actors(film: DataFrame) -> DataFrame:
     """The film-actor bridge ``(film_id, actor_id)`` from ``film.actor_ids``."""
-    return film.select("film_id", F.explode("actor_ids").alias("actor_id"))
+    return film.select("film_id", F.explode(F.array_distinct("actor_ids")).alias("actor_id"))
 
 
 def film_categories(t: dict) -> DataFrame:

@@ -10,8 +10,9 @@ A run creates missing tables (rooms first), reads the room files, appends
 their new rooms, then plans the student files against the stored rooms and
 appends their new students.  Plans are materialised in the checkpoint
 folder before anything is appended, so each append is computed from the
-tables as they stood when the step began.  Reruns and resumed runs add
-nothing twice: only ids absent from the stored table are ever appended.
+tables as they stood when the step began.  The verdict on each file is
+logged before its rows are appended, and holds for all later runs: a file
+once rejected adds nothing, and an accepted one only what a stopped run left out.
 Appends go through Spark's commit protocol; a single writer at a time is
 assumed, as with any append-only Parquet table.
 """
@@ -70,14 +71,38 @@ def _apply(spark: SparkSession, root: str, name: str, plan: M.LoadPlan, run_id:
     added = cut_lineage(plan.added)
     report = cut_lineage(plan.report.withColumn("run_id", F.lit(run_id)))
     quarantine = plan.quarantine.withColumn("run_id", F.lit(run_id))
+    report.write.mode("append").parquet(table_path(root, "load_log"))
     quarantine.write.mode("append").parquet(table_path(root, "quarantine"))
     added.select(*[f.name for f in TABLE_SCHEMAS[name].fields]).write.mode("append").parquet(
         table_path(root, name))
-    report.write.mode("append").parquet(table_path(root, "load_log"))
     plan.release()
     return report.select(*M.LOAD_REPORT_COLUMNS)
 
 
+def load_kind(spark: SparkSession, root: str, name: str, records: DataFrame, run_id: str) -> DataFrame:
+    """Load ``records`` into table ``name``; files with a verdict keep it.  Returns one row per file."""
+    kept, log = None, table_path(root, "load_log")
+    if _exists(spark, log):
+        judged = cut_lineage(spark.read.parquet(log).where(F.col("kind") == name)
+                             .groupBy("src_file").agg(F.bool_and("accepted").alias("accepted")))
+        known = records.join(judged, "src_file")
+        files = known.groupBy("src_file", "accepted").agg(F.count(F.lit(1)).alias("rows_read"))
+        missing = M.first_records(known.where("accepted"), name).join(
+            read_stored(spark, root, name).select("id"), "id", "left_anti")
+        added = cut_lineage(missing)
+        added.select(*[f.name for f in TABLE_SCHEMAS[name].fields]).write.mode("append").parquet(table_path(root, name))
+        n = added.groupBy("src_file").agg(F.count(F.lit(1)).alias("rows_added"))
+        kept = cut_lineage(files.join(n, "src_file", "left").select(
+            "src_file", F.lit(name).alias("kind"), "rows_read",
+            F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added"), "accepted"))
+        records = records.join(judged, "src_file", "left_anti")
+    stored = read_stored(spark, root, name)
+    plan = (M.plan_room_load(records, stored) if name == "rooms"
+            else M.plan_student_load(records, read_stored(spark, root, "rooms"), stored))
+    fresh = _apply(spark, root, name, plan, run_id)
+    return fresh if kept is None else fresh.unionByName(kept)
+
+
 def load_records(spark: SparkSession, rooms_records: DataFrame, students_records: DataFrame,
                  root: str, run_id: str = "run") -> DataFrame:
     """Load record DataFrames (with ``src_file``/``src_pos``) into the stored tables.
@@ -85,12 +110,8 @@ def load_records(spark: SparkSession, rooms_records: DataFrame, students_records
     Returns one row per file: ``src_file, kind, rows_read, rows_added, accepted``.
     """
     ensure_tables(spark, root)
-    room_plan = M.plan_room_load(rooms_records, read_stored(spark, root, "rooms"))
-    room_log = _apply(spark, root, "rooms", room_plan, run_id)
-    student_plan = M.plan_student_load(students_records, read_stored(spark, root, "rooms"),
-                                       read_stored(spark, root, "students"))
-    student_log = _apply(spark, root, "students", student_plan, run_id)
-    return room_log.unionByName(student_log)
+    room_log = load_kind(spark, root, "rooms", rooms_records, run_id)
+    return room_log.unionByName(load_kind(spark, root, "students", students_records, run_id))
 
 
 def load_files(spark: SparkSession, rooms_paths, students_paths, root: str,

@@ -229,42 +229,12 @@ ORDER BY total_revenue DESC, category_id LIMIT 1
 FILMS_NOT_IN_INVENTORY = """
 SELECT title FROM film f WHERE NOT EXISTS (SELECT 1 FROM inventory i WHERE i.film_id = f.film_id)
 """
-TOP_CHILDREN_ACTORS = f"""
-WITH c AS (SELECT a.actor_id, a.first_name, a.last_name, count(DISTINCT f.film_id) AS film_count
-           FROM category cat JOIN film_category fc USING (category_id) JOIN film f ON f.film_id = fc.film_id
-                JOIN {_FILM_ACTOR} fa ON fa.film_id = f.film_id JOIN actor a ON a.actor_id = fa.actor_id
-           WHERE cat.name = 'Children' GROUP BY a.actor_id, a.first_name, a.last_name),
-     t AS (SELECT min(film_count) AS t FROM (SELECT film_count FROM c ORDER BY film_count DESC LIMIT 3))
-SELECT first_name, last_name, film_count::BIGINT AS film_count FROM c, t WHERE film_count >= t.t
-"""
 CITY_CUSTOMER_ACTIVITY = """
 SELECT any_value(address.city) AS city_name,
        (count(*) FILTER (WHERE active = 1))::BIGINT AS active_customers,
        (count(*) FILTER (WHERE active = 0))::BIGINT AS inactive_customers
 FROM renter WHERE address IS NOT NULL AND address.city_id IS NOT NULL GROUP BY address.city_id
 """
-_COHORT_ROWS = f"""
-SELECT cat.category_id, cat.name AS category_name, rn.address.city AS city, {_MICROS} AS micros
-FROM category cat JOIN film_category fc USING (category_id) JOIN film f ON f.film_id = fc.film_id
-     JOIN inventory i ON i.film_id = f.film_id JOIN {_RENTAL} r ON r.inventory_id = i.inventory_id
-     JOIN renter rn ON rn.customer_id = r.customer_id
-WHERE r.rental_date IS NOT NULL AND r.return_date IS NOT NULL AND rn.address IS NOT NULL
-"""
-_COHORT_HOURS = f"""
-SELECT 'starts_with_a' AS city_type, category_id, category_name, sum(micros) / 3.6e9 AS total_hours
-FROM ({_COHORT_ROWS}) WHERE substr(city, 1, 1) IN ('a', 'A') GROUP BY category_id, category_name
-UNION ALL
-SELECT 'contains_hyphen', category_id, category_name, sum(micros) / 3.6e9
-FROM ({_COHORT_ROWS}) WHERE contains(city, '-') GROUP BY category_id, category_name
-"""
-RENTAL_HOURS_BY_CITY_COHORT = f"""
-SELECT city_type, category_name, total_hours::DOUBLE AS total_hours FROM ({_COHORT_HOURS})
-"""
-TOP_CATEGORY_BY_CITY_COHORT = f"""
-WITH h AS ({_COHORT_HOURS})
-SELECT city_type, category_name, total_hours::DOUBLE AS total_hours FROM h
-WHERE total_hours = (SELECT max(total_hours) FROM h h2 WHERE h2.city_type = h.city_type)
-"""
 RENTAL_DURATION_STATS = f"""
 WITH h AS (SELECT {_HOURS} AS hours, {_MICROS} AS micros FROM {_RENTAL}
            WHERE rental_date IS NOT NULL AND return_date IS NOT NULL)
@@ -281,15 +251,6 @@ FROM category c JOIN film_category fc USING (category_id) JOIN film f ON f.film_
      JOIN {_PAYMENT} p ON p.rental_id = r.rental_id
 GROUP BY c.category_id, c.name
 """
-TOP_ACTORS_PER_CATEGORY = f"""
-WITH c AS (SELECT cat.category_id, cat.name AS category_name, a.actor_id, a.first_name, a.last_name,
-                  count(DISTINCT f.film_id) AS film_count
-           FROM category cat JOIN film_category fc USING (category_id) JOIN film f ON f.film_id = fc.film_id
-                JOIN {_FILM_ACTOR} fa ON fa.film_id = f.film_id JOIN actor a ON a.actor_id = fa.actor_id
-           GROUP BY ALL),
-     r AS (SELECT *, rank() OVER (PARTITION BY category_id ORDER BY film_count DESC) AS rk FROM c)
-SELECT category_name, actor_id, first_name, last_name, film_count::BIGINT AS film_count FROM r WHERE rk <= 3
-"""
 
 # --- dormitory ----------------------------------------------------------------
 
@@ -353,30 +314,9 @@ counts AS (SELECT r.id, r.name, count(s.id)::BIGINT AS student_count
 
 
 _DORM = _dorm_prefix()
-_AGE = "date_part('year', age(current_date, birth_date))"
 
 DORM_STORED_ROOMS = _DORM + "SELECT id, name FROM stored_rooms"
 DORM_STORED_STUDENTS = _DORM + "SELECT * FROM stored_students"
-ROOM_COUNTS = _DORM + "SELECT * FROM counts"
-ROOMS_LOWEST_AVG_AGE = _DORM + f"""
-SELECT r.id, r.name, avg({_AGE})::DOUBLE AS avg_age
-FROM stored_rooms r JOIN stored_students s ON s.room_id = r.id GROUP BY r.id, r.name
-ORDER BY avg_age, r.id LIMIT 5
-"""
-ROOMS_MAX_AGE_GAP = _DORM + """
-SELECT r.id, r.name, date_part('year', age(max(s.birth_date), min(s.birth_date)))::INTEGER AS age_diff_years
-FROM stored_rooms r JOIN stored_students s ON s.room_id = r.id GROUP BY r.id, r.name
-ORDER BY age_diff_years DESC, r.id LIMIT 5
-"""
-ROOMS_MAX_AGE_GAP_DAYS = _DORM + """
-SELECT r.id, r.name, (max(s.birth_date) - min(s.birth_date))::INTEGER AS age_diff_days
-FROM stored_rooms r JOIN stored_students s ON s.room_id = r.id GROUP BY r.id, r.name
-ORDER BY age_diff_days DESC, r.id LIMIT 5
-"""
-ROOMS_MIXED_GENDER = _DORM + """
-SELECT r.id, r.name FROM stored_rooms r JOIN stored_students s ON s.room_id = r.id
-GROUP BY r.id, r.name HAVING count(DISTINCT s.gender) > 1
-"""
 ROOM_OCCUPANCY_PERCENTILES = _DORM + _grid_rows("counts", "student_count").replace("WITH q AS", ", q AS", 1)
 DORM_STUDENTS_CONFORMED = f"""
 SELECT src_file, src_pos, id, name,
@@ -426,42 +366,10 @@ SELECT n, mean, mean - 60 AS gap, (SELECT value FROM g WHERE pct = 50) AS median
        (SELECT min(pct) FROM g WHERE value > 60)::INTEGER AS first_pct_above, pop_std
 FROM s
 """
-DORM_REPORT_BUNDLE = _DORM + f""",
-low AS (SELECT r.id, r.name, avg({_AGE})::DOUBLE AS avg_age
-        FROM stored_rooms r JOIN stored_students s ON s.room_id = r.id GROUP BY r.id, r.name
-        ORDER BY avg_age, r.id LIMIT 5),
-gap AS (SELECT r.id, r.name, date_part('year', age(max(s.birth_date), min(s.birth_date)))::INTEGER AS age_diff_years
-        FROM stored_rooms r JOIN stored_students s ON s.room_id = r.id GROUP BY r.id, r.name
-        ORDER BY age_diff_years DESC, r.id LIMIT 5),
-mixed AS (SELECT r.id, r.name FROM stored_rooms r JOIN stored_students s ON s.room_id = r.id
-          GROUP BY r.id, r.name HAVING count(DISTINCT s.gender) > 1)
-SELECT 'counts' AS section, (row_number() OVER (ORDER BY id) - 1)::INTEGER AS pos,
-       to_json({{'id': id, 'name': name, 'student_count': student_count}})::VARCHAR AS item FROM counts
-UNION ALL
-SELECT 'lowest_avg_age', (row_number() OVER (ORDER BY avg_age, id) - 1)::INTEGER,
-       to_json({{'id': id, 'name': name, 'avg_age': avg_age}})::VARCHAR FROM low
-UNION ALL
-SELECT 'max_age_diff', (row_number() OVER (ORDER BY age_diff_years DESC, id) - 1)::INTEGER,
-       to_json({{'id': id, 'name': name, 'age_diff_years': age_diff_years}})::VARCHAR FROM gap
-UNION ALL
-SELECT 'mixed_gender', (row_number() OVER (ORDER BY id) - 1)::INTEGER,
-       to_json({{'id': id, 'name': name}})::VARCHAR FROM mixed
-"""
 CATEGORY_REVENUE = f"""
 SELECT category_name, total_revenue FROM ({_CATEGORY_REVENUE})
 """
 
-_REPORT_SET = {
-    "films_per_category": FILMS_PER_CATEGORY,
-    "top_actors_by_rentals": TOP_ACTORS_BY_RENTALS,
-    "top_category_by_revenue": TOP_CATEGORY_BY_REVENUE,
-    "films_not_in_inventory": FILMS_NOT_IN_INVENTORY,
-    "top_children_actors": TOP_CHILDREN_ACTORS,
-    "city_customer_activity": CITY_CUSTOMER_ACTIVITY,
-    "rental_hours_by_city_cohort": RENTAL_HOURS_BY_CITY_COHORT,
-}
-RENTAL_REPORTS = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report, count(*)::BIGINT AS rows FROM ({sql})" for name, sql in _REPORT_SET.items())
 
 EMBEDDING_PAIRWISE_DISTANCES = """
 WITH p AS (SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings)
@@ -512,37 +420,24 @@ QUERIES = {
     "top_actors_by_rentals": TOP_ACTORS_BY_RENTALS,
     "top_category_by_revenue": TOP_CATEGORY_BY_REVENUE,
     "films_not_in_inventory": FILMS_NOT_IN_INVENTORY,
-    "top_children_actors": TOP_CHILDREN_ACTORS,
     "city_customer_activity": CITY_CUSTOMER_ACTIVITY,
-    "rental_hours_by_city_cohort": RENTAL_HOURS_BY_CITY_COHORT,
-    "top_category_by_city_cohort": TOP_CATEGORY_BY_CITY_COHORT,
     "rental_duration_stats": RENTAL_DURATION_STATS,
     "category_payment_stats": CATEGORY_PAYMENT_STATS,
-    "top_actors_per_category": TOP_ACTORS_PER_CATEGORY,
     "dorm_stored_rooms": DORM_STORED_ROOMS,
     "dorm_stored_students": DORM_STORED_STUDENTS,
     "dorm_students_conformed": DORM_STUDENTS_CONFORMED,
     "dorm_record_violations": DORM_RECORD_VIOLATIONS,
     "dorm_orphan_students": DORM_ORPHAN_STUDENTS,
-    "room_counts": ROOM_COUNTS,
-    "rooms_lowest_avg_age": ROOMS_LOWEST_AVG_AGE,
-    "rooms_max_age_gap": ROOMS_MAX_AGE_GAP,
-    "rooms_max_age_gap_days": ROOMS_MAX_AGE_GAP_DAYS,
-    "rooms_mixed_gender": ROOMS_MIXED_GENDER,
     "room_occupancy_percentiles": ROOM_OCCUPANCY_PERCENTILES,
     "embedding_pairwise_distances": EMBEDDING_PAIRWISE_DISTANCES,
-    "rental_reports": RENTAL_REPORTS,
 }
 
 # Jobs that first lay their input out as files or streams; their results are
 # stated by the same SQL as the batch tables they are built from.
 STAGED_QUERIES = {
     "dorm_load": DORM_LOAD,
-    "dorm_load_and_report_json": DORM_REPORT_BUNDLE,
-    "dorm_load_and_report_xml": DORM_REPORT_BUNDLE,
     "dorm_load_stream": DORM_STORED_STUDENTS,
     "dorm_tables_clustered": DORM_STORED_STUDENTS,
     "readings_summary_report": READINGS_SUMMARY_REPORT,
-    "rental_hours_by_city_cohort_stream": RENTAL_HOURS_BY_CITY_COHORT,
     "category_revenue_stream": CATEGORY_REVENUE,
 }

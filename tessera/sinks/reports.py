@@ -48,7 +48,7 @@ def _write_lines(lines: DataFrame, framing: list[tuple[int, str]], path: str) ->
     frames = spark.range(1).select(F.inline(F.array(*[
         F.struct(F.lit(s).alias("s"), F.lit(0).alias("k"), F.lit(0).cast("bigint").alias("pos"),
                  F.lit(text).alias("line")) for s, text in framing])))
-    (lines.unionByName(frames).orderBy("s", "k", "pos").coalesce(1)
+    (lines.unionByName(frames).repartition(1).sortWithinPartitions("s", "k", "pos")
      .select("line").write.text(path))
 
 

@@ -9,6 +9,11 @@ from the number of files.
 
 from __future__ import annotations
 
+import csv
+import io
+from itertools import islice
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,39 +61,53 @@ def read_json_records(spark: SparkSession, paths, schema: T.StructType,
 
 # File name endings accepted as CSV record files.
 CSV_SUFFIXES = (".csv",)
-_MAX_CSV_FIELDS = 64
+
+
+def _csv_rows(names: list[str]):
+    """Rows of whole CSV files: file, place after the header, and the fields of ``names`` as text."""
+    def run(frames):
+        for files in frames:
+            for file, content in zip(files["src_file"], files["content"]):
+                rows = csv.reader(io.StringIO(bytes(content).decode("utf-8-sig"), newline=""))
+                header = [h.strip() for h in next(rows, [])]
+                at = [header.index(n) if n in header else None for n in names]
+                filled = (r for r in rows if r)
+                start = 0
+                while part := list(islice(filled, 10_000)):
+                    yield pd.DataFrame(
+                        {"src_file": file, "src_pos": range(start, start + len(part)),
+                         **{n: [r[i] if i is not None and i < len(r) and r[i] != "" else None for r in part]
+                            for n, i in zip(names, at)}})
+                    start += len(part)
+    return run
 
 
 def read_csv_records(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
     """Records of headed CSV files in ``paths`` with ``src_file`` and ``src_pos``.
 
-    Each file is read whole; the header names the columns (in any order),
-    fields are matched to ``schema`` by name and cast to its types, and the
-    first data line has position 0.  Empty fields read as null.
+    Each file is read by one task; its header names the columns, in any order
+    and number.  Fields are matched to ``schema`` by name and cast to its
+    types, and the first record has position 0.  Quoted fields may hold line
+    breaks.  Empty fields read as null, blank lines are skipped.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     for p in paths:
         if not p.lower().endswith(CSV_SUFFIXES):
             raise ValueError(f"not a CSV record file: {p}")
-    wide = ", ".join(f"c{i} string" for i in range(_MAX_CSV_FIELDS))
-    raw = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_name").alias("src_file"),
-        F.filter(F.split(F.regexp_replace("value", "\\r", ""), "\\n"), lambda x: x != "").alias("lines"))
-    parsed = raw.select("src_file", F.from_csv(F.col("lines")[0], wide).alias("h"),
-                        F.posexplode(F.slice("lines", 2, 1 << 30)).alias("src_pos", "line"))
-    header = F.array(*[F.trim(F.col("h")[f"c{i}"]) for i in range(_MAX_CSV_FIELDS)])
-    row = F.from_csv("line", wide)
-    values = F.array(*[row[f"c{i}"] for i in range(_MAX_CSV_FIELDS)])
-    m = F.map_from_arrays(F.transform(header, lambda x, i: F.coalesce(x, F.concat(F.lit("_"), i.cast("string")))),
-                          values)
-    return parsed.select(
-        *[F.when(m[f.name] != "", m[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields],
-        "src_file", F.col("src_pos").cast("int"))
+    names = [f.name for f in schema.fields]
+    text = ", ".join(f"`{n}` string" for n in names)
+    rows = (spark.read.format("binaryFile").load(paths)
+            .select(F.col("_metadata.file_name").alias("src_file"), "content")
+            .mapInPandas(_csv_rows(names), f"src_file string, src_pos int, {text}"))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], "src_file", "src_pos")
 
 
 def read_records(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
     """Records of JSON array files or headed CSV files, chosen by file ending."""
     paths = [paths] if isinstance(paths, str) else list(paths)
+    names = [p.rstrip("/").rsplit("/", 1)[-1] for p in paths]
+    if len(set(names)) < len(names):
+        raise ValueError("record files are told apart by name, and two of them share one")
     json_paths = [p for p in paths if p.lower().endswith(JSON_SUFFIXES)]
     csv_paths = [p for p in paths if p.lower().endswith(CSV_SUFFIXES)]
     other = [p for p in paths if p not in json_paths and p not in csv_paths]

@@ -35,18 +35,12 @@ def student_file_stream(spark: SparkSession, folder: str, files_per_batch: int =
 def _apply_batch(root: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        log_path = dorm_job.table_path(root, "load_log")
+        batch = batch.persist()
         try:
-            done = spark.read.parquet(log_path).where(F.col("kind") == "students").select("src_file")
-            batch = batch.join(done, "src_file", "left_anti")
-        except Exception as e:  # the log does not exist before the first file
-            if "PATH_NOT_FOUND" not in str(e):
-                raise
-        if batch.isEmpty():
-            return
-        plan = M.plan_student_load(batch, dorm_job.read_stored(spark, root, "rooms"),
-                                   dorm_job.read_stored(spark, root, "students"))
-        dorm_job._apply(spark, root, "students", plan, f"stream-{batch_id}")
+            if not batch.isEmpty():
+                dorm_job.load_kind(spark, root, "students", batch, f"stream-{batch_id}")
+        finally:
+            batch.unpersist()
     return apply
 
 

@@ -4,8 +4,8 @@ The fact stream is de-duplicated on its id with streaming state (no
 watermark: a copy may arrive arbitrarily late, and late rows must still
 count), joined with the static store tables, and aggregated with state.
 Each micro-batch writes the complete current result under its batch id;
-the latest batch is the answer.  Writing under the batch id makes a
-replayed batch overwrite nothing and duplicate nothing.
+the latest batch is the answer.  A replayed batch writes its result again as
+a new attempt, and readers take one attempt, so nothing counts twice.
 
 The de-duplication state holds every id seen; for large streams pass
 ``rocksdb_state=True`` so that state lives in RocksDB on local disk rather
@@ -14,6 +14,8 @@ than in executor memory.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +25,17 @@ from tessera.operators import rentals as R
 
 def _batch_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).coalesce(1)
+        attempt = f"{time.time_ns():020d}"
+        (batch.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt)).coalesce(1)
          .write.mode("append").partitionBy("batch_id").parquet(output))
     return write
 
 
 def latest_result(spark: SparkSession, output: str) -> DataFrame:
-    """The result written by the most recent batch of a snapshot-writing query."""
+    """The result written by the last attempt at the most recent batch of a snapshot-writing query."""
     snaps = spark.read.parquet(output)
-    return snaps.where(F.col("batch_id") == snaps.agg(F.max("batch_id")).scalar()).drop("batch_id")
+    last = F.struct("batch_id", "attempt")
+    return snaps.where(last == snaps.agg(F.max(last)).scalar()).drop("batch_id", "attempt")
 
 
 def cohort_hours_stream(rentals: DataFrame, t: dict) -> DataFrame:
