@@ -1,9 +1,10 @@
 """Global order positions without funnelling rows through one task.
 
 ``Window.orderBy`` with no partition moves every row to a single task.
-Instead the rows are range-partitioned on the sort key (hot values are split
-across partitions by the sampled bounds), sorted within each partition, and
-numbered locally; each partition's offset comes from a table with one row
+Instead the rows are range-partitioned on the sort keys, sorted within each
+partition, and numbered locally.  Rows with equal keys share a partition, so
+callers add a further key where one value may hold many rows.
+Each partition's offset comes from a table with one row
 per partition, whose size is bounded by the partition count and is therefore
 safe to broadcast.  The numbered rows are checkpointed once, so partition
 sizes and row numbers come from the same (sampled) partitioning.
