@@ -23,44 +23,24 @@ from tessera.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
 _FILE_COLUMNS = "doc_id bigint, shard int, shard_start bigint, n_tokens bigint, ids array<int>"
-_SHUFFLED = "doc_id bigint, tie bigint, packed binary"
 
 
-def encode_documents(docs: DataFrame, path: str, end_id: int) -> DataFrame:
-    """``doc_id`` and the ids of each text with ``end_id`` behind them, as compressed bytes.
-
-    A null text is encoded as an empty one.  ``tie`` orders documents that share an id.
-    """
+def _encode(tokenizer: str, end_id: int):
+    """Ids of each text in row order, with its place among the tokens of its partition."""
     def run(batches):
-        tokens = encoder(path)
-        end = np.array([end_id], "<u4")
+        tokens, end = encoder(tokenizer), np.array([end_id], np.uint32)
+        shard, before = TaskContext.get().partitionId(), 0
         for part in slices(batches):
-            packed = [zlib.compress(np.concatenate([ids, end]).astype("<u4").view(np.uint8).reshape(-1, 4)
-                                    .T.tobytes(), 1) for ids in tokens.encode(part.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("tie"), pa.array(packed, pa.binary())],
-                ["doc_id", "tie", "packed"])
-
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie"))
-    return rows.mapInArrow(run, _SHUFFLED)
-
-
-def _number(batches):
-    """Unpack ids in row order, with each document's place among the tokens of its partition."""
-    shard, before = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        for at in range(0, batch.num_rows, 512):
-            part = batch.slice(at, 512)
-            ids = [np.frombuffer(zlib.decompress(p), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
-                   for p in part.column("packed").to_pylist()]
+            ids = [np.append(i, end) for i in tokens.encode(part.column("text"))]
             sizes = np.array([len(i) for i in ids], np.int64)
             ends = before + np.cumsum(sizes)
             before = int(ends[-1])
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(np.concatenate(ids)))
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
+                                             pa.array(np.concatenate(ids).astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(np.full(len(ids), shard), pa.int32()), pa.array(ends - sizes),
                  pa.array(sizes), lists], ["doc_id", "shard", "shard_start", "n_tokens", "ids"])
+    return run
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_OF_DOCUMENT,
@@ -71,9 +51,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     id sorts first.  The files of a folder, by name, continue each other.
     An empty table gives a folder that reads as no rows.
     """
-    (encode_documents(docs, tokenizer, end_id)
+    # Texts are dealt out before they are encoded, as sampling the ranges reads the rows once more.
+    (docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie"))
      .repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-     .mapInArrow(_number, _FILE_COLUMNS)
+     .mapInArrow(_encode(tokenizer, end_id), _FILE_COLUMNS)
      .write.option("compression", "zstd").option("parquet.writer.version", "v2")
      .option("parquet.enable.dictionary", "false").option("parquet.enable.dictionary#ids.list.element", "true")
      .option("parquet.block.size", row_group_bytes).option("parquet.page.row.count.limit", page_rows)
