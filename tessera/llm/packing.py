@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tessera.llm.pieces import encoder, tokenizer_path
 from tessera.llm.texts import slices
 from tessera.operators.ordering import with_position
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 SEQUENCE = 2048
@@ -111,7 +112,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     Pieces in a sequence follow each other without gaps.  An empty table stays empty.
     """
     spark = pieces.sparkSession
-    ranked = with_position(pieces, ["length", "piece"], "_rank", start=0)
+    ranked = with_position(cut_lineage(pieces), ["length", "piece"], "_rank", start=0)
     histogram = {r["length"]: r["n"] for r in ranked.groupBy("length").agg(F.count("*").alias("n")).collect()}
     first, rows = 0, []
     runs = plan_sequences(histogram, capacity)
