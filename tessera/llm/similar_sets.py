@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import count
-from math import exp
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +62,7 @@ class Band:
     deletions: bool
 
 
+@lru_cache(maxsize=None)
 def plan_band(least: int, percent: int) -> Band:
     """The cheapest partition for the sizes from ``least`` on.
 
@@ -71,14 +72,16 @@ def plan_band(least: int, percent: int) -> Band:
     """
     most = max(least, int(least * _GROWTH))
     apart = 2 * most * (100 - percent) // (100 + percent)
-    best = None
+    smallest, best = max(1.0, least * percent / 100), None  # a smaller set may pair with one of this band
     for deletions in (False, True):
         need = apart // 2 + 1 if deletions else apart + 1
-        for segments in range(need, need + apart + 4):
-            mean = least / segments
+        for segments in range(need, need + apart + 4, 1 + apart // 256):
+            mean = smallest / segments
             weak = segments * exp(-mean) * (1 + mean if deletions else 1)
             spare = segments - need
-            again = min(0.99, exp(-weak) * (2.72 * weak / (spare + 1)) ** (spare + 1)) if weak < spare + 1 else 0.99
+            # Chance of more weak segments than spare ones, by its Chernoff bound.
+            ratio = weak / (spare + 1)
+            again = min(0.99, exp((spare + 1) * (1 + log(ratio) - ratio))) if 0 < ratio < 1 else 0.99 * (ratio > 0)
             cost = (segments + deletions * most) / (1 - again)
             if best is None or cost < best[0]:
                 best = cost, Band(least, most, apart, segments, deletions)

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tessera.llm import decontamination, quality_rules, secret_scan, similar_sets
@@ -133,3 +134,15 @@ def test_similar_documents_keep_every_odd_row(odd_docs):
 
 def test_base_digest_of_a_text_without_secrets():
     assert secret_scan.candidates("nothing here") == [] and hashlib.sha256(b"").hexdigest().startswith("e3b0")
+
+
+@pytest.mark.parametrize("size", [40, 6_000, 200_000])
+def test_similar_sets_of_any_size_share_a_signature(size):
+    rng = np.random.default_rng(size)
+    own = np.unique(rng.integers(0, 2 ** 63, size, dtype=np.uint64))
+    changed = len(own) // 9  # 8 of 10 shingles stay common
+    for other in (own[:-(-len(own) * 8 // 10)],
+                  np.unique(np.append(own[changed:], rng.integers(0, 2 ** 63, changed, dtype=np.uint64)))):
+        found = [np.concatenate([similar_sets.signatures(s, band) for band in similar_sets.bands_for(len(s), 80, {})])
+                 for s in (own, other)]
+        assert len(np.intersect1d(*found)) and max(map(len, found)) < 3 * size
