@@ -8,6 +8,7 @@ array of n-gram hashes per order with the log-probabilities of every class
 from __future__ import annotations
 
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -98,23 +99,15 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 class CharModel:
     """Log-probabilities of characters after up to ``order - 1`` others, for each label."""
 
-    def __init__(self, counts: pd.DataFrame, order: int = ORDER, modified: bool = False):
-        """``counts``: columns label, gram (``order`` characters) and n."""
-        self.order, self.labels = order, sorted(counts["label"].unique())
+    def __init__(self, grams: pd.DataFrame, discounts: dict[tuple[int, str], np.ndarray], order: int = ORDER):
+        """``grams``: columns size, label, gram, n and total (of its context); ``discounts`` by size and label."""
+        self.order, self.labels = order, sorted(grams["label"].unique())
         self.grams: list[tuple[np.ndarray, np.ndarray]] = []
         self.backoff: list[tuple[np.ndarray, np.ndarray]] = []
-        levels = [counts]
-        for _ in range(order - 1):
-            longer = levels[-1]
-            # How many characters come before an n-gram counts, not how often it occurs; a word's start has none before it.
-            first = longer["gram"].str[1:]
-            grouped = longer.groupby(["label", first])["n"].agg(["sum", "size"]).reset_index()
-            grouped["n"] = np.where(grouped["gram"].str.startswith(START), grouped["sum"], grouped["size"])
-            levels.append(grouped[["label", "gram", "n"]])
-        for n, level in enumerate(reversed(levels), 1):
-            self._add_order(n, level, modified)
-
-    def _add_order(self, n: int, level: pd.DataFrame, modified: bool) -> None:
+        for size in range(1, order + 1):
+            self._add_order(size, grams[grams["size"] == size], discounts)
+
+    def _add_order(self, n: int, level: pd.DataFrame, discounts: dict[tuple[int, str], np.ndarray]) -> None:
         points = np.array(level["gram"].tolist(), f"<U{n}").view(np.uint32).reshape(-1, n)
         own = _hash(points)
         keys, at = np.unique(own, return_index=True)
@@ -122,15 +115,14 @@ class CharModel:
         contexts = np.unique(context)
         discounted = np.zeros((len(keys), len(self.labels)))
         gamma = np.ones((len(contexts), len(self.labels)))
-        total = np.zeros_like(gamma)
         for k, label in enumerate(self.labels):
             mine = (level["label"] == label).to_numpy()
             n_mine, ctx = level["n"].to_numpy()[mine].astype(float), np.searchsorted(contexts, context[mine])
-            cut = self._discounts(n_mine, modified)[np.minimum(n_mine, 3).astype(int)]
-            total = np.bincount(ctx, n_mine, len(contexts))
-            discounted[np.searchsorted(keys, own[mine]), k] = (n_mine - cut) / total[ctx]
-            seen = total > 0
-            gamma[seen, k] = np.bincount(ctx, cut, len(contexts))[seen] / total[seen]
+            cut = discounts[n, label][np.minimum(n_mine, 3).astype(int)]
+            share = (n_mine - cut) / level["total"].to_numpy()[mine]
+            discounted[np.searchsorted(keys, own[mine]), k] = share
+            # The lower order gets all that is left, that of n-grams too rare for the model included.
+            gamma[:, k] = np.maximum(1 - np.bincount(ctx, share, len(contexts)), 1e-9)
         if n == 1:
             lower, weight = _UNIFORM, gamma[0]
         else:
@@ -141,18 +133,6 @@ class CharModel:
         self.grams.append((keys, np.log(discounted + weight * lower).astype(np.float32)))
         self.backoff.append((contexts, np.log(gamma).astype(np.float32)))
 
-    @staticmethod
-    def _discounts(counts: np.ndarray, modified: bool) -> np.ndarray:
-        """What is taken off a count of 0, 1, 2 and 3 or more, from how many n-grams have each count."""
-        c = np.bincount(np.minimum(counts, 5).astype(int), minlength=6).astype(float)
-        if not c[1] or not c[2] or (modified and not (c[3] and c[4])):
-            return np.array([0, 0.5, 0.5, 0.5])
-        y = c[1] / (c[1] + 2 * c[2])
-        if not modified:
-            return np.array([0, y, y, y])
-        d = np.array([0, 1 - 2 * y * c[2] / c[1], 2 - 3 * y * c[3] / c[2], 3 - 4 * y * c[4] / c[3]])
-        return np.clip(d, [0, 0.05, 0.05, 0.05], [0, 0.95, 1.95, 2.95])
-
     def describe(self, words: list[str]) -> np.ndarray:
         """For each word: its log-probability under each label, then its number of characters with the end mark."""
         out = np.zeros((len(words), len(self.labels) + 1), np.float64)
@@ -184,13 +164,60 @@ class CharModel:
         return out
 
 
-def fit(texts: DataFrame, words_of, order: int = ORDER, modified: bool = False, rarest: float = 5e-7) -> CharModel:
-    """A model of all rows of ``texts`` (``label``, ``text``).
+def _shorter(longer: DataFrame) -> DataFrame:
+    """Counts of the n-grams without their first character.
 
-    N-grams below the share ``rarest`` of all are left out at every corpus size,
-    so at most ``1 / rarest`` reach the driver and the tasks.
+    How many characters come before an n-gram counts, not how often it occurs; a word's start has none before it.
     """
-    counts = cut_lineage(count_ngrams(texts, words_of, order))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    kept = counts.where(F.col("n") >= total * rarest).toArrow().to_pandas()
-    return CharModel(kept, order, modified) if len(kept) else None
+    return (longer.groupBy("label", F.expr("substring(gram, 2)").alias("gram"))
+            .agg(F.sum("n").alias("_sum"), F.count("*").alias("_size"))
+            .select("label", "gram", F.when(F.col("gram").startswith(START), F.col("_sum"))
+                    .otherwise(F.col("_size")).alias("n")))
+
+
+def _discounts(c: np.ndarray, modified: bool) -> np.ndarray:
+    """What is taken off a count of 0, 1, 2 and 3 or more; ``c[k]`` n-grams have the count k."""
+    if not c[1] or not c[2] or (modified and not (c[3] and c[4])):
+        return np.array([0, 0.5, 0.5, 0.5])
+    y = c[1] / (c[1] + 2 * c[2])
+    if not modified:
+        return np.array([0, y, y, y])
+    d = np.array([0, 1 - 2 * y * c[2] / c[1], 2 - 3 * y * c[3] / c[2], 3 - 4 * y * c[4] / c[3]])
+    return np.clip(d, [0, 0.05, 0.05, 0.05], [0, 0.95, 1.95, 2.95])
+
+
+def fit(texts: DataFrame, words_of, order: int = ORDER, modified: bool = False,
+        scale: float = 20_000) -> CharModel | None:
+    """A model of all rows of ``texts`` (``label``, ``text``); None if they hold no word.
+
+    Counts, totals and discounts cover every n-gram of the corpus.  The model
+    itself lists n-grams that occur ``total ** (2 / 3) / scale`` times or more,
+    and the ends of these: it grows with the corpus, but slower, so that it
+    fits the memory of a task.  Rarer ones get their chance from shorter ones.
+    """
+    levels = [cut_lineage(count_ngrams(texts, words_of, order))]
+    total = levels[0].agg(F.sum("n")).first()[0]
+    if not total:
+        return None
+    least = total ** (2 / 3) / scale
+    kept, tallies, rows = None, [], []
+    for size in range(order, 0, -1):
+        level = levels[-1]
+        if kept is None:
+            listed = level.where(F.col("n") >= least)
+        else:
+            ends = kept.select("label", F.expr("substring(gram, 2)").alias("gram"), F.lit(True).alias("_end")).distinct()
+            listed = level.join(ends, ["label", "gram"], "left").where(F.col("_end") | (F.col("n") >= least))
+        context = F.expr(f"substring(gram, 1, {size - 1})").alias("context")
+        totals = level.groupBy("label", context).agg(F.sum("n").alias("total"))
+        kept = cut_lineage(listed.select("label", "gram", "n", context).join(totals, ["label", "context"])
+                           .select(F.lit(size).alias("size"), "label", "gram", "n", "total"))
+        rows.append(kept)
+        tallies.append(level.where("n < 5").groupBy(F.lit(size).alias("size"), "label", "n").agg(F.count("*").alias("c")))
+        levels.append(cut_lineage(_shorter(level)) if size > 1 else None)
+    grams = reduce(DataFrame.union, rows).toArrow().to_pandas()
+    counts = {(size, label): np.zeros(5) for size in range(1, order + 1) for label in grams["label"].unique()}
+    for r in reduce(DataFrame.union, tallies).collect():
+        if (r["size"], r["label"]) in counts:
+            counts[r["size"], r["label"]][r["n"]] = r["c"]
+    return CharModel(grams, {k: _discounts(c, modified) for k, c in counts.items()}, order) if len(grams) else None
