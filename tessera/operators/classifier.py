@@ -71,16 +71,15 @@ def load_model(path: str) -> PipelineModel:
 
 def evaluate(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
     """One row: train_rows, test_rows, base_rate, accuracy and auc on the held-out rows."""
-    scored = score(model, test)
+    scored = score(model, test).select("label", "rawPrediction", "prediction").persist(StorageLevel.MEMORY_AND_DISK)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC", numBins=0).evaluate(scored)
-    stats = scored.agg(F.count(F.lit(1)).alias("test_rows"),
-                       F.avg("label").alias("base_rate"),
-                       F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
-    n_train = train.agg(F.count(F.lit(1)).alias("train_rows"))
-    return n_train.crossJoin(stats).select(
-        F.col("train_rows").cast("bigint"), F.col("test_rows").cast("bigint"),
-        "base_rate", "accuracy", F.lit(float(auc)).alias("auc"))
+    right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+    stats = scored.agg(F.count("*").alias("n"), F.avg("label").alias("base_rate"), right.alias("accuracy")).first()
+    scored.unpersist()
+    return train.agg(F.count("*").alias("train_rows")).select(
+        "train_rows", F.lit(stats["n"]).cast("bigint").alias("test_rows"),
+        *[F.lit(stats[c]).cast("double").alias(c) for c in ("base_rate", "accuracy")], F.lit(float(auc)).alias("auc"))
 
 
 def train_and_evaluate(census: DataFrame, model_path: str) -> DataFrame:

@@ -153,7 +153,7 @@ def exact_percentiles(df: DataFrame, col: str, fractions: list[float],
     else:
         # One group: ranks start at 0 and the count is a scalar subquery.
         rows = cum.withColumn("_base", F.lit(0)).withColumn(
-            "_n", hist.agg(F.sum("_w")).scalar())
+            "_n", cum.agg(F.max("_end")).scalar())
     s, e = F.col("_start") - F.col("_base"), F.col("_end") - F.col("_base")
     wanted = F.array(*[F.struct(F.lit(i).alias("idx"), F.lit(float(f)).alias("f"))
                        for i, f in enumerate(fractions)])

@@ -281,20 +281,21 @@ def plan_student_load(records: DataFrame, stored_rooms: DataFrame,
 
     first_status = status
 
-    # Earlier rule-clean files that hold a risky id: if any of them is
-    # accepted, the id is stored by then and the risky record adds nothing.
-    members = (new_ok.select(F.col("src_file").alias("g"), "id")
-               .join(risky.select("id").distinct(), "id", "left_semi").distinct())
-    earlier = _keep(risky.join(members, "id")
-                    .where(F.col("g") < F.col("src_file")))
+    # Rule-clean files that hold a risky id: once an earlier one is accepted,
+    # the id is stored and the risky record adds nothing.
+    members = _keep(new_ok.select(F.col("src_file").alias("g"), "id")
+                    .join(risky.select("id").distinct(), "id", "left_semi").distinct())
 
     # Each round settles the earliest pending file at least, so the loop ends.
     while not status.where(F.col("status") == "pending").isEmpty():
         st = status.select(F.col("src_file").alias("g"), F.col("status").alias("gs"))
-        pairs = (risky.join(earlier.join(st, "g"), ["src_file", "id"], "left")
-                 .groupBy("src_file", "id")
-                 .agg(F.coalesce(F.bool_or(F.col("gs") == "accepted"), F.lit(False)).alias("acc"),
-                      F.coalesce(F.bool_or(F.col("gs") == "pending"), F.lit(False)).alias("wait")))
+        first = (members.join(st, "g").groupBy("id")
+                 .agg(F.min(F.when(F.col("gs") == "accepted", F.col("g"))).alias("_accepted"),
+                      F.min(F.when(F.col("gs") == "pending", F.col("g"))).alias("_pending")))
+        pairs = risky.join(first, "id", "left").select(
+            "src_file",
+            F.coalesce(F.col("_accepted") < F.col("src_file"), F.lit(False)).alias("acc"),
+            F.coalesce(F.col("_pending") < F.col("src_file"), F.lit(False)).alias("wait"))
         outcome = (pairs.groupBy("src_file")
                    .agg(F.bool_or(~F.col("acc") & ~F.col("wait")).alias("fail"),
                         F.bool_or(~F.col("acc") & F.col("wait")).alias("hold")))
@@ -318,14 +319,16 @@ def plan_student_load(records: DataFrame, stored_rooms: DataFrame,
                .groupBy("src_file", "id").agg(F.min("src_pos").alias("src_pos"))
                .select(F.lit("students").alias("kind"), "src_file", "src_pos", "id",
                        F.lit("room_missing").alias("rule")))
-    return LoadPlan(added, report, rule_rows.unionByName(fk_rows), kept=(risky, earlier, first_status))
+    return LoadPlan(added, report, rule_rows.unionByName(fk_rows), kept=(risky, members, first_status))
 
 
 def stored_tables(rooms_records: DataFrame, students_records: DataFrame):
     """(stored rooms, stored students) after loading every file into empty tables."""
     room_plan = plan_room_load(rooms_records)
     student_plan = plan_student_load(students_records, room_plan.added)
-    return room_plan.added, student_plan.added
+    students = cut_lineage(student_plan.added)
+    student_plan.release()
+    return room_plan.added, students
 
 
 def load_report(rooms_records: DataFrame, students_records: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from tessera.functions.dates import MICROS_PER_HOUR, elapsed_hours, elapsed_micr
 from tessera.functions.numbers import PERCENT_GRID
 from tessera.functions.text import join_name
 from tessera.operators.distribution import exact_percentiles
+from tessera.operators.joins import spread_join
 
 # Cohort labels and how a city name qualifies for them.
 COHORT_STARTS_WITH_A = "starts_with_a"
@@ -67,8 +68,8 @@ def inventory_films(t: dict) -> DataFrame:
 
 def rental_hours(rental: DataFrame) -> DataFrame:
     """Distinct rentals with both dates, their whole ``micros`` and fractional ``hours``."""
-    return (distinct_rentals(rental)
-            .where(F.col("rental_date").isNotNull() & F.col("return_date").isNotNull())
+    dated = rental.where(F.col("rental_date").isNotNull() & F.col("return_date").isNotNull())
+    return (distinct_rentals(dated)
             .withColumn("micros", elapsed_micros("rental_date", "return_date"))
             .withColumn("hours", elapsed_hours("rental_date", "return_date")))
 
@@ -239,8 +240,8 @@ def city_cohorts(renter: DataFrame) -> DataFrame:
 
 def cohort_hours_per_inventory(rentals_with_hours: DataFrame, renter: DataFrame) -> DataFrame:
     """Exact microseconds summed per ``(city_type, inventory_id)`` for renters in a cohort."""
-    return (rentals_with_hours.select("customer_id", "inventory_id", "micros")
-            .join(city_cohorts(renter), "customer_id")
+    per_renter = (rentals_with_hours.groupBy("customer_id", "inventory_id").agg(_micros_sum().alias("micros")))
+    return (spread_join(per_renter, city_cohorts(renter), "customer_id")
             .groupBy("city_type", "inventory_id").agg(_micros_sum().alias("micros")))
 
 
@@ -326,7 +327,7 @@ def rental_hours_percentiles_approx(t: dict, accuracy: int = 10000) -> DataFrame
     it aggregates map-side; rank error is at most n / accuracy.
     """
     hours = rental_hours(t["rental"]).select("inventory_id", "hours")
-    linked = (hours.join(inventory_films(t), "inventory_id")
+    linked = (spread_join(hours, inventory_films(t), "inventory_id")
               .join(film_categories(t), "film_id"))
     grid = F.array(*[F.lit(p) for p in PERCENT_GRID])
     return (linked.groupBy("category_id", "category_name")

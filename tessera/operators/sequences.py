@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import is_present, nan_to_null
 from tessera.operators.distribution import distinct_readings
 from tessera.operators.ordering import with_previous
+from tessera.session import cut_lineage
 
 def _by_pos():
     return Window.partitionBy("series_id").orderBy("pos")
@@ -159,7 +160,7 @@ def distinct_series(readings: DataFrame, chunk: int = 1 << 16) -> DataFrame:
     their full arrays, so the answer is exact.
     """
     d = distinct_readings(readings).select("series_id", "pos", "value")
-    ranked = _ranks_in_series(d, chunk)
+    ranked = cut_lineage(_ranks_in_series(d, chunk))  # five branches read it
     fp = _sequence_fingerprints(ranked)
     keys = ["n", "h1", "h2"]
     buckets = fp.groupBy(*keys).agg(F.min("series_id").alias("rep"),

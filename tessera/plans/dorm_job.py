@@ -166,19 +166,22 @@ def export_reports(spark: SparkSession, root: str, fmt: str, output: str, as_of=
 
 
 def cluster_students(spark: SparkSession, root: str, table: str = "students_clustered",
-                     buckets: int = 16) -> DataFrame:
+                     buckets: int | None = None, bucket_rows: int = 2_000_000) -> DataFrame:
     """Rewrite the stored students for lookups by room, birth date and gender.
 
     Partitioned by gender (a filter prunes whole folders), bucketed by
     ``room_id`` (joins and aggregations on the room key need no shuffle)
-    and sorted by ``room_id, birth_date`` inside each bucket (Parquet
-    min/max statistics let birth-date filters skip row groups).  Returns
-    the rewritten table.
+    and sorted by ``birth_date`` inside each bucket (Parquet min/max
+    statistics let birth-date filters skip row groups).  A bucket holds about
+    ``bucket_rows`` rows, unless ``buckets`` gives their number, and is written by
+    one task.  Returns the rewritten table.
     """
     path = table_path(root, table)
-    (read_stored(spark, root, "students")
-     .write.partitionBy("gender").bucketBy(buckets, "room_id").sortBy("room_id", "birth_date")
-     .option("path", path).saveAsTable(table))
+    students = read_stored(spark, root, "students")
+    buckets = buckets or max(1, -(-students.count() // bucket_rows))
+    (students.repartition(buckets, "room_id")
+     .write.partitionBy("gender").bucketBy(buckets, "room_id").sortBy("birth_date")
+     .option("parquet.block.size", 8 << 20).option("path", path).saveAsTable(table))
     return spark.table(table).select("id", "name", "birth_date", "gender", "room_id")
 
 

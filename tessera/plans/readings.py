@@ -110,3 +110,8 @@ def readings_max_after_zero(spark, folder, marker: float = 0) -> DataFrame:
 def readings_run_lengths(spark, folder) -> DataFrame:
     """Run-length encoding of every series."""
     return S.run_lengths(_readings(spark, folder))
+
+
+def readings_hot_series_runs(spark, folder) -> DataFrame:
+    """Run-length encoding of a table in which one series holds a third of all rows."""
+    return S.run_lengths(read_table(spark, folder, "hot_readings"))
