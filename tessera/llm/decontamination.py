@@ -15,7 +15,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import WordTable, in_bitmap, membership_bitmap, mix, slices, spread_join, word_hashes
+from tessera.llm.texts import WordTable, in_bitmap, membership_bitmap, mix, slices, word_hashes
+from tessera.operators.joins import spread_join
 from tessera.sources.tables import read_table
 
 WINDOW = 10

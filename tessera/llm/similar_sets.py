@@ -26,7 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import WordTable, in_bitmap, membership_bitmap, mix, slices, spread_join, word_hashes
+from tessera.llm.texts import WordTable, in_bitmap, membership_bitmap, mix, slices, word_hashes
+from tessera.operators.joins import spread_join
 from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
@@ -204,7 +205,10 @@ def _buckets(signed: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose sets are similar.  Only sets in a pair are read again and sent."""
+    """The ``pairs`` (``a``, ``b``) whose sets are similar.
+
+    Only sets in a pair are read again and sent.  Both ends of a pair take them from one exchange by ``node``.
+    """
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = cut_lineage(groups.join(ends, "node").select("doc_id", "node"))
 
@@ -214,8 +218,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, groups: DataFrame, width: int,
                 pa.array([sets[k].tobytes() for k in some], pa.binary())]
 
     sets = (_per_text(docs, width, "node bigint, doc_id bigint, shingles binary", rows_of, wanted)
-            .join(wanted, ["node", "doc_id"]).groupBy("node").agg(F.first("shingles").alias("shingles")))
-    sets = cut_lineage(sets)
+            .join(wanted.select("node"), "node").groupBy("node").agg(F.first("shingles").alias("shingles")))
 
     def check(batches):
         for batch in batches:

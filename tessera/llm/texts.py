@@ -123,14 +123,3 @@ def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the unsigned 64-bit ``hashes`` may be in the bitmap."""
     place = (hashes & np.uint64(_BITMAP_BITS - 1)).astype(np.int64)
     return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-
-
-def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", parts: int = 16) -> DataFrame:
-    """Join on ``key`` with each key of ``left`` dealt over ``parts`` tasks.
-
-    ``right`` has few rows for a key and is repeated for each part; a key that
-    holds a large share of ``left`` then never meets in one task.
-    """
-    salt = F.pmod(F.xxhash64(*[c for c, t in left.dtypes if not t.startswith("map")]), F.lit(parts)).cast("int")
-    dealt = right.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return left.withColumn("_part", salt).join(dealt, [key, "_part"], how).drop("_part")
