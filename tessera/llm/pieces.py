@@ -22,7 +22,7 @@ _HEAD = "\U0010ffff"
 # A space that is no cut: it stands before another blank or at the end.
 _NO_CUT = (" [\\x{1c}-\\x{1f}\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}"
            "\\x{202f}\\x{205f}\\x{3000}]| $")
-LIMIT = 1_000_000
+LIMIT = 300_000
 
 
 def _as_text(piece: str) -> str:

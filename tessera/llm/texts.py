@@ -14,11 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_CHARS = 1 << 22
+SLICE_CHARS = 1 << 21
 
 
 def slices(batches, text: str = "text"):
-    """Record batches cut so that each holds about four million bytes, or one text."""
+    """Record batches cut so that each holds about two million bytes, or one text."""
     for batch in batches:
         if not batch.num_rows:
             continue
