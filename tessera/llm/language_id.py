@@ -71,13 +71,15 @@ def predict(docs: DataFrame, model: char_model.CharModel | None) -> DataFrame:
 def rejected(predicted: DataFrame, times: float = 4.0) -> DataFrame:
     """Add ``rejected``: no language, or over ``times`` as far above the language's median bits as its 99th percentile.
 
-    The limits come from all predicted rows, a few numbers per language.
+    The limits come from rows whose given ``lang`` is the predicted one, so texts in other languages cannot widen
+    them, however many there are.  A language without such rows has no limit.
     """
-    limits = (predicted.where("bits IS NOT NULL").groupBy("lang_pred")
+    limits = (predicted.where("bits IS NOT NULL AND lang = lang_pred").groupBy("lang_pred")
               .agg(F.percentile_approx("bits", [0.5, 0.99], 1000).alias("_q")))
     most = F.col("_q")[0] + times * (F.col("_q")[1] - F.col("_q")[0])
     return (predicted.join(F.broadcast(limits), "lang_pred", "left")
-            .withColumn("rejected", F.col("bits").isNull() | (F.col("bits") > most + 1e-9)).drop("_q"))
+            .withColumn("rejected", F.col("bits").isNull() | F.coalesce(F.col("bits") > most + 1e-9, F.lit(False)))
+            .drop("_q"))
 
 
 def _held_out():

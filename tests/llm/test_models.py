@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -28,6 +29,20 @@ def test_language_of_odd_rows(odd_docs, no_docs):
     assert language_id.predict(odd_docs, language_id.train(no_docs)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_many_texts_in_an_unknown_language_are_rejected(spark):
+    rng = random.Random(4)  # two languages of a few syllables, made up for the test; only the first is named
+
+    def text(syllables):
+        return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(80))
+
+    rows = [(i, text(["ba", "no", "ti", "re", "lu"]), "aa") for i in range(200)]
+    rows += [(1_000 + i, text(["ob", "it", "en", "ur", "al"]), None) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    judged = language_id.rejected(language_id.predict(docs, language_id.train(docs)))
+    assert judged.where("lang IS NULL AND rejected").count() == 100
+    assert judged.where("lang = 'aa' AND rejected").count() <= 2
+
+
 def test_grades_of_held_out_text(spark, data_root):
     folder = f"{data_root}/sf0.1"
     graded = quality_grades.graded_labels(spark.read.parquet(f"{folder}/documents.parquet"),
