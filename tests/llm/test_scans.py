@@ -44,6 +44,25 @@ def test_perplexity_rejects_strange_text(spark):
     assert {r["doc_id"] for r in kept.where("NOT kept").collect()} == {99}
 
 
+def test_bands_lose_the_stated_share_of_good_texts(spark):
+    import random
+    rng = random.Random(3)  # good texts of a few syllables and bad ones with some noise, made up for the test
+
+    def text(noise):
+        return " ".join("".join(rng.choices("qxzwvkj" if rng.random() < noise else ["ba", "no", "ti", "re"], k=3))
+                        for _ in range(90))
+
+    rows = [(i, text(rng.random() / 5), "aa", 1) for i in range(400)]
+    rows += [(1_000 + i, text(0.3), "aa", 0) for i in range(40)]
+    rows += [(2_000 + i, text(0.1), "bb", 1) for i in range(5)]  # too few labels for a band of their own
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, quality int")
+    kept = quality_rules.apply_quality_rules(docs, labels=docs.select("doc_id", "quality")).where("kept")
+    ids = [r["doc_id"] for r in kept.collect()]
+    assert 0.96 * 400 <= sum(i < 1_000 for i in ids) < 400
+    assert sum(1_000 <= i < 2_000 for i in ids) <= 4
+    assert sum(i >= 2_000 for i in ids) == 5
+
+
 def plain_contamination(text, items):
     def words(t):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
