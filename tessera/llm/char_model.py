@@ -194,12 +194,14 @@ def fit(texts: DataFrame, words_of, order: int = ORDER, modified: bool = False,
     itself lists n-grams that occur ``total ** (2 / 3) / scale`` times or more,
     and the ends of these: it grows with the corpus, but slower, so that it
     fits the memory of a task.  Rarer ones get their chance from shorter ones.
+    ``total`` is that of the label, so a small one keeps all its n-grams
+    however large the others are.
     """
     levels = [cut_lineage(count_ngrams(texts, words_of, order))]
-    total = levels[0].agg(F.sum("n")).first()[0]
-    if not total:
+    sizes = levels[0].groupBy("label").agg(F.sum("n").alias("total")).collect()
+    if not sizes:
         return None
-    least = total ** (2 / 3) / scale
+    least = F.create_map(*[F.lit(x) for r in sizes for x in (r["label"], r["total"] ** (2 / 3) / scale)])[F.col("label")]
     kept, tallies, rows = None, [], []
     for size in range(order, 0, -1):
         level = levels[-1]

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tessera.llm import language_id, quality_grades, sharding
+from tessera.llm import char_model, language_id, quality_grades, sharding
 
 
 def test_language_of_held_out_text(spark, data_root):
@@ -29,6 +29,21 @@ def test_language_of_odd_rows(odd_docs, no_docs):
     assert language_id.predict(odd_docs, language_id.train(no_docs)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_a_small_language_keeps_its_ngrams_beside_a_large_one(spark):
+    rng = random.Random(6)  # made-up words
+
+    def rows(label, letters, texts):
+        return [(label, " ".join("".join(rng.choices(letters, k=5)) for _ in range(100))) for _ in range(texts)]
+
+    small = rows("small", "abcdefgh", 1)
+    docs = spark.createDataFrame(rows("large", "ijklmnop", 400) + small, "label string, text string")
+    model = char_model.fit(docs, str.split, scale=100)
+    assert model.labels == ["large", "small"]
+    alone = char_model.fit(docs.where("label = 'small'"), str.split, scale=100)
+    words = small[0][1].split()
+    assert np.allclose(model.describe(words)[:, 1], alone.describe(words)[:, 0], atol=1e-3)
+
+
 def test_many_texts_in_an_unknown_language_are_rejected(spark):
     rng = random.Random(4)  # two languages of a few syllables, made up for the test; only the first is named
 
