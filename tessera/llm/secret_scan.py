@@ -3,7 +3,9 @@
 Patterns find assignments, access keys and long hexadecimal strings, which are
 always reported, and long random-looking strings.  How many owners and
 documents hold a value tells copied examples from credentials of one owner:
-random-looking strings are reported only when they belong to one owner.
+a value under several owners, or in very many documents of one, is a copy.
+Random-looking strings are reported only when they are live and belong to one
+owner.
 """
 
 from __future__ import annotations
@@ -68,25 +70,32 @@ def find_candidates(docs: DataFrame, owner: str) -> DataFrame:
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """``value``, ``n_owners`` and ``n_docs`` of every candidate value; rows without an owner count as one owner."""
-    each = found.select(F.coalesce("owner", F.lit("")).alias("owner"), F.explode("spans.value").alias("value"), "row")
+    """``value``, ``n_owners`` and ``n_docs`` (distinct documents) of every candidate value.
+
+    Rows without an owner count as one owner, and each row without an id as a document of its own.
+    """
+    each = found.select(F.coalesce("owner", F.lit("")).alias("owner"), F.explode("spans.value").alias("value"),
+                        "doc_id", F.when(F.col("doc_id").isNull(), F.col("row")).alias("row")).distinct()
     return (each.groupBy("value", "owner").agg(F.count("*").alias("n"))
             .groupBy("value").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_docs")))
 
 
-def scan(docs: DataFrame, owner: str = "source", copied: int = 3) -> DataFrame:
-    """``doc_id`` and ``spans`` of every text, each span with ``live``: fewer than ``copied`` owners hold its value.
+def scan(docs: DataFrame, owner: str = "source", copied: int = 3, repeated: int = 100) -> DataFrame:
+    """``doc_id`` and ``spans`` of every text, each span with ``live``.
+
+    A value is live if fewer than ``copied`` owners and fewer than ``repeated`` documents hold it.
 
     Random-looking strings that are not live, or occur under several owners,
     are left out.  Null texts have an empty list; repeated rows keep their own.
     """
     found = cut_lineage(find_candidates(docs, owner))
+    live = (F.col("n_owners") < copied) & (F.col("n_docs") < repeated)
     spans = found.where(F.size("spans") > 0).select("row", F.explode("spans").alias("span"))
     judged = (spread_join(spans.withColumn("value", F.col("span.value")), ownership(found), "value")
-              .where(f"span.kind < {KINDS.index('random')} OR n_owners = 1")
+              .where((F.col("span.kind") < KINDS.index("random")) | (live & (F.col("n_owners") == 1)))
               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
                   F.col("span.start").alias("start"), F.col("span.kind").alias("kind"), F.col("span.stop").alias("stop"),
-                  (F.col("n_owners") < copied).alias("live")))).alias("judged")))
+                  live.alias("live")))).alias("judged")))
     none = F.array().cast("array<struct<start:int,kind:int,stop:int,live:boolean>>")
     return (found.select("row", "doc_id").join(judged, "row", "left")
             .select("doc_id", F.coalesce("judged", none).alias("spans")))

@@ -109,6 +109,15 @@ def test_secrets_and_their_owners(spark):
     assert clean[10] == rows[3][1]
 
 
+def test_a_value_in_very_many_documents_of_one_owner_is_a_copy(spark):
+    rows = [(i, "password=example99 and token=Qm4xT7", "a") for i in range(100)]  # credentials made up for the test
+    rows = [(i, t if i < 40 else t[:18], s) for i, t, s in rows] + 70 * [(0, rows[0][1], "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    spans = [s for r in secret_scan.scan(docs).collect() for s in r["spans"]]
+    assert {s["live"] for s in spans if s["start"] == 0} == {False}
+    assert {s["live"] for s in spans if s["start"] > 0} == {True}  # 110 rows, but 40 documents
+
+
 def test_secret_scan_takes_odd_rows(odd_docs, no_docs):
     assert secret_scan.scan(odd_docs).count() == odd_docs.count()
     assert secret_scan.scan(no_docs).count() == 0
