@@ -101,9 +101,21 @@ def scan(docs: DataFrame, owner: str = "source", copied: int = 3, repeated: int
             .select("doc_id", F.coalesce("judged", none).alias("spans")))
 
 
+def merged(spans: set[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans by start, with those that overlap joined into one."""
+    out: list[tuple[int, int]] = []
+    for start, stop in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(out[-1][1], stop)
+        else:
+            out.append((start, stop))
+    return out
+
+
 def redact(docs: DataFrame, owner: str = "source", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every live span of its texts replaced by ``mark``; all other text and columns stay.
 
+    Live spans that overlap are replaced as one.
     Rows are matched by ``doc_id``; of rows that share an id, each loses the spans of its own text only.
     """
     spans = scan(docs, owner)
@@ -117,10 +129,8 @@ def redact(docs: DataFrame, owner: str = "source", mark: str = "[secret]") -> Da
             for text, found in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist()):
                 own = {c[:3] for c in candidates(text)} if text and found else set()
                 live = {(s["start"], s["stop"]) for s in found or () if s["live"] and (s["start"], s["stop"], s["kind"]) in own}
-                last = len(text or "") + 1
-                for start, stop in sorted(live, reverse=True):
-                    text = text[:start] + mark + text[min(stop, last):] if stop <= last else text[:start] + text[start:]
-                    last = start
+                for start, stop in reversed(merged(live)):
+                    text = text[:start] + mark + text[stop:]
                 texts.append(text)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names], names)

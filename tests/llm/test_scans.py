@@ -118,6 +118,12 @@ def test_a_value_in_very_many_documents_of_one_owner_is_a_copy(spark):
     assert {s["live"] for s in spans if s["start"] > 0} == {True}  # 110 rows, but 40 documents
 
 
+def test_overlapping_secrets_are_replaced_whole(spark):
+    text = f"a token=Xy7Qm.{'0af3' * 8}.Zt5Wq z"  # a credential made up for the test
+    docs = spark.createDataFrame([(1, text, "a")], "doc_id bigint, text string, source string")
+    assert secret_scan.redact(docs).first()["text"] == "a [secret] z"
+
+
 def test_secret_scan_takes_odd_rows(odd_docs, no_docs):
     assert secret_scan.scan(odd_docs).count() == odd_docs.count()
     assert secret_scan.scan(no_docs).count() == 0
