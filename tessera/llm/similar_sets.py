@@ -140,7 +140,7 @@ def signatures(shingles: np.ndarray, band: Band) -> np.ndarray:
 def _per_text(docs: DataFrame, width: int, schema: str, rows_of, only: DataFrame | None = None) -> DataFrame:
     """Rows that ``rows_of(doc_ids, sets)`` makes from the shingle sets of a slice of texts.
 
-    With ``only``, texts are passed over unless their ``doc_id`` may be in it.
+    With ``only``, texts are passed over unless their ``doc_id`` may be in it or is null.
     """
     names = [c.split()[0] for c in schema.split(", ")]
     shared = None if only is None else docs.sparkSession.sparkContext.broadcast(membership_bitmap(only, "doc_id"))
@@ -148,7 +148,8 @@ def _per_text(docs: DataFrame, width: int, schema: str, rows_of, only: DataFrame
     def wanted(batches):
         for batch in batches:
             ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy(zero_copy_only=False)
-            yield batch.filter(pa.array(in_bitmap(shared.value, ids.view(np.uint64))))
+            known = pa.array(in_bitmap(shared.value, ids.view(np.uint64)))
+            yield batch.filter(pc.or_(known, batch.column("doc_id").is_null()))
 
     def run(batches):
         table = WordTable(word_hashes)
@@ -243,11 +244,13 @@ def _rare_pairs(nodes: DataFrame, docs: DataFrame, groups: DataFrame, width: int
     """
     wanted = cut_lineage(groups.join(nodes, "node").select("doc_id", "node", "root"))
 
-    def rows_of(doc_ids, sets):
-        return [doc_ids, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
+    def rows_of(_, sets):
+        some = [s for s in sets if len(s)]
+        return [pa.array([_set_id(s) for s in some], pa.int64()),
+                pa.array([s.view(np.int64) for s in some], pa.list_(pa.int64()))]
 
-    sets = cut_lineage(_per_text(docs, width, "doc_id bigint, shingles array<bigint>", rows_of, wanted)
-                       .join(wanted, "doc_id").dropDuplicates(["node"]))
+    sets = cut_lineage(_per_text(docs, width, "node bigint, shingles array<bigint>", rows_of, wanted)
+                       .join(wanted.select("node", "root"), "node").dropDuplicates(["node"]))
     each = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     ranked = (each.join(common, "shingle", "left").groupBy("node", "root", "size")

@@ -162,6 +162,23 @@ def test_components_match_all_pairs(spark, no_docs, percent, width):
     assert similar_sets.similar_documents(no_docs).count() == 0
 
 
+def test_a_text_without_an_id_links_its_near_copies(spark):
+    words = [f"w{i}" for i in range(100)]
+    chain = [[f"n{i}" for i in range(k)] + words[k:] for k in (0, 8, 16)]  # only neighbours are similar
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in zip((1, None, 2), chain)], "doc_id bigint, text string")
+    found = similar_sets.similar_documents(docs, percent=80, width=1).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(1, 1), (None, 1), (2, 1)}
+
+
+def test_rare_shingles_pair_texts_without_an_id(spark):
+    words = [f"w{i}" for i in range(50)]
+    docs = spark.createDataFrame([(None, " ".join(words)), (None, " ".join(words[1:]))], "doc_id bigint, text string")
+    rows = similar_sets._per_text(docs, 1, "doc_id bigint, node bigint", lambda ids, sets: [
+        ids, [similar_sets._set_id(s) for s in sets]])
+    nodes = rows.selectExpr("node", "node AS root")
+    assert similar_sets._rare_pairs(nodes, docs, rows, 1, 80).count() == 1
+
+
 def test_similar_documents_keep_every_odd_row(odd_docs):
     assert similar_sets.similar_documents(odd_docs).count() == odd_docs.count()
 
