@@ -116,6 +116,8 @@ def signatures(shingles: np.ndarray, band: Band) -> np.ndarray:
     Only segments with enough shingles count.  If fewer of them are left than
     the pigeonhole needs, another partition follows: two similar sets whose
     common segments are all too small are both in this position, so both go on.
+    A segment of one shingle counts as too small for deletions, but is signed
+    whole, as the other set may hold that shingle and one more.
     """
     need = band.apart // 2 + 1 if band.deletions else band.apart + 1
     out = []
@@ -128,7 +130,7 @@ def signatures(shingles: np.ndarray, band: Band) -> np.ndarray:
         size = np.diff(ends)
         whole = total[ends[1:]] - total[ends[:-1]]
         good = size > (1 if band.deletions else 0)
-        out.append(mix(whole[good] ^ name[good]))
+        out.append(mix(whole[size > 0] ^ name[size > 0]))
         if band.deletions:
             segment = np.repeat(np.arange(band.segments), size)
             kept = good[segment]

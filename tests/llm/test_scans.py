@@ -197,3 +197,11 @@ def test_similar_sets_of_any_size_share_a_signature(size):
         found = [np.concatenate([similar_sets.signatures(s, band) for band in similar_sets.bands_for(len(s), 80, {})])
                  for s in (own, other)]
         assert len(np.intersect1d(*found)) and max(map(len, found)) < 3 * size
+
+
+def test_a_segment_of_one_shingle_meets_one_of_two():
+    band = similar_sets.Band(least=4, most=5, apart=3, segments=2, deletions=True)
+    high = 2 ** 63  # the second segment starts here; the sets differ in one shingle of the first and two of the second
+    own = np.array([1, 2, high + 1, high + 2], np.uint64)
+    other = np.array([1, high + 1, high + 2, high + 3, high + 4], np.uint64)
+    assert len(np.intersect1d(similar_sets.signatures(own, band), similar_sets.signatures(other, band)))
