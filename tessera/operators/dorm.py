@@ -17,6 +17,8 @@ a partially aggregated ``min_by``, and the only order-dependent part (a
 student whose room is missing is harmless if an earlier *accepted* file
 already stored that student) is resolved by a short fixed-point iteration
 over a table with one row per file.  The result equals the serial walk.
+With ``newest_first`` the files are walked in descending order of name instead,
+records within a file still from its start.
 """
 
 from __future__ import annotations
@@ -94,6 +96,12 @@ def _broken_rules(rules: list[tuple[str, Column]]) -> Column:
     return F.filter(arr, lambda r: r.isNotNull())
 
 
+def _rules_for(records: DataFrame, kind: str) -> list[tuple[str, Column]]:
+    """Rules of ``kind``, with one for absent fields where the reader has looked for them."""
+    absent = [("field_missing", F.col("missing_field").isNotNull())] if "missing_field" in records.columns else []
+    return absent + (room_rules() if kind == "rooms" else student_rules())
+
+
 def _is_clean(rules: list[tuple[str, Column]]) -> Column:
     clean = F.lit(True)
     for _, cond in rules:
@@ -101,12 +109,12 @@ def _is_clean(rules: list[tuple[str, Column]]) -> Column:
     return clean
 
 
-def conform_rooms(records: DataFrame) -> DataFrame:
-    """Keep the declared room fields with their declared types."""
+def conform_rooms(records: DataFrame, *more: str) -> DataFrame:
+    """Keep the declared room fields with their declared types, and those of ``more`` that are there."""
     return records.select(
         "src_file", "src_pos",
         F.col("id").cast("bigint").alias("id"),
-        F.col("name").cast("string").alias("name"))
+        F.col("name").cast("string").alias("name"), *[c for c in more if c in records.columns])
 
 
 def conform_students(records: DataFrame) -> DataFrame:
@@ -135,12 +143,12 @@ def _violations(df: DataFrame, kind: str, rules) -> DataFrame:
 
 def room_violations(rooms: DataFrame) -> DataFrame:
     """One row per broken rule per room record (``kind, src_file, src_pos, id, rule``)."""
-    return _violations(rooms, "rooms", room_rules())
+    return _violations(rooms, "rooms", _rules_for(rooms, "rooms"))
 
 
 def student_violations(students: DataFrame) -> DataFrame:
     """One row per broken rule per student record (``kind, src_file, src_pos, id, rule``)."""
-    return _violations(students, "students", student_rules())
+    return _violations(students, "students", _rules_for(students, "students"))
 
 
 def record_violations(rooms: DataFrame, students: DataFrame) -> DataFrame:
@@ -165,16 +173,36 @@ def _files(records: DataFrame) -> DataFrame:
     return records.groupBy("src_file").agg(F.count(F.lit(1)).alias("rows_read"))
 
 
-def _first_per_id(records: DataFrame, cols: list[str]) -> DataFrame:
+def first_missing_fields(records: DataFrame) -> DataFrame:
+    """``src_file, src_pos, field``: the first record of each file that lacks a field, and its first such field."""
+    return (records.where("missing_field IS NOT NULL").groupBy("src_file")
+            .agg(F.min_by("missing_field", "src_pos").alias("field"), F.min("src_pos").alias("src_pos"))
+            .select("src_file", "src_pos", "field"))
+
+
+def file_contents(records: DataFrame, kind: str) -> DataFrame:
+    """``src_file, rows_read, checksum``: a file's content, told by 128 bits over its records and their places.
+
+    Hashes are combined by exclusive or, so a huge file is summed up in parts.
+    """
+    fields = (ROOM_RECORD_SCHEMA if kind == "rooms" else STUDENT_RECORD_SCHEMA).names
+    # Hashing passes over nulls, so the places of the nulls are hashed too.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in fields])
+    sums = [F.bit_xor(F.xxhash64(*cols)) for cols in ((nulls, "src_pos", *fields), (*fields[::-1], "src_pos", nulls))]
+    return records.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("rows_read"), F.concat_ws("-", *[F.hex(s) for s in sums]).alias("checksum"))
+
+
+def _first_per_id(records: DataFrame, cols: list[str], newest_first: bool = False) -> DataFrame:
     """The first record of each id in load order (file name, then position).
 
     ``min_by`` aggregates partially before the shuffle, so an id repeated in
     a third of all records still costs one small row per map task.
     """
-    order = F.struct("src_file", "src_pos")
     packed = F.struct(*cols, "src_file")
-    first = (records.groupBy("id")
-             .agg(F.min_by(packed, order).alias("r")))
+    pick = (F.max_by(packed, F.struct("src_file", -F.col("src_pos"))) if newest_first
+            else F.min_by(packed, F.struct("src_file", "src_pos")))
+    first = records.groupBy("id").agg(pick.alias("r"))
     return first.select("id", *[F.col(f"r.{c}").alias(c) for c in cols],
                         F.col("r.src_file").alias("src_file"))
 
@@ -221,33 +249,32 @@ class LoadPlan:
             df.unpersist()
 
 
-def plan_room_load(records: DataFrame, stored: DataFrame | None = None) -> LoadPlan:
+def plan_room_load(records: DataFrame, stored: DataFrame | None = None, newest_first: bool = False) -> LoadPlan:
     """Plan loading room record files on top of the ``stored`` rooms."""
-    rules = room_rules()
     recs = conform_rooms(records)
-    flagged = recs.withColumn("_clean", _is_clean(rules))
+    flagged = conform_rooms(records, "missing_field").withColumn("_clean", _is_clean(_rules_for(records, "rooms")))
     status = (flagged.groupBy("src_file")
               .agg(F.bool_and("_clean").alias("accepted")))
     ok = flagged.join(status.where("accepted"), "src_file", "left_semi").drop("_clean")
     if stored is not None:
         ok = ok.join(stored.select("id"), "id", "left_anti")
-    added_full = _first_per_id(ok, ["name"])
+    added_full = _first_per_id(ok, ["name"], newest_first)
     added = added_full.select("id", "name")
     report = _report(_files(recs), "rooms", status, added_full)
     bad = status.where(~F.col("accepted")).select("src_file")
-    quarantine = room_violations(recs).join(bad, "src_file", "left_semi")
+    quarantine = room_violations(records).join(bad, "src_file", "left_semi")
     return LoadPlan(added, report, quarantine)
 
 
-def first_records(records: DataFrame, kind: str) -> DataFrame:
+def first_records(records: DataFrame, kind: str, newest_first: bool = False) -> DataFrame:
     """What accepted files of ``kind`` (rooms or students) hold: the first record of each id, with its file."""
     if kind == "rooms":
-        return _first_per_id(records, ["name"])
-    return _first_per_id(conform_students(records), ["name", "birth_date", "gender", "room_id"])
+        return _first_per_id(records, ["name"], newest_first)
+    return _first_per_id(conform_students(records), ["name", "birth_date", "gender", "room_id"], newest_first)
 
 
-def plan_student_load(records: DataFrame, stored_rooms: DataFrame,
-                      stored: DataFrame | None = None) -> LoadPlan:
+def plan_student_load(records: DataFrame, stored_rooms: DataFrame, stored: DataFrame | None = None,
+                      newest_first: bool = False) -> LoadPlan:
     """Plan loading student record files on top of the ``stored`` students.
 
     ``stored_rooms`` is the rooms table as it stands after all room files.
@@ -255,8 +282,7 @@ def plan_student_load(records: DataFrame, stored_rooms: DataFrame,
     of the fixed point, so lineage stays short however many rounds the data
     needs; with no pending file there is no round at all.
     """
-    rules = student_rules()
-    flagged = records.withColumn("_clean", _is_clean(rules))
+    flagged = records.withColumn("_clean", _is_clean(_rules_for(records, "students")))
     clean = (flagged.groupBy("src_file")
              .agg(F.bool_and("_clean").alias("clean")))
     typed = conform_students(flagged.join(clean.where("clean"), "src_file", "left_semi"))
@@ -286,16 +312,19 @@ def plan_student_load(records: DataFrame, stored_rooms: DataFrame,
     members = _keep(new_ok.select(F.col("src_file").alias("g"), "id")
                     .join(risky.select("id").distinct(), "id", "left_semi").distinct())
 
+    def earlier(col: str) -> Column:
+        return F.coalesce(F.col(col) > F.col("src_file") if newest_first else F.col(col) < F.col("src_file"),
+                          F.lit(False))
+
+    earliest = F.max if newest_first else F.min
     # Each round settles the earliest pending file at least, so the loop ends.
     while not status.where(F.col("status") == "pending").isEmpty():
         st = status.select(F.col("src_file").alias("g"), F.col("status").alias("gs"))
         first = (members.join(st, "g").groupBy("id")
-                 .agg(F.min(F.when(F.col("gs") == "accepted", F.col("g"))).alias("_accepted"),
-                      F.min(F.when(F.col("gs") == "pending", F.col("g"))).alias("_pending")))
+                 .agg(earliest(F.when(F.col("gs") == "accepted", F.col("g"))).alias("_accepted"),
+                      earliest(F.when(F.col("gs") == "pending", F.col("g"))).alias("_pending")))
         pairs = risky.join(first, "id", "left").select(
-            "src_file",
-            F.coalesce(F.col("_accepted") < F.col("src_file"), F.lit(False)).alias("acc"),
-            F.coalesce(F.col("_pending") < F.col("src_file"), F.lit(False)).alias("wait"))
+            "src_file", earlier("_accepted").alias("acc"), earlier("_pending").alias("wait"))
         outcome = (pairs.groupBy("src_file")
                    .agg(F.bool_or(~F.col("acc") & ~F.col("wait")).alias("fail"),
                         F.bool_or(~F.col("acc") & F.col("wait")).alias("hold")))
@@ -308,7 +337,7 @@ def plan_student_load(records: DataFrame, stored_rooms: DataFrame,
 
     accepted = status.select("src_file", (F.col("status") == "accepted").alias("accepted"))
     loaded = new_ok.join(accepted.where("accepted"), "src_file", "left_semi")
-    added_full = _first_per_id(loaded, ["name", "birth_date", "gender", "room_id"])
+    added_full = _first_per_id(loaded, ["name", "birth_date", "gender", "room_id"], newest_first)
     added = added_full.select("id", "name", "birth_date", "gender", "room_id")
     report = _report(_files(records), "students", accepted, added_full)
 

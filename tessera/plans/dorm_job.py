@@ -1,27 +1,36 @@
-"""The dormitory load-and-report job over JSON record files.
+"""The dormitory load-and-report job over record files.
 
 Layout below a warehouse folder (on shared storage):
 
-* ``rooms/``, ``students/`` - the stored tables (Parquet, declared types);
+* ``rooms/``, ``students/`` - the stored tables (Parquet, declared types), in folders by blocks of ids;
 * ``quarantine/`` - every rule broken by a rejected file's records;
-* ``load_log/`` - one row per file and run: rows read, rows added, accepted.
+* ``load_log/`` - one row per file and load: rows read, rows added, accepted, and a checksum of the content;
+* ``generations/``, ``generation-N/`` - after N resets, the number that is live and the same folders again.
 
 A run creates missing tables (rooms first), reads the room files, appends
-their new rooms, then plans the student files against the stored rooms and
-appends their new students.  Plans are materialised in the checkpoint
+their new rooms, then reads the student files, plans them against the stored
+rooms and appends their new students.  Plans are materialised in the checkpoint
 folder before anything is appended, so each append is computed from the
-tables as they stood when the step began.  The verdict on each file is
-logged before its rows are appended, and holds for all later runs: a file
-once rejected adds nothing, and an accepted one only what a stopped run left out.
-Appends go through Spark's commit protocol; a single writer at a time is
-assumed, as with any append-only Parquet table.
+tables as they stood when the step began.
+
+A file is known by its name and content.  The verdict on it is logged before its
+rows are appended, and holds for all later runs: a file once rejected adds nothing, and an
+accepted one only what a stopped run left out.  New content under an old name is judged anew.
+What a file broke is written before its verdict; ``read_quarantine`` shows it once the verdict stands.
+
+A load reads only the blocks of the stored tables that its ids lie in, so
+loading a few files into large tables stays cheap.  Appends go through Spark's commit
+protocol; a single writer at a time is assumed, as with any append-only Parquet table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators import dorm as M
 from tessera.operators import rooms as RM
@@ -32,18 +41,55 @@ from tessera.sources.json_records import read_records
 TABLE_SCHEMAS = {"rooms": M.STORED_ROOM_SCHEMA, "students": M.STORED_STUDENT_SCHEMA}
 # Creation order: a student names a room, so rooms come first.
 TABLE_ORDER = ["rooms", "students"]
+RECORD_SCHEMAS = {"rooms": M.ROOM_RECORD_SCHEMA, "students": M.STUDENT_RECORD_SCHEMA}
+LOG_SCHEMA = ("src_file string, kind string, rows_read bigint, rows_added bigint, accepted boolean, "
+              "checksum string, run_id string, attempt string")
+QUARANTINE_SCHEMA = ("kind string, src_file string, src_pos int, id bigint, rule string, run_id string, "
+                     "attempt string")
+# Neighbouring ids share a block, so that a file of new ids touches few of them.
+BLOCK_IDS, BLOCKS = 4096, 1024
+
+
+def _path(spark: SparkSession, path: str):
+    """A path of any file system that Spark reads, and that file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, storage = _path(spark, path)
+    return storage.exists(p)
+
+
+def generation(spark: SparkSession, root: str) -> int:
+    """How often the tables at ``root`` have been reset."""
+    p, storage = _path(spark, f"{root.rstrip('/')}/generations")
+    return max([int(f.getPath().getName()) for f in storage.listStatus(p)], default=0) if storage.exists(p) else 0
+
+
+def _folder(root: str, number: int) -> str:
+    return f"{root.rstrip('/')}/generation-{number}" if number else root.rstrip("/")
+
+
+def live_folder(spark: SparkSession, root: str) -> str:
+    """Folder of the tables in use: ``root`` itself, or that of the last reset."""
+    return _folder(root, generation(spark, root))
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _create_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, str]:
+    out = {}
+    for name in sorted(names, key=TABLE_ORDER.index):
+        path = table_path(folder, name)
+        if not _exists(spark, path):
+            spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(path)
+        out[name] = path
+    return out
+
+
 def ensure_tables(spark: SparkSession, root: str, names=None) -> dict[str, str]:
     """Create the named stored tables that are missing, parents first.
 
@@ -53,82 +99,178 @@ def ensure_tables(spark: SparkSession, root: str, names=None) -> dict[str, str]:
     unknown = [n for n in names if n not in TABLE_SCHEMAS]
     if unknown:
         raise KeyError(f"unknown tables: {unknown}")
-    out = {}
-    for name in sorted(names, key=TABLE_ORDER.index):
-        path = table_path(root, name)
-        if not _exists(spark, path):
-            spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(path)
-        out[name] = path
-    return out
-
+    return _create_tables(spark, live_folder(spark, root), names)
 
-def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
+def reset_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Start anew with empty tables and no memory of earlier loads; returns table name -> path.
 
-def _apply(spark: SparkSession, root: str, name: str, plan: M.LoadPlan, run_id: str) -> DataFrame:
-    """Materialise a plan, then append quarantine, log and new rows; return the per-file log."""
+    The empty tables are made first, rooms before students, in a folder of
+    their own.  One small file then names them as the live ones, so a stopped
+    reset changes nothing.  The files of earlier generations stay where they are, unread;
+    whoever owns the storage may delete them.  A stream that
+    loads into ``root`` keeps its own record of the files it has read, so start it with a new checkpoint.
+    """
+    number = generation(spark, root) + 1
+    tables = _create_tables(spark, _folder(root, number), TABLE_ORDER)
+    p, storage = _path(spark, f"{root.rstrip('/')}/generations/{number}")
+    if not storage.createNewFile(p):
+        raise RuntimeError(f"another reset of {root} is under way")
+    return tables
+
+
+def _block(ids: Column) -> Column:
+    return F.pmod(F.floor(ids / BLOCK_IDS), F.lit(BLOCKS)).cast("int")
+
+
+def read_stored(spark: SparkSession, root: str, name: str, blocks: list[int] | None = None) -> DataFrame:
+    """The stored table ``name``, or only those of its ``blocks`` of ids."""
+    schema = T.StructType([*TABLE_SCHEMAS[name].fields, T.StructField("id_block", T.IntegerType())])
+    table = spark.read.schema(schema).parquet(table_path(live_folder(spark, root), name))
+    # With all blocks touched, a filter would only cost time.
+    if blocks is not None and len(blocks) < BLOCKS:
+        table = table.where(F.col("id_block").isin(blocks))
+    return table.select(*TABLE_SCHEMAS[name].names)
+
+
+def _append_rows(rows: DataFrame, folder: str, name: str) -> None:
+    """Append rows to a stored table, one file for each block if it is not large."""
+    (rows.select(*TABLE_SCHEMAS[name].names, _block(F.col("id")).alias("id_block")).hint("rebalance", "id_block")
+     .write.mode("append").partitionBy("id_block").parquet(table_path(folder, name)))
+
+
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each file and load that judged it."""
+    path = table_path(live_folder(spark, root), "load_log")
+    if not _exists(spark, path):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """``kind, src_file, src_pos, id, rule, run_id``: what each rejected file broke, once for each verdict."""
+    path = table_path(live_folder(spark, root), "quarantine")
+    if not _exists(spark, path):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA).drop("attempt")
+    # Rows of an attempt that stopped before its verdict are not shown; the next one has written them again.
+    verdict = ["kind", "src_file", "attempt"]
+    return (spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+            .join(read_log(spark, root).select(*verdict), verdict, "left_semi")
+            .select("kind", "src_file", "src_pos", "id", "rule", "run_id"))
+
+
+def _judge(spark: SparkSession, root: str, name: str, records: DataFrame, contents: DataFrame, touched: dict,
+           run_id: str, newest_first: bool) -> DataFrame:
+    """Plan files without a verdict and append, in this order, quarantine, verdicts and new rows."""
+    stored = read_stored(spark, root, name, touched["ids"])
+    if name == "rooms":
+        plan = M.plan_room_load(records, stored, newest_first)
+    else:
+        rooms = read_stored(spark, root, "rooms", touched["rooms"])
+        plan = M.plan_student_load(records, rooms, stored, newest_first)
+    marks = {"run_id": F.lit(run_id), "attempt": F.lit(uuid.uuid4().hex)}
     added = cut_lineage(plan.added)
-    report = cut_lineage(plan.report.withColumn("run_id", F.lit(run_id)))
-    quarantine = plan.quarantine.withColumn("run_id", F.lit(run_id))
-    report.write.mode("append").parquet(table_path(root, "load_log"))
-    quarantine.write.mode("append").parquet(table_path(root, "quarantine"))
-    added.select(*[f.name for f in TABLE_SCHEMAS[name].fields]).write.mode("append").parquet(
-        table_path(root, name))
+    report = cut_lineage(plan.report.join(contents.select("src_file", "checksum"), "src_file").withColumns(marks))
+    folder = live_folder(spark, root)
+    plan.quarantine.withColumns(marks).write.mode("append").parquet(table_path(folder, "quarantine"))
+    report.write.mode("append").parquet(table_path(folder, "load_log"))
+    _append_rows(added, folder, name)
     plan.release()
     return report.select(*M.LOAD_REPORT_COLUMNS)
 
 
-def load_kind(spark: SparkSession, root: str, name: str, records: DataFrame, run_id: str) -> DataFrame:
-    """Load ``records`` into table ``name``; files with a verdict keep it.  Returns one row per file."""
-    kept, log = None, table_path(root, "load_log")
-    if _exists(spark, log):
-        judged = cut_lineage(spark.read.parquet(log).where(F.col("kind") == name)
-                             .groupBy("src_file").agg(F.bool_and("accepted").alias("accepted")))
-        known = records.join(judged, "src_file")
-        files = known.groupBy("src_file", "accepted").agg(F.count(F.lit(1)).alias("rows_read"))
-        missing = M.first_records(known.where("accepted"), name).join(
-            read_stored(spark, root, name).select("id"), "id", "left_anti")
-        added = cut_lineage(missing)
-        added.select(*[f.name for f in TABLE_SCHEMAS[name].fields]).write.mode("append").parquet(table_path(root, name))
-        n = added.groupBy("src_file").agg(F.count(F.lit(1)).alias("rows_added"))
-        kept = cut_lineage(files.join(n, "src_file", "left").select(
-            "src_file", F.lit(name).alias("kind"), "rows_read",
-            F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added"), "accepted"))
-        records = records.join(judged, "src_file", "left_anti")
-    stored = read_stored(spark, root, name)
-    plan = (M.plan_room_load(records, stored) if name == "rooms"
-            else M.plan_student_load(records, read_stored(spark, root, "rooms"), stored))
-    fresh = _apply(spark, root, name, plan, run_id)
-    return fresh if kept is None else fresh.unionByName(kept)
+def _complete(spark: SparkSession, root: str, name: str, records: DataFrame, judged: DataFrame, touched: dict,
+              newest_first: bool) -> DataFrame:
+    """Append what a stopped run has left out of accepted files; one row per judged file."""
+    accepted = records.join(judged.where("accepted"), "src_file", "left_semi")
+    added = cut_lineage(M.first_records(accepted, name, newest_first).join(
+        read_stored(spark, root, name, touched["ids"]).select("id"), "id", "left_anti"))
+    if not added.isEmpty():
+        _append_rows(added, live_folder(spark, root), name)
+    counts = added.groupBy("src_file").agg(F.count(F.lit(1)).alias("rows_added"))
+    return judged.join(counts, "src_file", "left").select(
+        "src_file", F.lit(name).alias("kind"), "rows_read",
+        F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added"), "accepted")
+
+
+def load_kind(spark: SparkSession, root: str, name: str, records: DataFrame, run_id: str = "run",
+              newest_first: bool = False) -> DataFrame:
+    """Load ``records`` into table ``name``; files with a verdict on the same content keep it.
+
+    Returns one row per file: ``src_file, kind, rows_read, rows_added, accepted``.
+    """
+    rooms = F.col("room_id") if name == "students" else F.lit(None).cast("bigint")
+    # Block numbers are bounded by BLOCKS, whatever the load holds.
+    touched = records.agg(F.min("src_file").alias("first"), F.max("src_file").alias("last"),
+                          F.collect_set(_block(F.col("id"))).alias("ids"),
+                          F.collect_set(_block(rooms)).alias("rooms")).first().asDict()
+    contents = M.file_contents(records, name)
+    # The bounds on the name reach the scan, which passes over the log of other files.
+    log = read_log(spark, root).where((F.col("kind") == name) & F.col("src_file").between(
+        F.lit(touched["first"]), F.lit(touched["last"]))).groupBy("src_file", "checksum").agg(
+        F.bool_and("accepted").alias("accepted"))
+    judged = cut_lineage(contents.join(log, ["src_file", "checksum"]))
+    if judged.isEmpty():
+        return _judge(spark, root, name, records, contents, touched, run_id, newest_first)
+    known = cut_lineage(_complete(spark, root, name, records, judged, touched, newest_first))
+    fresh = contents.join(judged, "src_file", "left_anti")
+    if fresh.isEmpty():
+        return known
+    return known.unionByName(_judge(spark, root, name, records.join(fresh, "src_file", "left_semi"), fresh, touched,
+                                    run_id, newest_first))
 
 
 def load_records(spark: SparkSession, rooms_records: DataFrame, students_records: DataFrame,
-                 root: str, run_id: str = "run") -> DataFrame:
+                 root: str, run_id: str = "run", newest_first: bool = False) -> DataFrame:
     """Load record DataFrames (with ``src_file``/``src_pos``) into the stored tables.
 
     Returns one row per file: ``src_file, kind, rows_read, rows_added, accepted``.
     """
     ensure_tables(spark, root)
-    room_log = load_kind(spark, root, "rooms", rooms_records, run_id)
-    return room_log.unionByName(load_kind(spark, root, "students", students_records, run_id))
+    room_log = load_kind(spark, root, "rooms", rooms_records, run_id, newest_first)
+    return room_log.unionByName(load_kind(spark, root, "students", students_records, run_id, newest_first))
+
+
+def _load_files(spark: SparkSession, paths: dict, root: str, run_id: str, newest_first: bool,
+                strict: bool) -> DataFrame:
+    ensure_tables(spark, root)
+    out = None
+    for name in TABLE_ORDER:
+        # Kept in memory, or on disk, while the branches of the plan use it, so each file is parsed once.
+        records = read_records(spark, paths[name], RECORD_SCHEMAS[name], report_missing=strict).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            log = load_kind(spark, root, name, records, run_id, newest_first)
+            if strict:
+                log = cut_lineage(log.join(M.first_missing_fields(records), "src_file", "left"))
+        finally:
+            records.unpersist()
+        out = log if out is None else out.unionByName(log)
+    return out
 
 
 def load_files(spark: SparkSession, rooms_paths, students_paths, root: str,
-               run_id: str = "run") -> DataFrame:
+               run_id: str = "run", newest_first: bool = False) -> DataFrame:
     """Read the record files (JSON arrays or headed CSV) and load them; see ``load_records``.
 
-    The parsed records are kept (memory, spilling to disk) while the plan's
-    branches use them, so each file is parsed once per load.
+    Student files are read once all rooms are stored.  With ``newest_first``, files of each kind are
+    loaded in descending order of name, so the latest file that holds an id decides what is stored.
+    """
+    return _load_files(spark, {"rooms": rooms_paths, "students": students_paths}, root, run_id, newest_first, False)
+
+
+def load_files_strictly(spark: SparkSession, rooms_paths, students_paths, root: str, run_id: str = "run",
+                        newest_first: bool = False) -> DataFrame:
+    """Load as ``load_files``, but tell files with absent fields from those that break a rule.
+
+    Returns one row per file: ``kind, src_file, outcome, src_pos, field, rows_added``.  The outcome is
+    ``failed`` when a record lacks a declared field, whatever else is wrong; ``src_pos`` and ``field`` then name
+    the first such record and its first absent field.  Other files are ``accepted`` or ``rejected``.
+    A field that is there with a null value is not absent, but breaks a rule.
     """
-    rooms = read_records(spark, rooms_paths, M.ROOM_RECORD_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
-    students = read_records(spark, students_paths, M.STUDENT_RECORD_SCHEMA).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        return load_records(spark, rooms, students, root, run_id)
-    finally:
-        rooms.unpersist()
-        students.unpersist()
+    log = _load_files(spark, {"rooms": rooms_paths, "students": students_paths}, root, run_id, newest_first, True)
+    outcome = F.when(F.col("field").isNotNull(), "failed").when(F.col("accepted"), "accepted").otherwise("rejected")
+    return log.select("kind", "src_file", outcome.alias("outcome"), "src_pos", "field", "rows_added")
 
 
 def room_report_sections(rooms: DataFrame, students: DataFrame, as_of=None,
@@ -176,7 +318,7 @@ def cluster_students(spark: SparkSession, root: str, table: str = "students_clus
     ``bucket_rows`` rows, unless ``buckets`` gives their number, and is written by
     one task.  Returns the rewritten table.
     """
-    path = table_path(root, table)
+    path = table_path(live_folder(spark, root), table)
     students = read_stored(spark, root, "students")
     buckets = buckets or max(1, -(-students.count() // bucket_rows))
     (students.repartition(buckets, "room_id")

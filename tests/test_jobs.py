@@ -80,7 +80,7 @@ def test_load_job_reload_adds_nothing(spark, tmp_path):
     stored = {r.id: (r.name, r.room_id) for r in dorm_job.read_stored(spark, root, "students").collect()}
     assert stored == {1: ("Student1", 1), 2: ("Student2", 1), 3: ("Student3", 2),
                       4: ("Student4", 2), 5: ("Student5", 3)}
-    quarantine = {(r.src_file, r.rule) for r in spark.read.parquet(root + "/quarantine").collect()}
+    quarantine = {(r.src_file, r.rule) for r in dorm_job.read_quarantine(spark, root).collect()}
     assert ("students_3.json", "birth_date_invalid") in quarantine
     assert ("students_4.json", "room_missing") in quarantine
     assert ("rooms_2.json", "name_null") in quarantine
@@ -204,8 +204,7 @@ def test_replayed_stream_batch_changes_nothing(spark, tmp_path):
     apply = dorm_stream._apply_batch(root)
     apply(batch, 0)
     state = lambda: (sorted(r.id for r in dorm_job.read_stored(spark, root, "students").collect()),
-                     spark.read.parquet(root + "/load_log").count(),
-                     spark.read.parquet(root + "/quarantine").count())
+                     dorm_job.read_log(spark, root).count(), dorm_job.read_quarantine(spark, root).count())
     first = state()
     apply(batch, 0)                    # the same batch again, as after a crash before its commit
     assert state() == first

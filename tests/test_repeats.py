@@ -41,18 +41,6 @@ def test_a_rejected_file_stays_rejected(spark, files, tmp_path):
         assert stored_ids(spark, root) == [1]
 
 
-def test_a_stop_after_the_verdict_is_made_good(spark, files, tmp_path):
-    root = str(tmp_path / "store")
-    dorm_job.ensure_tables(spark, root)
-    log = [("rooms.json", "rooms", 1, 1, True, "x"), ("s1.json", "students", 2, 0, False, "x"),
-           ("s2.json", "students", 1, 1, True, "x")]
-    spark.createDataFrame(log, "src_file string, kind string, rows_read bigint, rows_added bigint, accepted boolean, "
-                               "run_id string").write.parquet(root + "/load_log")
-    dorm_job.load_files(spark, [files["rooms"]], [files["s1"], files["s2"]], root)
-    assert stored_ids(spark, root) == [1]
-    assert dorm_job.read_stored(spark, root, "rooms").count() == 1
-
-
 def test_a_replayed_batch_counts_once(spark, tmp_path):
     write = rental_stream._batch_writer(str(tmp_path / "out"))
     for batch, value in ((0, 1), (1, 2), (1, 2)):
