@@ -49,19 +49,19 @@ def with_previous(df: DataFrame, key: str, order: str, cols: list[str],
     """Add the ``cols`` of each row's previous row (next lower ``order``) within ``key``.
 
     ``_has_prev`` is false on the first row of a key, and ``_c`` is the row's
-    chunk.  Rows are cut into chunks of at most ``chunk`` consecutive
-    ``order`` values, so each window holds one chunk of one key, never a
-    whole key, however many rows the key has.  The first row of a chunk
+    chunk.  Rows are cut into chunks of ``chunk`` neighbouring rows in the order of
+    all keys, whatever the gaps in ``order``.  So each window holds one chunk of one
+    key, never a whole key, and there are few chunks.  The first row of a chunk
     takes its previous row from a per-chunk summary (the last row of the
-    nearest earlier non-empty chunk), which has one row per chunk.
+    nearest earlier chunk of its key), which has one row per chunk and key in it.
     """
-    c = F.floor(F.col(order) / F.lit(chunk)).cast("long")
-    base = df.withColumn("_c", c)
-    w = Window.partitionBy(key, "_c").orderBy(order)
-    local = base.select("*", F.lag(F.col(order)).over(w).isNotNull().alias("_lp"),
+    base = (with_position(df, [key, order], "_g", start=0)
+            .withColumn("_c", F.floor(F.col("_g") / F.lit(chunk)).cast("long")))
+    w = Window.partitionBy(key, "_c").orderBy("_g")
+    local = base.select("*", F.lag("_g").over(w).isNotNull().alias("_lp"),
                         *[F.lag(F.col(x)).over(w).alias("_l_" + x) for x in cols])
     last = (base.groupBy(key, "_c")
-            .agg(F.max_by(F.struct(*[F.col(x).alias(x) for x in cols]), F.col(order)).alias("_last")))
+            .agg(F.max_by(F.struct(*[F.col(x).alias(x) for x in cols]), F.col("_g")).alias("_last")))
     carried = last.select(key, "_c", F.lag("_last").over(
         Window.partitionBy(key).orderBy("_c")).alias("_carry"))
     joined = local.join(carried, [key, "_c"])

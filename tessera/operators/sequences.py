@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import is_present, nan_to_null
 from tessera.operators.distribution import distinct_readings
-from tessera.operators.ordering import with_previous
+from tessera.operators.ordering import with_position, with_previous
 from tessera.session import cut_lineage
 
 def _by_pos():
@@ -121,23 +121,15 @@ def series_arrays(readings: DataFrame) -> DataFrame:
             .select("series_id", F.col("_s.value").alias("values")))
 
 
-def _ranks_in_series(d: DataFrame, chunk: int = 1 << 16) -> DataFrame:
+def _ranks_in_series(d: DataFrame) -> DataFrame:
     """Add ``_rank``: the 0-based place of each reading in its series, by position.
 
-    Counted per position chunk (one row per chunk) and within each chunk,
-    so no window spans a whole series.
+    It is the place among all readings less that of the series' first one, so no window spans a series.
     """
-    c = F.floor(F.col("pos") / F.lit(chunk)).cast("long")
-    base = d.withColumn("_c", c)
-    before = (base.groupBy("series_id", "_c").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_before", F.coalesce(F.sum("_n").over(
-                  Window.partitionBy("series_id").orderBy("_c")
-                  .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .select("series_id", "_c", "_before"))
-    local = F.row_number().over(Window.partitionBy("series_id", "_c").orderBy("pos")) - 1
-    return (base.withColumn("_local", local).join(before, ["series_id", "_c"])
-            .withColumn("_rank", F.col("_before") + F.col("_local"))
-            .drop("_c", "_local", "_before"))
+    placed = with_position(d, ["series_id", "pos"], "_g", start=0)
+    first = placed.groupBy("series_id").agg(F.min("_g").alias("_first"))
+    return (placed.join(first, "series_id").withColumn("_rank", F.col("_g") - F.col("_first"))
+            .drop("_g", "_first"))
 
 
 def _sequence_fingerprints(ranked: DataFrame) -> DataFrame:
@@ -149,7 +141,7 @@ def _sequence_fingerprints(ranked: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")))
 
 
-def distinct_series(readings: DataFrame, chunk: int = 1 << 16) -> DataFrame:
+def distinct_series(readings: DataFrame) -> DataFrame:
     """Distinct value sequences with how many series have each, in lexicographic order.
 
     Series are bucketed by an order-sensitive fingerprint of (rank, value)
@@ -160,7 +152,7 @@ def distinct_series(readings: DataFrame, chunk: int = 1 << 16) -> DataFrame:
     their full arrays, so the answer is exact.
     """
     d = distinct_readings(readings).select("series_id", "pos", "value")
-    ranked = cut_lineage(_ranks_in_series(d, chunk))  # five branches read it
+    ranked = cut_lineage(_ranks_in_series(d))  # five branches read it
     fp = _sequence_fingerprints(ranked)
     keys = ["n", "h1", "h2"]
     buckets = fp.groupBy(*keys).agg(F.min("series_id").alias("rep"),
@@ -254,8 +246,8 @@ def same_multiset_groups(readings: DataFrame) -> DataFrame:
 def max_after_marker(readings: DataFrame, marker: float = 0, chunk: int = 1 << 16) -> DataFrame:
     """Per series, the largest present value directly after a ``marker`` reading.
 
-    The previous reading comes from ``with_previous`` (windows over position
-    chunks), so a series holding most rows is still spread over many tasks.
+    The previous reading comes from ``with_previous`` (windows over chunks
+    of neighbouring rows), so a series holding most rows is still spread over many tasks.
     """
     d = distinct_readings(readings).select("series_id", "pos", nan_to_null("value").alias("v"))
     linked = with_previous(d, "series_id", "pos", ["v"], chunk=chunk)
@@ -270,7 +262,7 @@ def run_lengths(readings: DataFrame, chunk: int = 1 << 16) -> DataFrame:
     A run is a maximal stretch of consecutive equal readings; null equals
     null and NaN equals NaN here.  A run starts where the previous reading
     differs (or none exists).  Run numbers are the starts counted in
-    earlier position chunks of the series plus those before the row in its
+    earlier chunks of the series plus those before the row in its
     own chunk, so no window spans a whole series; runs are then counted by
     a partially aggregated group-by, which also copes with one huge run.
     """

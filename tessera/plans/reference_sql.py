@@ -198,8 +198,6 @@ FROM r GROUP BY series_id, run
 # --- rentals ----------------------------------------------------------------
 
 _RENTAL = "(SELECT DISTINCT ON (rental_id) * FROM rental)"
-_PAYMENT = "(SELECT DISTINCT ON (payment_id) * FROM payment)"
-_FILM_ACTOR = "(SELECT film_id, unnest(actor_ids) AS actor_id FROM film)"
 _MICROS = "(epoch_us(return_date) - epoch_us(rental_date))"
 _HOURS = f"{_MICROS} / 3.6e9"
 
@@ -207,25 +205,6 @@ FILMS_PER_CATEGORY = """
 SELECT c.name AS category_name, count(*)::BIGINT AS number_of_films
 FROM film_category fc JOIN category c USING (category_id) GROUP BY c.category_id, c.name
 """
-TOP_ACTORS_BY_RENTALS = f"""
-SELECT coalesce(a.first_name, '') || ' ' || coalesce(a.last_name, '') AS actor_name,
-       count(DISTINCT r.rental_id)::BIGINT AS total_rentals
-FROM actor a JOIN {_FILM_ACTOR} fa USING (actor_id) JOIN film f ON f.film_id = fa.film_id
-     JOIN inventory i ON i.film_id = f.film_id JOIN {_RENTAL} r ON r.inventory_id = i.inventory_id
-GROUP BY a.actor_id, a.first_name, a.last_name
-ORDER BY total_rentals DESC, a.actor_id LIMIT 10
-"""
-_CATEGORY_REVENUE = f"""
-SELECT c.category_id, c.name AS category_name, sum(p.amount)::DECIMAL(38,2) AS total_revenue
-FROM category c JOIN film_category fc USING (category_id) JOIN film f ON f.film_id = fc.film_id
-     JOIN inventory i ON i.film_id = f.film_id JOIN {_RENTAL} r ON r.inventory_id = i.inventory_id
-     JOIN {_PAYMENT} p ON p.rental_id = r.rental_id
-GROUP BY c.category_id, c.name
-"""
-TOP_CATEGORY_BY_REVENUE = f"""
-SELECT category_name, total_revenue FROM ({_CATEGORY_REVENUE})
-ORDER BY total_revenue DESC, category_id LIMIT 1
-"""
 FILMS_NOT_IN_INVENTORY = """
 SELECT title FROM film f WHERE NOT EXISTS (SELECT 1 FROM inventory i WHERE i.film_id = f.film_id)
 """
@@ -243,15 +222,6 @@ SELECT count(hours)::BIGINT AS rentals, sum(micros)::DOUBLE / count(hours) / 3.6
        100.0 * (count(*) FILTER (WHERE hours > 72))::DOUBLE / nullif(count(hours), 0) AS pct_over_72
 FROM h
 """
-CATEGORY_PAYMENT_STATS = f"""
-SELECT c.name AS category_name, count(*)::BIGINT AS payments, sum(p.amount)::DOUBLE / count(*) AS mean_amount,
-       stddev_samp(p.amount::DOUBLE) AS std_amount
-FROM category c JOIN film_category fc USING (category_id) JOIN film f ON f.film_id = fc.film_id
-     JOIN inventory i ON i.film_id = f.film_id JOIN {_RENTAL} r ON r.inventory_id = i.inventory_id
-     JOIN {_PAYMENT} p ON p.rental_id = r.rental_id
-GROUP BY c.category_id, c.name
-"""
-
 # --- dormitory ----------------------------------------------------------------
 
 _DATE_OK = ("regexp_full_match(birth_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
@@ -307,9 +277,7 @@ room_first AS (SELECT id, src_file FROM (SELECT *, row_number() OVER (PARTITION
                                          FROM rok) WHERE rn = 1),
 student_first AS (SELECT id, src_file FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY src_file, src_pos) AS rn
-    FROM sok WHERE src_file IN (SELECT src_file FROM st{rounds} WHERE status = 'accepted')) WHERE rn = 1),
-counts AS (SELECT r.id, r.name, count(s.id)::BIGINT AS student_count
-           FROM stored_rooms r LEFT JOIN stored_students s ON s.room_id = r.id GROUP BY r.id, r.name)
+    FROM sok WHERE src_file IN (SELECT src_file FROM st{rounds} WHERE status = 'accepted')) WHERE rn = 1)
 """
 
 
@@ -317,7 +285,6 @@ _DORM = _dorm_prefix()
 
 DORM_STORED_ROOMS = _DORM + "SELECT id, name FROM stored_rooms"
 DORM_STORED_STUDENTS = _DORM + "SELECT * FROM stored_students"
-ROOM_OCCUPANCY_PERCENTILES = _DORM + _grid_rows("counts", "student_count").replace("WITH q AS", ", q AS", 1)
 DORM_STUDENTS_CONFORMED = f"""
 SELECT src_file, src_pos, id, name,
        CASE WHEN {_DATE_OK} THEN CAST(birth_date AS DATE) END AS birth_date,
@@ -366,10 +333,6 @@ SELECT n, mean, mean - 60 AS gap, (SELECT value FROM g WHERE pct = 50) AS median
        (SELECT min(pct) FROM g WHERE value > 60)::INTEGER AS first_pct_above, pop_std
 FROM s
 """
-CATEGORY_REVENUE = f"""
-SELECT category_name, total_revenue FROM ({_CATEGORY_REVENUE})
-"""
-
 
 EMBEDDING_PAIRWISE_DISTANCES = """
 WITH p AS (SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings)
@@ -417,18 +380,14 @@ QUERIES = {
     "readings_max_after_zero": READINGS_MAX_AFTER_ZERO,
     "readings_run_lengths": READINGS_RUN_LENGTHS,
     "films_per_category": FILMS_PER_CATEGORY,
-    "top_actors_by_rentals": TOP_ACTORS_BY_RENTALS,
-    "top_category_by_revenue": TOP_CATEGORY_BY_REVENUE,
     "films_not_in_inventory": FILMS_NOT_IN_INVENTORY,
     "city_customer_activity": CITY_CUSTOMER_ACTIVITY,
     "rental_duration_stats": RENTAL_DURATION_STATS,
-    "category_payment_stats": CATEGORY_PAYMENT_STATS,
     "dorm_stored_rooms": DORM_STORED_ROOMS,
     "dorm_stored_students": DORM_STORED_STUDENTS,
     "dorm_students_conformed": DORM_STUDENTS_CONFORMED,
     "dorm_record_violations": DORM_RECORD_VIOLATIONS,
     "dorm_orphan_students": DORM_ORPHAN_STUDENTS,
-    "room_occupancy_percentiles": ROOM_OCCUPANCY_PERCENTILES,
     "embedding_pairwise_distances": EMBEDDING_PAIRWISE_DISTANCES,
 }
 
@@ -439,5 +398,4 @@ STAGED_QUERIES = {
     "dorm_load_stream": DORM_STORED_STUDENTS,
     "dorm_tables_clustered": DORM_STORED_STUDENTS,
     "readings_summary_report": READINGS_SUMMARY_REPORT,
-    "category_revenue_stream": CATEGORY_REVENUE,
 }

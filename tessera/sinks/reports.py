@@ -4,7 +4,8 @@ A bundle is an ordered mapping of section name to (DataFrame, order
 columns).  As a table it is ``(section, pos, item)`` with ``item`` the row
 as a JSON object.  As a document, each row is rendered on the executors
 (``to_json`` / ``to_xml``), the framing lines are added, and the lines are
-sorted and written by one final task, which a single output file needs.
+sorted and written by many tasks.  The part files, one after another in order of
+name (``cat part-*``), are the document.  A small one has a single part.
 """
 
 from __future__ import annotations
@@ -48,8 +49,7 @@ def _write_lines(lines: DataFrame, framing: list[tuple[int, str]], path: str) ->
     frames = spark.range(1).select(F.inline(F.array(*[
         F.struct(F.lit(s).alias("s"), F.lit(0).alias("k"), F.lit(0).cast("bigint").alias("pos"),
                  F.lit(text).alias("line")) for s, text in framing])))
-    (lines.unionByName(frames).repartition(1).sortWithinPartitions("s", "k", "pos")
-     .select("line").write.text(path))
+    lines.unionByName(frames).orderBy("s", "k", "pos").select("line").write.text(path)
 
 
 def write_json_document(sections: dict[str, tuple[DataFrame, list]], path: str) -> None:

@@ -25,10 +25,10 @@ def read_csv_table(spark: SparkSession, path, schema: T.StructType | str | None
 def read_numbers(spark: SparkSession, path, sep: str = ",") -> DataFrame:
     """Numbers separated by ``sep`` and any spacing or line breaks: one ``value`` row each.
 
-    Blank fields are skipped; a field that is not a number fails the read.
+    The file is split at ``sep`` and not at line breaks, so that several tasks
+    read a file of one long line.  Blank fields are skipped; a field that is not a number fails the read.
     """
-    lines = spark.read.text(path)
-    fields = lines.select(F.explode(F.split("value", sep)).alias("f"))
+    fields = spark.read.text(path, lineSep=sep).select(F.explode(F.split("value", r"[\r\n]+")).alias("f"))
     text = F.trim(F.col("f"))
     return (fields.where(text != "")
             .select(text.cast("double").alias("value")))

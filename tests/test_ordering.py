@@ -65,13 +65,27 @@ def test_distinct_series_exact_when_fingerprints_collide(spark, monkeypatch):
     for sid, seq in seqs.items():
         rows += [(sid, 10 * i, None if v is None else float(v)) for i, v in enumerate(seq)]
     df = spark.createDataFrame(rows, "series_id long, pos long, value double")
-    got = [(list(r["values"]), r.series) for r in S.distinct_series(df, chunk=1).collect()]
+    got = [(list(r["values"]), r.series) for r in S.distinct_series(df).collect()]
     assert got == [([None, 1.0], 2), ([1.0, 2.0], 2), ([2.0, 1.0], 1), ([7.0], 1)]
 
 
-def test_ranks_in_series_across_chunks(spark):
+def test_ranks_in_series_with_gaps(spark):
     rows = [(1, p, 0.0) for p in range(0, 100, 7)] + [(2, 5, 0.0)]
     df = spark.createDataFrame(rows, "series_id long, pos long, value double")
-    got = {(r.series_id, r.pos): r._rank for r in S._ranks_in_series(df, chunk=10).collect()}
+    got = {(r.series_id, r.pos): r._rank for r in S._ranks_in_series(df).collect()}
     assert [got[(1, p)] for p in range(0, 100, 7)] == list(range(len(range(0, 100, 7))))
     assert got[(2, 5)] == 0
+
+
+def test_far_apart_positions_share_chunks(spark):
+    """Positions 65,536 apart: chunks follow the rows, so a series is neither one task nor a chunk for each row."""
+    values = [0.0, 0.0, 1.0, None, None] * 400
+    rows = [(1, p << 16, v) for p, v in enumerate(values)] + [(2, -(7 << 40), 5.0), (2, 7 << 40, 5.0)]
+    df = spark.createDataFrame(rows, "series_id long, pos long, value double").repartition(6)
+    linked = O.with_previous(df, "series_id", "pos", ["value"], chunk=100)
+    sizes = [r["count"] for r in linked.where("series_id = 1").groupBy("_c").count().collect()]
+    assert len(sizes) == 20 and max(sizes) == 100
+    runs = S.run_lengths(df, chunk=100).orderBy("series_id", "run").collect()
+    want = [(1, i + 1, [0.0, 1.0, None][i % 3], [2, 1, 2][i % 3]) for i in range(1_200)] + [(2, 1, 5.0, 2)]
+    assert [tuple(r) for r in runs] == want
+    assert {r["series_id"]: r["max_after"] for r in S.max_after_marker(df, chunk=100).collect()} == {1: 1.0, 2: None}

@@ -6,11 +6,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import distribution as D
 from tessera.operators import sequences as S
 from tessera.operators.vectors import pairwise_distances
 from tessera.plans.readings_job import summary_report
+from tessera.sources.files import read_numbers
 
 SCHEMA = "series_id long, pos long, value double"
 NAN = float("nan")
@@ -108,6 +110,19 @@ def test_pairwise_distances(spark):
     assert got[(1, 3)] is None and got[(1, 4)] is None and got[(1, 5)] is None
 
 
+@pytest.mark.parametrize("block_bytes, tile", [(1 << 24, 1 << 16), (600, 7)])
+def test_blocks_and_tiles_hold_every_pair(spark, block_bytes, tile):
+    rng = np.random.default_rng(4)
+    rows = [(i, None if i % 11 == 0 else rng.normal(size=3 + i % 2).tolist()) for i in range(70)] + [(90, []), (91, [])]
+    pts = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {(r.x_id, r.y_id): r.distance for r in pairwise_distances(
+        pts, block_bytes=block_bytes, tile_pairs=tile).collect()}
+    want = {(i, j): float(np.linalg.norm(np.subtract(a, b))) if a is not None and b is not None and len(a) == len(b)
+            else None for i, a in rows for j, b in rows if i < j}
+    assert got.keys() == want.keys()
+    assert all(got[k] is d is None or got[k] == pytest.approx(d, rel=1e-12) for k, d in want.items())
+
+
 def test_pairwise_distances_match_numpy(spark):
     rng = np.random.default_rng(7)
     a = rng.normal(size=(40, 8))
@@ -118,23 +133,35 @@ def test_pairwise_distances_match_numpy(spark):
     assert len(got) == 40 * 39 // 2
 
 
-# The 77 calorie values of the classic cereal sample, as value x count.
-CALORIES = [50] * 3 + [70] * 2 + [80] + [90] * 7 + [100] * 17 + [110] * 29 + [120] * 10 + \
-    [130] * 2 + [140] * 3 + [150] * 2 + [160]
-
-
-def test_calorie_statistics(spark, tmp_path):
-    text = tmp_path / "cereal.csv"
-    parts = [f"{' ' * (i % 3)}{v}{' ' * (i % 2)}" for i, v in enumerate(CALORIES)]
-    text.write_text(",".join(parts[:40]) + ",\n" + ",".join(parts[40:]) + "\n")
-    got = summary_report(spark, str(text)).collect()[0]
-    assert got.n == 77
-    assert got.mean == pytest.approx(106.883117, abs=1e-6)
-    assert got.gap == pytest.approx(46.883117, abs=1e-6)
-    assert got.median == 110
-    assert got.pct_above == pytest.approx(96.103896, abs=1e-6)
-    assert got.pop_std == pytest.approx(19.357185, abs=1e-6)
-    assert got.first_pct_above == 4
+def test_numbers_file_statistics_match_numpy(spark, tmp_path):
+    """Numbers made up for the test, with uneven spacing, line breaks and empty fields between them."""
+    values = np.round(np.random.default_rng(21).gamma(9, 9, 123), 1)
+    text = tmp_path / "numbers.csv"
+    fields = [f"{' ' * (i % 3)}{v}{' ' * (i % 2)}" for i, v in enumerate(values)]
+    lines = [",".join(fields[:40]) + ",\n", ",".join(fields[40:90]) + ", ,\r", "," + ",".join(fields[90:]) + "\n"]
+    text.write_text("\n".join(lines))
+    got = summary_report(spark, str(text), baseline=70, threshold=50).collect()[0]
+    grid = np.percentile(values, range(101))
+    assert got.n == 123
+    assert [got.mean, got.gap, got.median, got.pop_std] == pytest.approx(
+        [values.mean(), values.mean() - 70, np.median(values), values.std()], rel=1e-12)
+    assert got.pct_above == pytest.approx(100 * (values > 50).mean(), rel=1e-12)
+    assert got.first_pct_above == int(np.argmax(grid > 50))
+
+
+def test_one_line_of_numbers_is_read_by_several_tasks(spark, tmp_path):
+    text = tmp_path / "line.csv"
+    text.write_text(" ,".join(map(str, range(200_000))))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        numbers = read_numbers(spark, str(text))
+        shares = [r["count"] for r in numbers.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(shares) > 4 and max(shares) < 100_000
+    assert tuple(numbers.selectExpr("count(*)", "count(distinct value)", "sum(value)").first()) == (
+        200_000, 200_000, sum(range(200_000)))
 
 
 def test_distribution_matches_numpy(spark):

@@ -86,7 +86,8 @@ def test_missing_and_nan_vector_elements(spark):
 
 
 def test_a_value_that_most_rows_hold_spans_partitions(spark):
-    rows = spark.range(20_000).select("id", F.when(F.col("id") % 10 > 0, 5.0).otherwise(F.col("id") * 1.0).alias("value"))
+    value = F.when(F.col("id") % 10 > 0, 5.0).otherwise(F.col("id") * 1.0)
+    rows = spark.range(20_000).select("id", value.alias("value"))
     ranked = sorted_values(rows)
     sizes = [r["count"] for r in ranked.where("value = 5").groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) > 1
