@@ -28,14 +28,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.operators import dorm as M
 from tessera.operators import rooms as RM
 from tessera.sinks.reports import bundle_table, write_json_document, write_xml_document
 from tessera.session import cut_lineage
+from tessera.sources.blocks import append_blocks, read_blocks, touched_blocks
 from tessera.sources.json_records import read_records
 
 TABLE_SCHEMAS = {"rooms": M.STORED_ROOM_SCHEMA, "students": M.STORED_STUDENT_SCHEMA}
@@ -46,8 +46,6 @@ LOG_SCHEMA = ("src_file string, kind string, rows_read bigint, rows_added bigint
               "checksum string, run_id string, attempt string")
 QUARANTINE_SCHEMA = ("kind string, src_file string, src_pos int, id bigint, rule string, run_id string, "
                      "attempt string")
-# Neighbouring ids share a block, so that a file of new ids touches few of them.
-BLOCK_IDS, BLOCKS = 4096, 1024
 
 
 def _path(spark: SparkSession, path: str):
@@ -119,24 +117,13 @@ def reset_tables(spark: SparkSession, root: str) -> dict[str, str]:
     return tables
 
 
-def _block(ids: Column) -> Column:
-    return F.pmod(F.floor(ids / BLOCK_IDS), F.lit(BLOCKS)).cast("int")
-
-
 def read_stored(spark: SparkSession, root: str, name: str, blocks: list[int] | None = None) -> DataFrame:
     """The stored table ``name``, or only those of its ``blocks`` of ids."""
-    schema = T.StructType([*TABLE_SCHEMAS[name].fields, T.StructField("id_block", T.IntegerType())])
-    table = spark.read.schema(schema).parquet(table_path(live_folder(spark, root), name))
-    # With all blocks touched, a filter would only cost time.
-    if blocks is not None and len(blocks) < BLOCKS:
-        table = table.where(F.col("id_block").isin(blocks))
-    return table.select(*TABLE_SCHEMAS[name].names)
+    return read_blocks(spark, table_path(live_folder(spark, root), name), TABLE_SCHEMAS[name], blocks)
 
 
 def _append_rows(rows: DataFrame, folder: str, name: str) -> None:
-    """Append rows to a stored table, one file for each block if it is not large."""
-    (rows.select(*TABLE_SCHEMAS[name].names, _block(F.col("id")).alias("id_block")).hint("rebalance", "id_block")
-     .write.mode("append").partitionBy("id_block").parquet(table_path(folder, name)))
+    append_blocks(rows.select(*TABLE_SCHEMAS[name].names), table_path(folder, name))
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
@@ -200,10 +187,9 @@ def load_kind(spark: SparkSession, root: str, name: str, records: DataFrame, run
     Returns one row per file: ``src_file, kind, rows_read, rows_added, accepted``.
     """
     rooms = F.col("room_id") if name == "students" else F.lit(None).cast("bigint")
-    # Block numbers are bounded by BLOCKS, whatever the load holds.
     touched = records.agg(F.min("src_file").alias("first"), F.max("src_file").alias("last"),
-                          F.collect_set(_block(F.col("id"))).alias("ids"),
-                          F.collect_set(_block(rooms)).alias("rooms")).first().asDict()
+                          touched_blocks(F.col("id")).alias("ids"),
+                          touched_blocks(rooms).alias("rooms")).first().asDict()
     contents = M.file_contents(records, name)
     # The bounds on the name reach the scan, which passes over the log of other files.
     log = read_log(spark, root).where((F.col("kind") == name) & F.col("src_file").between(

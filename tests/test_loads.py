@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from tessera.operators import dorm
 from tessera.plans import dorm_job
+from tessera.sources import blocks
 from tessera.sources.json_records import read_json_records, read_records
 
 
@@ -170,7 +171,7 @@ def test_chains_of_dependent_files_in_either_order(spark, newest_first):
 
 
 def test_a_small_load_reads_only_the_blocks_of_its_ids(spark, tmp_path):
-    root, step = str(tmp_path / "store"), dorm_job.BLOCK_IDS
+    root, step = str(tmp_path / "store"), blocks.BLOCK_IDS
     rooms = write(tmp_path / "in", rooms=[{"id": 1, "name": "R"}])
     students = write(tmp_path / "in", s1=[student(k * step + j) for k in range(20) for j in range(3)])
     dorm_job.load_files(spark, rooms, students, root)
@@ -179,7 +180,7 @@ def test_a_small_load_reads_only_the_blocks_of_its_ids(spark, tmp_path):
     plan = some._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(id_block" in plan or "PartitionFilters: [id_block" in plan
     assert dorm_job.read_stored(spark, root, "students").count() == 60
-    far = write(tmp_path / "in", s2=[student(dorm_job.BLOCKS * step), student(-1)])  # block 0 again, and the last one
+    far = write(tmp_path / "in", s2=[student(blocks.BLOCKS * step), student(-1)])  # block 0 again, and the last one
     assert dorm_job.load_files(spark, rooms, far, root).where("kind = 'students'").first()["rows_added"] == 2
     assert stored(spark, root)[-1] == "S-1"
     assert dorm_job.read_stored(spark, root, "students").where("id = 0").first()["birth_date"] == dt.date(2001, 5, 4)

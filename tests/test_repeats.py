@@ -42,10 +42,29 @@ def test_a_rejected_file_stays_rejected(spark, files, tmp_path):
 
 
 def test_a_replayed_batch_counts_once(spark, tmp_path):
-    write = rental_stream._batch_writer(str(tmp_path / "out"))
-    for batch, value in ((0, 1), (1, 2), (1, 2)):
-        write(spark.createDataFrame([("a", value)], "k string, v int"), batch)
-    assert [tuple(r) for r in rental_stream.latest_result(spark, str(tmp_path / "out")).collect()] == [("a", 2)]
+    write = rental_stream._part_writer(str(tmp_path / "out"), lambda df: df, lambda df: df)
+    for batch, value in ((0, 1), (1, 2), (1, 2), (2, 5)):
+        write(spark.createDataFrame([("a", value), (None, 1)][:1 + batch % 2], "k string, v int"), batch)
+    sums = rental_stream.current_sums(spark, str(tmp_path / "out"), "v").collect()
+    assert {tuple(r) for r in sums} == {("a", 8), (None, 1)}
+
+
+def test_a_lookup_is_stored_once_and_read_in_part(spark, tmp_path):
+    rows = spark.range(0, 50_000, 50).select("id", (F.col("id") % 7).alias("kind"))
+    built = []
+
+    def build():
+        return rows if not built else rows.where("id < 0")
+
+    (tmp_path / "look" / "stopped").mkdir(parents=True)  # what a stopped run has left
+    for _ in range(2):
+        lookup = rental_stream.Lookup(spark, str(tmp_path / "look"), "id", build)
+        built.append(lookup.path)
+        asked = spark.createDataFrame([(100, "x"), (20_000, "y"), (51, "z")], "id bigint, v string")
+        found = lookup.join(asked, [0, 4])
+        assert sorted(map(tuple, found.select("id", "kind", "v").collect())) == [(100, 2, "x"), (20_000, 1, "y")]
+        assert lookup.join(asked, [0]).count() == 1
+    assert built[0] == built[1]
 
 
 def test_csv_with_many_columns_and_quoted_breaks(spark, tmp_path):
