@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import char_model
 from tessera.llm.texts import WordTable, slices, sums
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 NONE = "und"
@@ -31,13 +32,13 @@ def train(labelled: DataFrame) -> char_model.CharModel | None:
     return char_model.fit(rows, words_of)
 
 
-def predict(docs: DataFrame, model: char_model.CharModel | None) -> DataFrame:
+def predict(docs: DataFrame, model: char_model.CharModel | None, keep_text: bool = True) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``bits`` (per character, in the best model) to ``docs``.
 
     A null text and one without a letter get ``und``, score 0 and null bits.
-    Existing columns of these names are replaced.
+    Existing columns of these names are replaced, and ``text`` is left out unless ``keep_text``.
     """
-    names = [c for c in docs.columns if c not in ("lang_pred", "score", "bits")]
+    names = [c for c in docs.columns if c not in ("lang_pred", "score", "bits") and (keep_text or c != "text")]
     if model is None:
         return docs.select(*names, F.lit(NONE).alias("lang_pred"), F.lit(0.0).alias("score"),
                            F.lit(None).cast("double").alias("bits"))
@@ -65,7 +66,7 @@ def predict(docs: DataFrame, model: char_model.CharModel | None) -> DataFrame:
     schema = docs.select(*names).schema
     for name, kind in (("lang_pred", "string"), ("score", "double"), ("bits", "double")):
         schema = schema.add(name, kind)
-    return docs.select(*names).mapInArrow(run, schema)
+    return docs.select(*names, *["text"] * (not keep_text)).mapInArrow(run, schema)
 
 
 def rejected(predicted: DataFrame, times: float = 4.0) -> DataFrame:
@@ -82,6 +83,24 @@ def rejected(predicted: DataFrame, times: float = 4.0) -> DataFrame:
             .drop("_q"))
 
 
+def in_known_languages(docs: DataFrame, times: float = 4.0, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """The rows of ``docs`` (``text``, ``lang``) whose text is in a language that it knows and not ``rejected``.
+
+    Models learn from the rows that name their language.  Each text is judged once; the
+    verdict is kept by 128 bits of its content, and all rows with a rejected text go.  Null texts and texts without
+    a letter go too.  No column is changed.  Beyond ``broadcast_rows`` rejected texts the rows are joined by a shuffle.
+    """
+    def content(text: Column) -> list[Column]:
+        return [F.xxhash64(text), F.xxhash64(F.lit(1), text)]
+
+    names = ["h", "g"]
+    rows = docs.select(*[c.alias(n) for n, c in zip(names, content(F.col("text")))], "lang", "text")
+    predicted = cut_lineage(predict(rows, train(docs), keep_text=False))
+    gone = cut_lineage(rejected(predicted, times).where("rejected").select(*names).distinct())
+    same = [c == gone[n] for n, c in zip(names, content(docs["text"]))]
+    return docs.join(F.broadcast(gone) if gone.count() <= broadcast_rows else gone, same[0] & same[1], "left_anti")
+
+
 def _held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 

@@ -37,7 +37,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_OF_DOCUME
     """
     def run(batches):
         tokens, row = encoder(tokenizer), TaskContext.get().partitionId() << 40
-        for part in slices(batches):
+        for part in slices(batches, keep=True):
             out = []
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokens.encode(part.column("text"))):
                 ids = np.append(ids, end_id).astype("<u4")

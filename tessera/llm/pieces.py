@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tessera.llm.texts import KEPT_CACHES
+
 # Marks the piece that starts a text: it has no space before it.
 _HEAD = "\U0010ffff"
 # A space that is no cut: it stands before another blank or at the end.
@@ -117,5 +119,8 @@ class PieceEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> PieceEncoder:
-    """The worker's encoder for ``path``; it lasts as long as the worker."""
+    """The worker's encoder for ``path``; it lasts until the worker gets other work."""
     return PieceEncoder(path)
+
+
+KEPT_CACHES.append(encoder)

@@ -6,6 +6,7 @@ depends on the longest text and not on the size of an Arrow batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections import defaultdict
 from itertools import count, islice
 
@@ -15,10 +16,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLICE_CHARS = 1 << 21
+#: Caches that workers keep from task to task, for tasks that read texts with ``keep``.
+KEPT_CACHES: list = []
 
 
-def slices(batches, text: str = "text"):
-    """Record batches cut so that each holds about two million bytes, or one text."""
+def free_caches() -> None:
+    """Empty what other work has left in this worker, and give the memory back to the system."""
+    if any(cache.cache_info().currsize for cache in KEPT_CACHES):
+        for cache in KEPT_CACHES:
+            cache.cache_clear()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+        if trim:
+            trim(0)
+
+
+def slices(batches, text: str = "text", keep: bool = False):
+    """Record batches cut so that each holds about two million bytes, or one text.
+
+    Workers serve one job after another, so tasks that do not ``keep`` the workers' caches empty them first.
+    """
+    if not keep:
+        free_caches()
     for batch in batches:
         if not batch.num_rows:
             continue

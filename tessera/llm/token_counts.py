@@ -42,7 +42,7 @@ def piece_frequencies(docs: DataFrame, path: str) -> DataFrame:
             seen.clear()
             return out
 
-        for part in slices(batches):
+        for part in slices(batches, keep=True):
             for piece in pc.value_counts(_pieces(path, part.column("text")).flatten()).to_pylist():
                 seen[piece["values"]] += piece["counts"]
             if len(seen) > _PER_TASK:
@@ -89,7 +89,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, frequent: int = FREQUENT) -> D
 
     def run(batches):
         table, row = known.value, TaskContext.get().partitionId() << 40
-        for part in slices(batches):
+        for part in slices(batches, keep=True):
             out = {"row": [], "doc_id": [], "n_bytes": [], "tokens": [], "piece": [], "times": []}
 
             def add(*values):

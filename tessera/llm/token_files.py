@@ -30,7 +30,7 @@ def _encode(tokenizer: str, end_id: int):
     def run(batches):
         tokens, end = encoder(tokenizer), np.array([end_id], np.uint32)
         shard, before = TaskContext.get().partitionId(), 0
-        for part in slices(batches):
+        for part in slices(batches, keep=True):
             ids = [np.append(i, end) for i in tokens.encode(part.column("text"))]
             sizes = np.array([len(i) for i in ids], np.int64)
             ends = before + np.cumsum(sizes)
