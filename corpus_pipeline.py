@@ -26,9 +26,7 @@ def keep_known_languages(spark, docs: DataFrame, folder: str) -> DataFrame:
 
     Null texts and texts without a letter go.
     """
-    model = language_id.train(docs)
-    judged = language_id.rejected(language_id.predict(docs, model))
-    return judged.where("NOT rejected").select(*docs.columns)
+    return language_id.in_known_languages(docs)
 
 
 def keep_one_of_similar(spark, docs: DataFrame, folder: str) -> DataFrame:
