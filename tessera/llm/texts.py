@@ -11,6 +11,7 @@ from collections import defaultdict
 from itertools import count, islice
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +22,13 @@ KEPT_CACHES: list = []
 
 
 def free_caches() -> None:
-    """Empty what other work has left in this worker, and give the memory back to the system."""
-    if any(cache.cache_info().currsize for cache in KEPT_CACHES):
-        for cache in KEPT_CACHES:
-            cache.cache_clear()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
-        if trim:
-            trim(0)
+    """Empty what other work has left in this worker, and give freed memory back to the system."""
+    for cache in KEPT_CACHES:
+        cache.cache_clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
 
 
 def slices(batches, text: str = "text", keep: bool = False):

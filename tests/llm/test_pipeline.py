@@ -53,7 +53,6 @@ def test_other_work_frees_the_caches_of_a_worker():
     made = []
 
     class Cache:
-        cache_info = staticmethod(lambda: type("Info", (), {"currsize": 1 - len(made)}))
         cache_clear = staticmethod(lambda: made.append(1))
 
     texts.KEPT_CACHES.append(Cache)
