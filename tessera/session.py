@@ -81,12 +81,22 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def cut_lineage(df):
     """Materialise ``df`` below the shared checkpoint folder and return the materialised copy.
 
     Used where a result must be computed exactly once (sampled partitions,
     fixed-point rounds, plans applied to tables) and must survive the loss
-    of an executor.
+    of an executor.  What was exchanged for it is deleted once the copy is complete, so a
+    job of many steps needs the disk of its largest step, not of all together.
     """
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES, "false")
+    try:
+        conf.set(_FREE_SHUFFLES, "true")
+        return df.select("*").checkpoint(eager=True)  # a query takes the setting from when it is made
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
