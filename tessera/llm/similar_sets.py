@@ -254,7 +254,7 @@ def _rare_pairs(nodes: DataFrame, docs: DataFrame, groups: DataFrame, width: int
     sets = cut_lineage(_per_text(docs, width, "node bigint, shingles array<bigint>", rows_of, wanted)
                        .join(wanted.select("node", "root"), "node").dropDuplicates(["node"]))
     each = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    common = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    common = cut_lineage(each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"))
     ranked = (each.join(common, "shingle", "left").groupBy("node", "root", "size")
               .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("all")))
     first = F.expr(f"size - CAST(CEIL({percent} * size / 100) AS int) + 1")
