@@ -33,6 +33,7 @@ from tessera.sources.tables import read_table
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _GROWTH = 1.3  # largest over smallest size in a band
+PARITY = ["p0", "p1", "p2", "p3"]
 
 
 def shingle_sets(texts: list[str | None], table: WordTable, width: int) -> list[np.ndarray]:
@@ -207,27 +208,36 @@ def _buckets(signed: DataFrame) -> DataFrame:
             .mapInArrow(run, "sig bigint, first bigint, node bigint"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose sets are similar.
+def _sets(docs: DataFrame, groups: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """``node``, ``shingles`` and ``parity`` of the sets in ``nodes`` (``node``).
 
-    Only sets in a pair are read again and sent.  Both ends of a pair take them from one exchange by ``node``.
+    Only their texts are read again and sent.  ``parity`` tells for each of 256 parts of the universe whether the set
+    has an odd number of shingles there: sets differ in at least as many shingles as their parities do in bits.
     """
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = cut_lineage(groups.join(ends, "node").select("doc_id", "node"))
+    wanted = cut_lineage(groups.join(nodes, "node").select("doc_id", "node"))
 
-    def rows_of(doc_ids, sets):
-        some = [k for k, s in enumerate(sets) if len(s)]
-        return [pa.array([_set_id(sets[k]) for k in some], pa.int64()), doc_ids.take(pa.array(some, pa.int64())),
-                pa.array([sets[k].tobytes() for k in some], pa.binary())]
+    def rows_of(_, sets):
+        some = [s for s in sets if len(s)]
+        parity = [np.packbits(np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256) & 1).view(np.int64)
+                  for s in some]
+        return [pa.array([_set_id(s) for s in some], pa.int64()),
+                pa.array([s.view(np.int64) for s in some], pa.list_(pa.int64())), pa.array(parity, pa.list_(pa.int64()))]
 
-    sets = (_per_text(docs, width, "node bigint, doc_id bigint, shingles binary", rows_of, wanted)
-            .join(wanted.select("node"), "node").groupBy("node").agg(F.first("shingles").alias("shingles")))
+    return (_per_text(docs, width, "node bigint, shingles array<bigint>, parity array<bigint>", rows_of, wanted)
+            .join(wanted.select("node"), "node").groupBy("node")
+            .agg(F.first("shingles").alias("shingles"), F.first("parity").alias("parity")))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose ``sets`` are similar."""
+    def arrays(column):
+        ends, values = column.offsets.to_numpy(), column.values.to_numpy().view(np.uint64)
+        return [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
     def check(batches):
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for x, y in zip(arrays(batch.column("x")), arrays(batch.column("y"))):
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 same = int((y[at] == x).sum())
                 keep.append(100 * same >= percent * (len(x) + len(y) - same))
@@ -238,33 +248,45 @@ def _verified(pairs: DataFrame, docs: DataFrame, groups: DataFrame, width: int,
             .select("a", "b", "x", "y").mapInArrow(check, "a bigint, b bigint"))
 
 
-def _rare_pairs(nodes: DataFrame, docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of ``nodes`` (``node``, ``root``) with different roots that share one of their rarest shingles.
+def _rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which each of ``nodes`` (``node``, ``root``) can meet a similar set.
 
-    Of two similar sets, each has a common shingle among its rarest 15 of 100
-    (for 85 percent), in any order that holds for both.
+    All sets list their shingles from rare to common.  The first one that two similar sets share stands among the
+    first 15 of 100 in both lists (for 85 percent).  ``rest`` counts the set's shingles from that one on.
     """
-    wanted = cut_lineage(groups.join(nodes, "node").select("doc_id", "node", "root"))
-
-    def rows_of(_, sets):
-        some = [s for s in sets if len(s)]
-        return [pa.array([_set_id(s) for s in some], pa.int64()),
-                pa.array([s.view(np.int64) for s in some], pa.list_(pa.int64()))]
-
-    sets = cut_lineage(_per_text(docs, width, "node bigint, shingles array<bigint>", rows_of, wanted)
-                       .join(wanted.select("node", "root"), "node").dropDuplicates(["node"]))
-    each = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    each = sets.select("node", F.explode("shingles").alias("shingle"))
     common = cut_lineage(each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"))
-    ranked = (each.join(common, "shingle", "left").groupBy("node", "root", "size")
-              .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("all")))
-    first = F.expr(f"size - CAST(CEIL({percent} * size / 100) AS int) + 1")
-    prefix = cut_lineage(ranked.select("node", "root", F.explode(F.slice("all", F.lit(1), first)).alias("x"))
-                         .where("x.n > 1").select("node", "root", F.col("x.shingle").alias("shingle")))
-    mixed = prefix.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    left = prefix.join(mixed.select("shingle"), "shingle")
-    right = left.select("shingle", F.col("node").alias("b"), F.col("root").alias("other"))
-    return (left.join(right, "shingle").where("node < b AND root <> other")
-            .select(F.col("node").alias("a"), "b").distinct())
+    # Shingles of one set only stand first in its list and pair it with none, so their number is enough.
+    listed = (each.join(common, "shingle").groupBy("node")
+              .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+              .join(sets.select("node", F.size("shingles").alias("size"), *[F.col("parity")[k].alias(f"p{k}") for k in range(4)]),
+                    "node").join(nodes, "node"))
+    first = F.col("size") - F.expr(f"CAST(CEIL({percent} * size / 100) AS int)") + 1
+    own = F.col("size") - F.size("shared")
+    return (listed.where(own < first)
+            .select("node", "root", "size", *PARITY, F.size("shared").alias("n"),
+                    F.posexplode(F.slice("shared", F.lit(1), first - own)))
+            .select("node", "root", "size", *PARITY, F.col("col.shingle").alias("shingle"), (F.col("n") - F.col("pos")).alias("rest")))
+
+
+def _rare_links(nodes: DataFrame, docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """The similar pairs (``a``, ``b``) of ``nodes`` (``node``, ``root``) with different roots.
+
+    Two sets meet at a rare shingle if it is among the first 8 of 100 in the smaller one (for 85 percent), if what
+    follows it in both lists suffices for the overlap, and if their parities don't differ in too many bits.  The join
+    itself tests this, so texts from one template that are not similar make next to no pairs.
+    """
+    sets = cut_lineage(_sets(docs, groups, nodes.select("node"), width))
+    rare = cut_lineage(_rare_shingles(nodes, sets, percent))
+    smaller = (rare.where(f"(100 + {percent}) * rest >= 2 * {percent} * size")
+               .select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "size", "rest", *PARITY)]))
+    bits = " + ".join(f"bit_count({p} ^ {p}_b)" for p in PARITY)
+    near = F.expr(f"root <> root_b AND size_b <= size AND 100 * size_b >= {percent} * size"
+                  f" AND (100 + {percent}) * least(rest, rest_b) >= {percent} * (size + size_b)"
+                  f" AND (100 + {percent}) * ({bits}) <= (100 - {percent}) * (size + size_b)")
+    pairs = (rare.join(smaller, "shingle").where(near)
+             .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
+    return _similar(pairs, sets, percent)
 
 
 def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFrame:
@@ -293,7 +315,8 @@ def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> Dat
 
     shared = cut_lineage(_buckets(_per_text(docs, width, "sig bigint, node bigint", signed)))
     pairs = cut_lineage(shared.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
-    links = cut_lineage(_verified(pairs, docs, groups, width, percent))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = cut_lineage(_similar(pairs, _sets(docs, groups, ends, width), percent))
     roots = components(links)
     # Each set was checked against the first one with its signature, so only the others can still be apart.
     member = (shared.join(roots, "node", "left").select("sig", "node", F.coalesce("root", "node").alias("root")))
@@ -303,7 +326,7 @@ def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> Dat
         shared.join(apart, "sig").select("node").distinct()
         .join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
     if not open_nodes.isEmpty():
-        more = cut_lineage(_verified(_rare_pairs(open_nodes, docs, groups, width, percent), docs, groups, width, percent))
+        more = cut_lineage(_rare_links(open_nodes, docs, groups, width, percent))
         if not more.isEmpty():
             roots = components(links.union(more))
     named = groups.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))

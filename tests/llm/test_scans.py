@@ -176,7 +176,7 @@ def test_rare_shingles_pair_texts_without_an_id(spark):
     rows = similar_sets._per_text(docs, 1, "doc_id bigint, node bigint", lambda ids, sets: [
         ids, [similar_sets._set_id(s) for s in sets]])
     nodes = rows.selectExpr("node", "node AS root")
-    assert similar_sets._rare_pairs(nodes, docs, rows, 1, 80).count() == 1
+    assert similar_sets._rare_links(nodes, docs, rows, 1, 80).count() == 1
 
 
 def test_similar_documents_keep_every_odd_row(odd_docs):
