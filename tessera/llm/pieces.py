@@ -1,7 +1,7 @@
 """Token ids of whole texts by way of their distinct pieces.
 
 A space before a visible character always starts a new pre-token, so a text
-can be cut there and each piece encoded on its own.  Texts repeat their
+can be cut there, at the last space of a run, and each piece encoded on its own.  Texts repeat their
 pieces: the tokenizer runs once for each distinct piece that a worker meets,
 and the ids of a text are gathered from those of its pieces.
 """
@@ -21,9 +21,12 @@ from tessera.llm.texts import KEPT_CACHES
 
 # Marks the piece that starts a text: it has no space before it.
 _HEAD = "\U0010ffff"
+# Stands for a space at which a text is cut, where others are no cut.
+_CUT = "\U0010fffe"
+_BLANKS = ("\\x{1c}-\\x{1f}\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}"
+           "\\x{202f}\\x{205f}\\x{3000}")
 # A space that is no cut: it stands before another blank or at the end.
-_NO_CUT = (" [\\x{1c}-\\x{1f}\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}"
-           "\\x{202f}\\x{205f}\\x{3000}]| $")
+_NO_CUT = f" [{_BLANKS}]| $"
 LIMIT = 300_000
 
 
@@ -39,8 +42,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class PieceEncoder:
     """Encodes texts with a tokenizers file, remembering the ids of distinct pieces.
 
-    A text that holds one of the tokenizer's special strings, or a space
-    that is no cut, is encoded as it stands.  The memory starts anew beyond
+    A text that holds one of the tokenizer's special strings is encoded as it stands.  The memory starts anew beyond
     ``LIMIT`` pieces; that changes no ids.
     """
 
@@ -49,7 +51,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._odd = "|".join([_NO_CUT, _HEAD, *special])
+        self._odd = "|".join([_HEAD, _CUT, *special])
         self._reset()
 
     def _reset(self) -> None:
@@ -63,7 +65,7 @@ class PieceEncoder:
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def odd(self, texts: pa.Array) -> np.ndarray:
-        """Which texts can't be cut at every space."""
+        """Which texts can't be cut at all."""
         return pc.match_substring_regex(texts, self._odd).to_numpy(zero_copy_only=False)
 
     def _learn(self, pieces: list[str]) -> np.ndarray:
@@ -82,19 +84,21 @@ class PieceEncoder:
     def cut(self, texts: pa.Array) -> pa.ListArray:
         """The pieces of each text.  The first starts with a mark, the others lack the space before them.
 
-        A text that can't be cut at every space is one piece; a null text is an empty one.
+        A text that holds a special string is one piece; a null text is an empty one.
         """
         texts = pc.fill_null(texts, "")
-        odd = self.odd(texts)
         marked = pc.binary_join_element_wise(_HEAD, texts, "")
-        cut = pc.split_pattern(pc.if_else(pa.array(odd), _HEAD, marked), " ")
-        if not odd.any():
-            return cut
-        values = cut.flatten()
-        at = cut.offsets.to_numpy()[:-1][odd] - cut.offsets[0].as_py()
-        mask = np.zeros(len(values), bool)
-        mask[at] = True
-        values = pc.replace_with_mask(values, pa.array(mask), marked.filter(pa.array(odd)))
+        odd, runs = pa.array(self.odd(texts)), pc.match_substring_regex(texts, _NO_CUT)
+        if not pc.any(pc.or_(odd, runs)).as_py():
+            return pc.split_pattern(marked, " ")
+        plain = pc.replace_substring(marked, " ", _CUT)
+        if pc.any(runs).as_py():
+            some = pc.replace_substring_regex(marked.filter(runs), f" ([^{_BLANKS}])", _CUT + r"\1")
+            plain = pc.replace_with_mask(plain, runs, some)
+        cut = pc.split_pattern(pc.if_else(odd, _HEAD, plain), _CUT)
+        values, mask = cut.flatten(), np.zeros(len(cut.flatten()), bool)
+        mask[cut.offsets.to_numpy()[:-1][odd.to_numpy(zero_copy_only=False)] - cut.offsets[0].as_py()] = True
+        values = pc.replace_with_mask(values, pa.array(mask), marked.filter(odd))
         return pa.ListArray.from_arrays(pc.subtract(cut.offsets, cut.offsets[0]), values)
 
     def count(self, pieces: list[str]) -> list[int]:

@@ -3,7 +3,7 @@
 The corpus is cut into pre-tokens.  Each distinct pre-token is counted once,
 then the counts are joined to the pre-token frequencies of each document and
 summed.  Frequent pre-tokens, which would be hot join keys, are looked up in
-a table of bounded size; the rest are joined by a shuffle.
+a table of bounded size; the rest are joined by a shuffle of their 128-bit hashes.
 """
 
 from __future__ import annotations
@@ -27,10 +27,17 @@ _PER_TASK = 400_000
 
 
 def _pieces(path: str, texts: pa.Array):
-    """Pre-tokens of each text as a list; a text that can't be cut everywhere is one piece."""
+    """Pre-tokens of each text as a list; a text with a special string is one piece."""
     return encoder(path).cut(texts)
 
 
+def _keys(pieces: list[str]) -> np.ndarray:
+    """A 128-bit hash of each piece as two integers."""
+    import xxhash
+    digests = b"".join(xxhash.xxh3_128_digest(p.encode()) for p in pieces)
+    return np.frombuffer(digests, np.int64).reshape(-1, 2)
+
+
 def piece_frequencies(docs: DataFrame, path: str) -> DataFrame:
     """``piece`` and ``n``: how often each distinct pre-token occurs in all texts."""
     def run(batches):
@@ -53,15 +60,16 @@ def piece_frequencies(docs: DataFrame, path: str) -> DataFrame:
 
 
 def count_pieces(pieces: DataFrame, path: str) -> DataFrame:
-    """Add ``tokens``, the number of tokens in each distinct ``piece``."""
+    """Add ``tokens``, the number of tokens in each distinct ``piece``, and its hash as ``high`` and ``low``."""
     def run(batches):
         tokens = encoder(path)
         for batch in batches:
+            words = batch.column("piece").to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(tokens.count(batch.column("piece").to_pylist()), pa.int64())],
-                ["piece", "n", "tokens"])
+                [*batch.columns, pa.array(tokens.count(words), pa.int64()), *map(pa.array, _keys(words).T)],
+                ["piece", "n", "tokens", "high", "low"])
 
-    return pieces.select("piece", "n").mapInArrow(run, "piece string, n bigint, tokens bigint")
+    return pieces.select("piece", "n").mapInArrow(run, "piece string, n bigint, tokens bigint, high bigint, low bigint")
 
 
 def _frequent(counted: DataFrame, most: int) -> dict[str, int]:
@@ -90,35 +98,37 @@ def count_tokens(docs: DataFrame, tokenizer: str, frequent: int = FREQUENT) -> D
     def run(batches):
         table, row = known.value, TaskContext.get().partitionId() << 40
         for part in slices(batches, keep=True):
-            out = {"row": [], "doc_id": [], "n_bytes": [], "tokens": [], "piece": [], "times": []}
-
-            def add(*values):
-                for column, value in zip(out.values(), values):
-                    column.append(value)
-
             cut = _pieces(path, part.column("text"))
             coded = cut.flatten().dictionary_encode()
             words = coded.dictionary.to_pylist()
             tokens = np.array([table.get(w, -1) for w in words], np.int64)
-            codes, ends = coded.indices.to_numpy(), cut.offsets.to_numpy()
-            sizes = pc.fill_null(pc.binary_length(part.column("text")), 0).to_pylist()
-            for i, doc_id in enumerate(part.column("doc_id").to_pylist()):
-                own = codes[ends[i] - ends[0]:ends[i + 1] - ends[0]]
-                n = tokens[own] if len(own) else np.zeros(0, np.int64)
-                # The document's own row joins with no piece: a piece never holds a space before a letter.
-                add(row, doc_id, sizes[i], int(n[n >= 0].sum()), f" . {row}", 1)
-                for code, times in Counter(own[n < 0].tolist()).items():
-                    add(row, doc_id, 0, 0, words[code], times)
-                row += 1
+            rare = np.flatnonzero(tokens < 0)
+            keys = np.zeros((len(words), 2), np.int64)
+            keys[rare] = _keys([words[k] for k in rare])
+            # One row for each rare piece of a text ...
+            code, text = coded.indices.to_numpy().astype(np.int64), np.repeat(
+                np.arange(len(cut)), pc.list_value_length(cut).to_numpy())
+            far = tokens[code] < 0
+            pairs, times = np.unique(text[far] * len(words) + code[far], return_counts=True)
+            owner, piece = np.divmod(pairs, max(1, len(words)))
+            # ... and one for the text itself, whose key is no piece's hash.
+            sure = np.bincount(text[~far], tokens[code[~far]], len(cut)).astype(np.int64)
+            own, none = np.arange(len(cut)) + row, pa.nulls(len(pairs), pa.int64())
+            sizes = pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(v, pa.string() if k == "piece" else pa.int64()) for k, v in out.items()], list(out))
+                [pa.array(np.concatenate([own, owner + row])), pa.concat_arrays([part.column("doc_id"), none]),
+                 pa.concat_arrays([sizes, none]), pa.concat_arrays([pa.array(sure), none]),
+                 pa.array(np.concatenate([own, keys[piece, 0]])), pa.array(np.concatenate([0 * own, keys[piece, 1]])),
+                 pa.array(np.concatenate([0 * own, times]))],
+                ["row", "doc_id", "n_bytes", "known", "high", "low", "times"])
+            row += len(cut)
 
     parts = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "row bigint, doc_id bigint, n_bytes bigint, tokens bigint, piece string, times bigint")
-    rest = counted.select("piece", F.col("tokens").alias("each"))
-    return (parts.join(rest, "piece", "left").groupBy("row")
-            .agg(F.max("doc_id").alias("doc_id"), F.sum("n_bytes").alias("n_bytes"),
-                 F.sum(F.col("tokens") + F.col("times") * F.coalesce("each", F.lit(0))).alias("n_tokens"))
+        run, "row bigint, doc_id bigint, n_bytes bigint, known bigint, high bigint, low bigint, times bigint")
+    each = counted.select("high", "low", "tokens")
+    return (parts.join(each, ["high", "low"], "left").groupBy("row")
+            .agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"),
+                 (F.max("known") + F.sum(F.col("times") * F.coalesce("tokens", F.lit(0)))).alias("n_tokens"))
             .drop("row"))
 
 

@@ -35,6 +35,14 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
     check()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_are_cut_at_the_last_space_of_a_run(name):
+    texts = pa.array(["a  b c   d \n e ", None, "", "x y", "p  <|endoftext|> q"])
+    got = encoder(tokenizer_path(name)).cut(texts).to_pylist()
+    assert [[p.lstrip("\U0010ffff") for p in pieces] for pieces in got[:4]] == [
+        ["a ", "b", "c  ", "d \n", "e "], [""], [""], ["x", "y"]]
+
+
 def test_token_files_read_back_every_id_in_order(spark, odd_docs):
     folder = tempfile.mkdtemp(prefix="tokens-") + "/files"
     token_files.write_token_files(odd_docs, folder, tokenizer_path("byte_bpe_50k.json"))
