@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.texts import WordTable, in_bitmap, membership_bitmap, mix, slices, word_hashes
 from tessera.operators.joins import spread_join
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 WINDOW = 10
@@ -80,7 +81,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     each keep their own row.  ``docs`` must read the same rows in the same
     order again (a table or a checkpoint does).
     """
-    windows = _item_windows(benchmark).persist()
+    windows = cut_lineage(_item_windows(benchmark))
     spans = sorted(r["span"] for r in windows.select("span").distinct().collect())
     bits = membership_bitmap(windows.select(F.explode("prints").alias("h")), "h")
     shared = docs.sparkSession.sparkContext.broadcast(bits)

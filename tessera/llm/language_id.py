@@ -18,6 +18,7 @@ from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 NONE = "und"
+TRAINING_CHARS = 20_000_000
 _WEIGHT = 50  # characters whose evidence counts for the score
 
 
@@ -26,9 +27,18 @@ def words_of(text: str) -> list[str]:
     return [w for w in text.lower().split() if w.isalpha() or any(map(str.isalpha, w))]
 
 
-def train(labelled: DataFrame) -> char_model.CharModel | None:
-    """Fit on ``text`` and ``lang``; rows without either are left out.  None if nothing is left."""
+def train(labelled: DataFrame, most: int = TRAINING_CHARS) -> char_model.CharModel | None:
+    """Fit on ``text`` and ``lang``; rows without either are left out.  None if nothing is left.
+
+    A language with more than ``most`` characters is learned from texts with about that many, chosen by a hash of
+    the text; any other from all its texts.  The model lists every n-gram of these.
+    """
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("lang").alias("label"), "text")
+    sizes = rows.groupBy("label").agg(F.sum(F.length("text").cast("bigint")).alias("size"))
+    large = {r["label"]: most / r["size"] for r in sizes.where(F.col("size") > most).collect()}
+    if large:
+        share = F.create_map(*[F.lit(x) for item in large.items() for x in item])[F.col("label")]
+        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.coalesce(share, F.lit(1.0)) * (1 << 20))
     return char_model.fit(rows, words_of)
 
 

@@ -17,6 +17,7 @@ from tessera.sources.tables import read_table
 
 BUCKETS = 1 << 18
 TRAINING_ROWS = 6_000
+GRADES = 3
 
 
 def features(texts: list[str | None], table: WordTable) -> tuple[np.ndarray, np.ndarray]:
@@ -71,11 +72,11 @@ def _telling(features: np.ndarray, text: np.ndarray, grades: np.ndarray, least:
     return np.flatnonzero(found & (counts >= 4))
 
 
-def fit(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray, steps: int = 150, decay: float = 2e-2,
+def fit(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray, levels: int = GRADES, steps: int = 150, decay: float = 2e-2,
         rate: float = 0.05, least: float = 4.5) -> GradeModel:
     """Maximum likelihood by gradient steps with momentum.
 
-    Features that don't tell grades apart (by ``least`` standard errors) weigh nothing.
+    The model has ``levels`` grades, whether or not all of them occur.  Features that don't tell grades apart (by ``least`` standard errors) weigh nothing.
     """
     used = _telling(features, np.repeat(np.arange(len(grades)), np.diff(bounds)), grades, least)
     place = np.full(BUCKETS, -1)
@@ -83,7 +84,7 @@ def fit(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray, steps: int
     text = np.repeat(np.arange(len(grades)), np.diff(bounds))
     column = place[features]
     text, column = text[column >= 0], column[column >= 0]
-    k = int(grades.max()) if len(grades) else 1
+    k = levels - 1
     target = (grades[:, None] > np.arange(k)).astype(float)
     share = np.clip(target.mean(0), 0.01, 0.99)
     # Gaps between thresholds are exponentials, which keeps them in order.
@@ -112,17 +113,18 @@ def fit(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray, steps: int
     return GradeModel(weights, x[len(used)] + np.concatenate([[0], np.cumsum(np.exp(x[len(used) + 1:]))]))
 
 
-def train(graded: DataFrame, most: int = TRAINING_ROWS) -> GradeModel:
-    """Fit on ``doc_id``, ``text`` and ``grade`` (0 is worst) of at most ``most`` rows, chosen by a hash of the id.
+def train(graded: DataFrame, most: int = TRAINING_ROWS, levels: int = GRADES) -> GradeModel:
+    """Fit on ``doc_id``, ``text`` and ``grade`` (0 is worst, ``levels`` - 1 best) of at most ``most`` rows, chosen by a hash of the id.
 
     Rows without a text or a grade are left out.  Without any rows, all grades are equally likely.
     """
     rows = (graded.where("text IS NOT NULL AND grade IS NOT NULL")
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("text", "grade").toArrow())
     if not rows.num_rows:
-        return GradeModel(np.zeros(BUCKETS), np.array([0.0, 0.0]))
+        above = np.arange(levels - 1, 0, -1) / levels
+        return GradeModel(np.zeros(BUCKETS), np.log((1 - above) / above))
     found, bounds = features(rows.column("text").to_pylist(), WordTable(describe))
-    return fit(found, bounds, rows.column("grade").to_numpy().astype(np.int64))
+    return fit(found, bounds, rows.column("grade").to_numpy().astype(np.int64), levels)
 
 
 def grade(docs: DataFrame, model: GradeModel, wanted: int, least: float = 0.5) -> DataFrame:

@@ -34,7 +34,11 @@ def repeated_words(ids: np.ndarray) -> int:
     """Words that lie in a window of three words found twice or more."""
     if len(ids) < 4:
         return 0
-    window = (ids[:-2] << 42) | (ids[1:-1] << 21) | ids[2:]
+    pair = (ids[:-1] << 32) | ids[1:]
+    if ids.max() < 1 << 21:
+        window = (pair[:-1] >> 32 << 42) | (ids[1:-1] << 21) | ids[2:]
+    else:  # three numbers don't fit one integer, but that of a distinct pair and one more do
+        window = (np.unique(pair, return_inverse=True)[1][:-1] << 32) | ids[2:]
     _, which, times = np.unique(window, return_inverse=True, return_counts=True)
     again = np.zeros(len(ids), bool)
     for shift in range(3):

@@ -62,7 +62,7 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     spark = df.sparkSession
     names = [c for c in df.columns if c not in ("shard", "slot")]
-    local = cut_lineage(df.select(*names).withColumn("_key", F.rand(seed)).sortWithinPartitions("_key")
+    local = cut_lineage(df.select(F.struct(*names).alias("_row")).withColumn("_key", F.rand(seed)).sortWithinPartitions("_key")
                         .withColumn("_id", F.monotonically_increasing_id()))
     part = F.shiftright("_id", _LOCAL_BITS)
     sizes = local.groupBy(part.alias("_part")).count().orderBy("_part").collect()
@@ -74,10 +74,10 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     at = F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     dealt = (local.withColumn("_part", part).join(F.broadcast(matrix), "_part")
              .withColumn("shard", F.size(F.filter("_ends", lambda end: end <= at)).cast("int"))
-             .select(*names, "shard", F.xxhash64(F.lit(seed), "_key", "_id").alias("_again")))
+             .select("_row", "shard", F.xxhash64(F.lit(seed), "_key", "_id").alias("_again")))
     first = F.col("shard") * (total // shards) + F.least(F.col("shard"), F.lit(total % shards))
     return (with_position(dealt, ["shard", "_again"], "_place", start=0)
-            .withColumn("slot", (F.col("_place") - first).cast("bigint")).select(*names, "shard", "slot"))
+            .withColumn("slot", (F.col("_place") - first).cast("bigint")).select("_row.*", "shard", "slot"))
 
 
 def shard_documents(spark, folder: str, shards: int = 24) -> DataFrame:

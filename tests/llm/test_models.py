@@ -37,9 +37,9 @@ def test_a_small_language_keeps_its_ngrams_beside_a_large_one(spark):
 
     small = rows("small", "abcdefgh", 1)
     docs = spark.createDataFrame(rows("large", "ijklmnop", 400) + small, "label string, text string")
-    model = char_model.fit(docs, str.split, scale=100)
+    model = char_model.fit(docs, str.split)
     assert model.labels == ["large", "small"]
-    alone = char_model.fit(docs.where("label = 'small'"), str.split, scale=100)
+    alone = char_model.fit(docs.where("label = 'small'"), str.split)
     words = small[0][1].split()
     assert np.allclose(model.describe(words)[:, 1], alone.describe(words)[:, 0], atol=1e-3)
 
@@ -76,6 +76,17 @@ def test_grades_of_odd_rows(odd_docs, no_docs):
     model = quality_grades.train(no_docs.selectExpr("doc_id", "text", "0 AS grade"))
     assert quality_grades.grade(odd_docs, model, 1).count() == odd_docs.count()
     assert quality_grades.grade(no_docs, model, 1).count() == 0
+    chances = quality_grades.grade(odd_docs, model, 2).select("expected_grade", "tail_probability").distinct().collect()
+    assert np.allclose(chances, [[1, 1 / 3]])  # all three grades are equally likely
+
+
+@pytest.mark.parametrize("given", [[0], [0, 1], [2], [0, 2]])
+def test_grades_that_no_label_has(odd_docs, given):
+    labelled = odd_docs.selectExpr("doc_id", "text", f"IF(doc_id % 2 = 0, {given[0]}, {given[-1]}) AS grade")
+    found = quality_grades.grade(odd_docs, quality_grades.train(labelled), wanted=2).toPandas()
+    assert len(found) == odd_docs.count() and found["expected_grade"].between(0, 2).all()
+    if 2 not in given:
+        assert not found["kept"].any()
 
 
 @pytest.mark.parametrize("rows,shards", [(0, 3), (2, 5), (1_003, 24)])
@@ -83,6 +94,7 @@ def test_shards_are_full_and_gapless(spark, rows, shards):
     df = spark.range(rows).selectExpr("id", "'old' AS shard", "id % 2 AS _part")
     got = sharding.shuffle_into_shards(df, shards).collect()
     assert sorted(r["id"] for r in got) == list(range(rows))
+    assert all(r["_part"] == r["id"] % 2 for r in got)
     sizes = Counter(r["shard"] for r in got)
     assert max(sizes.values(), default=0) - min((sizes[s] for s in range(shards)), default=0) <= 1
     assert all(sorted(r["slot"] for r in got if r["shard"] == s) == list(range(sizes[s])) for s in sizes)

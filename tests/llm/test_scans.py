@@ -34,6 +34,12 @@ def test_quality_statistics(odd_docs, no_docs):
     assert quality_rules.apply_quality_rules(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("shift", [0, 1 << 21, 1 << 30])
+def test_repeated_words_with_any_word_numbers(shift):
+    assert quality_rules.repeated_words(np.array([1, 2, 3, 9, 1, 2, 3, 7]) + shift) == 6
+    assert quality_rules.repeated_words(np.array([1, 1, 5, 0, 1 + shift, 5])) == 0
+
+
 def test_perplexity_rejects_strange_text(spark):
     import random
     rng = random.Random(2)  # prose of a few syllables, made up for the test, and noise
