@@ -3,7 +3,7 @@
 The corpus is cut into pre-tokens.  Each distinct pre-token is counted once,
 then the counts are joined to the pre-token frequencies of each document and
 summed.  Frequent pre-tokens, which would be hot join keys, are looked up in
-a table of bounded size; the rest are joined by a shuffle of their 128-bit hashes.
+a table of bounded size; the rest are joined by a shuffle of their 96-bit hashes.
 """
 
 from __future__ import annotations
@@ -32,10 +32,10 @@ def _pieces(path: str, texts: pa.Array):
 
 
 def _keys(pieces: list[str]) -> np.ndarray:
-    """A 128-bit hash of each piece as two integers."""
+    """A 96-bit hash of each piece as two integers."""
     import xxhash
     digests = b"".join(xxhash.xxh3_128_digest(p.encode()) for p in pieces)
-    return np.frombuffer(digests, np.int64).reshape(-1, 2)
+    return np.frombuffer(digests, np.int64).reshape(-1, 2) & np.array([-1, 0xFFFFFFFF])
 
 
 def piece_frequencies(docs: DataFrame, path: str) -> DataFrame:
