@@ -75,24 +75,26 @@ def with_previous(df: DataFrame, key: str, order: str, cols: list[str],
 def with_cumulative_weight(df: DataFrame, order_cols, weight_col: str,
                            num_partitions: int | None = None) -> DataFrame:
     """Add ``_end``: the running total of ``weight_col`` in ascending ``order_cols`` order
-    (inclusive), and ``_start = _end - weight``.  The ``order_cols`` combinations must be
-    distinct.
+    (inclusive), and ``_start = _end - weight``.  Rows with equal ``order_cols`` all get the
+    total after the last of them, so ``_start`` holds only where the combinations are distinct.
 
     Rows are range-partitioned (a key holding most rows is split across
     partitions by the sampled bounds) and checkpointed once; per-partition
     totals (one row per partition, safe to broadcast) give each partition's
-    offset, and a running sum inside each partition gives the rest.
+    offset, and a running sum inside each partition gives the rest.  A stated
+    ``num_partitions`` also holds for these sums, whose partitions are else merged by size.
     """
     cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = cut_lineage(df.repartitionByRange(n, *[F.col(c) for c in cols])
                          .withColumn("_pid", F.spark_partition_id()))
+    placed = tagged.repartition(n, "_pid") if num_partitions else tagged
     totals = tagged.groupBy("_pid").agg(F.sum(weight_col).alias("_t"))
     offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     local = F.sum(weight_col).over(Window.partitionBy("_pid").orderBy(*cols)
-                                   .rowsBetween(Window.unboundedPreceding, 0))
-    return (tagged.withColumn("_local", local)
+                                   .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (placed.withColumn("_local", local)
             .join(F.broadcast(offsets), "_pid")
             .withColumn("_end", F.col("_off") + F.col("_local"))
             .withColumn("_start", F.col("_end") - F.col(weight_col))

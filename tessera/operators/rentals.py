@@ -37,8 +37,10 @@ MONEY = "decimal(38,2)"
 EXACT = "decimal(38,0)"
 
 
-def distinct_rentals(rental: DataFrame) -> DataFrame:
-    """One row per ``rental_id`` (rows sharing an id are copies)."""
+def distinct_rentals(rental: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per ``rental_id`` (rows sharing an id are copies), in ``tasks`` tasks if stated."""
+    if tasks:
+        rental = rental.repartition(tasks, "rental_id")
     return rental.dropDuplicates(["rental_id"])
 
 

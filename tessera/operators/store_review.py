@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import spread_join
+from tessera.operators.joins import spread_join, task_count
 from tessera.operators.ordering import with_cumulative_weight
 from tessera.operators.rentals import MONEY, distinct_payments, distinct_rentals
 
@@ -37,15 +37,15 @@ def peak_rentals(t: dict) -> DataFrame:
     and time is the number open, as every film's changes add up to zero.  So
     one distributed running total serves all films, however popular one is.
     """
-    dated = distinct_rentals(t["rental"].where("rental_date < return_date"))
+    tasks = task_count(t["rental"])
+    dated = distinct_rentals(t["rental"].where("rental_date < return_date"), tasks)
     moves = F.array(F.struct(F.col("rental_date").alias("at"), F.lit(1).alias("change")),
                     F.struct(F.col("return_date").alias("at"), F.lit(-1).alias("change")))
-    per_copy = (dated.select("inventory_id", F.inline(moves)).groupBy("inventory_id", "at")
-                .agg(F.sum("change").alias("change")))
     films = t["inventory"].select("inventory_id", "film_id").distinct()
-    steps = (spread_join(per_copy, films, "inventory_id").groupBy("film_id", "at")
-             .agg(F.sum("change").alias("change")))
-    peaks = (with_cumulative_weight(steps, ["film_id", "at"], "change").where("_end > 0").groupBy("film_id")
+    held = spread_join(dated.select("rental_id", "inventory_id", "rental_date", "return_date"), films,
+                       "inventory_id", tasks=tasks)
+    steps = held.select("film_id", F.inline(moves))
+    peaks = (with_cumulative_weight(steps, ["film_id", "at"], "change", 2 * tasks).where("_end > 0").groupBy("film_id")
              .agg(F.max("_end").alias("peak"), F.min_by("at", F.struct(-F.col("_end"), "at")).alias("peak_at")))
     return (t["inventory"].groupBy("film_id").agg(F.count("*").alias("copies")).join(peaks, "film_id", "left")
             .select("film_id", "copies", F.coalesce("peak", F.lit(0)).cast("bigint").alias("peak"), "peak_at"))
