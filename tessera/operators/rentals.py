@@ -27,7 +27,7 @@ from tessera.functions.dates import MICROS_PER_HOUR, elapsed_hours, elapsed_micr
 from tessera.functions.numbers import PERCENT_GRID
 from tessera.functions.text import join_name
 from tessera.operators.distribution import exact_percentiles
-from tessera.operators.joins import spread_join
+from tessera.operators.joins import spread_join, task_count
 
 # Cohort labels and how a city name qualifies for them.
 COHORT_STARTS_WITH_A = "starts_with_a"
@@ -68,10 +68,10 @@ def inventory_films(t: dict) -> DataFrame:
             .join(t["film"].select("film_id"), "film_id", "left_semi"))
 
 
-def rental_hours(rental: DataFrame) -> DataFrame:
+def rental_hours(rental: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct rentals with both dates, their whole ``micros`` and fractional ``hours``."""
     dated = rental.where(F.col("rental_date").isNotNull() & F.col("return_date").isNotNull())
-    return (distinct_rentals(dated)
+    return (distinct_rentals(dated, tasks)
             .withColumn("micros", elapsed_micros("rental_date", "return_date"))
             .withColumn("hours", elapsed_hours("rental_date", "return_date")))
 
@@ -240,10 +240,11 @@ def city_cohorts(renter: DataFrame) -> DataFrame:
                     F.explode(F.filter(labels, lambda x: x.isNotNull())).alias("city_type")))
 
 
-def cohort_hours_per_inventory(rentals_with_hours: DataFrame, renter: DataFrame) -> DataFrame:
+def cohort_hours_per_inventory(rentals_with_hours: DataFrame, renter: DataFrame,
+                               tasks: int | None = None) -> DataFrame:
     """Exact microseconds summed per ``(city_type, inventory_id)`` for renters in a cohort."""
-    per_renter = (rentals_with_hours.groupBy("customer_id", "inventory_id").agg(_micros_sum().alias("micros")))
-    return (spread_join(per_renter, city_cohorts(renter), "customer_id")
+    hours = rentals_with_hours.select("rental_id", "customer_id", "inventory_id", "micros")
+    return (spread_join(hours, city_cohorts(renter), "customer_id", tasks=tasks)
             .groupBy("city_type", "inventory_id").agg(_micros_sum().alias("micros")))
 
 
@@ -268,7 +269,8 @@ def rental_hours_by_city_cohort(t: dict) -> DataFrame:
     ``city_type, category_name, total_hours``; rentals with a missing date
     are skipped and negative durations are kept.
     """
-    per_inv = cohort_hours_per_inventory(rental_hours(t["rental"]), t["renter"])
+    tasks = task_count(t["rental"])
+    per_inv = cohort_hours_per_inventory(rental_hours(t["rental"], tasks), t["renter"], tasks)
     return cohort_hours_by_category(per_inv, t)
 
 

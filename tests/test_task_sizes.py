@@ -51,3 +51,11 @@ def test_moves_at_one_moment_count_together(spark):
     [peak] = store_review.peak_rentals({"rental": rental.select("rental_id", "inventory_id", *at),
                                         "inventory": inventory}).collect()
     assert (peak["copies"], peak["peak"], peak["peak_at"].microsecond) == (3, 3, 2)
+
+
+@pytest.mark.parametrize("report", [
+    rentals.rental_hours_by_city_cohort,
+])
+def test_rentals_meet_their_copies_in_even_tasks(spark, store, monkeypatch, report):
+    monkeypatch.setattr(joins, "TASK_ROWS", 50)
+    assert stated(report(store), "rental_id") == {40}
