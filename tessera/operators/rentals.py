@@ -330,8 +330,9 @@ def rental_hours_percentiles_approx(t: dict, accuracy: int = 10000) -> DataFrame
     ``percentile_approx`` keeps a mergeable quantile summary per group, so
     it aggregates map-side; rank error is at most n / accuracy.
     """
-    hours = rental_hours(t["rental"]).select("inventory_id", "hours")
-    linked = (spread_join(hours, inventory_films(t), "inventory_id")
+    tasks = task_count(t["rental"])
+    hours = rental_hours(t["rental"], tasks).select("inventory_id", "hours")
+    linked = (spread_join(hours, inventory_films(t), "inventory_id", tasks=tasks)
               .join(film_categories(t), "film_id"))
     grid = F.array(*[F.lit(p) for p in PERCENT_GRID])
     return (linked.groupBy("category_id", "category_name")

@@ -56,6 +56,7 @@ def test_moves_at_one_moment_count_together(spark):
 @pytest.mark.parametrize("report", [
     rentals.rental_hours_by_city_cohort,
     rentals.top_category_by_city_cohort,
+    rentals.rental_hours_percentiles_approx,
 ])
 def test_rentals_meet_their_copies_in_even_tasks(spark, store, monkeypatch, report):
     monkeypatch.setattr(joins, "TASK_ROWS", 50)
