@@ -44,6 +44,15 @@ def distinct_rentals(rental: DataFrame, tasks: int | None = None) -> DataFrame:
     return rental.dropDuplicates(["rental_id"])
 
 
+def dealt_by_rental(t: dict) -> dict:
+    """``t`` with ``rental`` and ``payment`` dealt by ``rental_id`` into tasks of an even size.
+
+    Copies, and a rental and its payments, then meet without a further exchange, as in stored buckets.
+    """
+    tasks = max(task_count(t["rental"]), task_count(t["payment"]))
+    return {**t, **{name: t[name].repartition(tasks, "rental_id") for name in ("rental", "payment")}}
+
+
 def distinct_payments(payment: DataFrame) -> DataFrame:
     """One row per ``payment_id`` (rows sharing an id are copies)."""
     return payment.dropDuplicates(["payment_id"])

@@ -23,12 +23,12 @@ def films_per_category(spark, folder) -> DataFrame:
 
 def top_actors_by_rentals(spark, folder, k: int = 10) -> DataFrame:
     """The ``k`` actors whose films were rented most."""
-    return R.top_actors_by_rentals(store_tables(spark, folder), k)
+    return R.top_actors_by_rentals(R.dealt_by_rental(store_tables(spark, folder)), k)
 
 
 def top_category_by_revenue(spark, folder, k: int = 1) -> DataFrame:
     """The ``k`` categories with the most payment revenue."""
-    return R.top_category_by_revenue(store_tables(spark, folder), k)
+    return R.top_category_by_revenue(R.dealt_by_rental(store_tables(spark, folder)), k)
 
 
 def films_not_in_inventory(spark, folder) -> DataFrame:
@@ -73,7 +73,7 @@ def rental_hours_percentiles_approx(spark, folder) -> DataFrame:
 
 def category_payment_stats(spark, folder) -> DataFrame:
     """Payment count, mean and sample deviation per category."""
-    return R.category_payment_stats(store_tables(spark, folder))
+    return R.category_payment_stats(R.dealt_by_rental(store_tables(spark, folder)))
 
 
 def top_actors_per_category(spark, folder, k: int = 3) -> DataFrame:

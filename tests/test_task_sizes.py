@@ -19,6 +19,7 @@ def store(spark):
         n.alias("rental_id"), (n % 40).alias("inventory_id"), (n % 50).alias("customer_id"),
         start.alias("rental_date"), (start + F.expr("INTERVAL 5 HOURS")).alias("return_date"))
     return {
+        "actor": spark.range(10).select(n.alias("actor_id"), F.lit("A").alias("first_name"), F.lit("B").alias("last_name")),
         "category": spark.range(2).select(n.alias("category_id"), n.cast("string").alias("name")),
         "film": spark.range(10).select(n.alias("film_id"), F.array(n).alias("actor_ids")),
         "film_category": spark.range(10).select(n.alias("film_id"), (n % 2).alias("category_id")),
@@ -57,6 +58,8 @@ def test_moves_at_one_moment_count_together(spark):
     rentals.rental_hours_by_city_cohort,
     rentals.top_category_by_city_cohort,
     rentals.rental_hours_percentiles_approx,
+    lambda t: rentals.category_revenue(rentals.dealt_by_rental(t)),
+    lambda t: rentals.top_actors_by_rentals(rentals.dealt_by_rental(t)),
 ])
 def test_rentals_meet_their_copies_in_even_tasks(spark, store, monkeypatch, report):
     monkeypatch.setattr(joins, "TASK_ROWS", 50)
