@@ -123,6 +123,13 @@ def test_blocks_and_tiles_hold_every_pair(spark, block_bytes, tile):
     assert all(got[k] is d is None or got[k] == pytest.approx(d, rel=1e-12) for k, d in want.items())
 
 
+def test_single_precision_vectors_are_sent_as_they_are(spark):
+    pts = spark.createDataFrame([(1, [0.1]), (2, [0.3])], "vec_id long, embedding array<float>")
+    pairs = pairwise_distances(pts)
+    assert "array<double>" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert pairs.first()["distance"] == float(np.float32(0.3)) - float(np.float32(0.1))
+
+
 def test_pairwise_distances_match_numpy(spark):
     rng = np.random.default_rng(7)
     a = rng.normal(size=(40, 8))
