@@ -8,8 +8,9 @@ signatures.  Candidates are checked on their shingles, then linked documents
 get the smallest id that they can reach.
 
 Equal sets are handled as one from the start.  A signature shared by many sets
-pairs each with the smallest of them.  Where that leaves sets apart, those
-sets are compared by their rarest shingles, one of which any two similar sets
+pairs each with the smallest of them.  Where that leaves sets apart, each is
+paired with one of the component that has the smallest root there.  What is
+still apart is compared by its rarest shingles, one of which any two similar sets
 share.  So no group is expanded into all its pairs, and no link is missed.
 """
 
@@ -188,6 +189,20 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (``node``, ``root``; every node has a row) after more ``links`` (``a``, ``b``).
+
+    Links between the same two components count as one, so a large group adds no more links than it has components.
+    """
+    ends = [roots.select(F.col("node").alias(e), F.col("root").alias(f"root_{e}")) for e in "ab"]
+    between = cut_lineage(links.join(ends[0], "a").join(ends[1], "b").where("root_a <> root_b")
+                          .select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")).distinct())
+    if between.isEmpty():
+        return roots
+    higher = components(between).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    return cut_lineage(roots.join(higher, "root", "left").select("node", F.coalesce("top", "root").alias("root")))
+
+
 def _buckets(signed: DataFrame) -> DataFrame:
     """``sig``, ``first`` (the smallest set with it) and ``node`` of every other set, by one sorted pass."""
     def run(batches):
@@ -228,6 +243,21 @@ def _sets(docs: DataFrame, groups: DataFrame, nodes: DataFrame, width: int) -> D
             .agg(F.first("shingles").alias("shingles"), F.first("parity").alias("parity")))
 
 
+def _bits_apart() -> str:
+    """SQL for the number of bits in which two parities differ."""
+    return " + ".join(f"bit_count({p} ^ {p}_b)" for p in PARITY)
+
+
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that the sizes and parities of their ``sets`` don't rule out."""
+    brief = sets.select("node", F.size("shingles").alias("size"), *[F.col("parity")[k].alias(p) for k, p in enumerate(PARITY)])
+    other = brief.select(F.col("node").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("size", *PARITY)])
+    return (pairs.join(brief.withColumnRenamed("node", "a"), "a").join(other, "b")
+            .where(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b)"
+                   f" AND (100 + {percent}) * ({_bits_apart()}) <= (100 - {percent}) * (size + size_b)")
+            .select("a", "b"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose ``sets`` are similar."""
     def arrays(column):
@@ -269,26 +299,41 @@ def _rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             .select("node", "root", "size", *PARITY, F.col("col.shingle").alias("shingle"), (F.col("n") - F.col("pos")).alias("rest")))
 
 
-def _rare_links(nodes: DataFrame, docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+def _rare_links(nodes: DataFrame, docs: DataFrame, groups: DataFrame, width: int, percent: int,
+                sets: DataFrame | None = None) -> DataFrame:
     """The similar pairs (``a``, ``b``) of ``nodes`` (``node``, ``root``) with different roots.
 
     Two sets meet at a rare shingle if it is among the first 8 of 100 in the smaller one (for 85 percent), if what
     follows it in both lists suffices for the overlap, and if their parities don't differ in too many bits.  The join
     itself tests this, so texts from one template that are not similar make next to no pairs.
+    Texts are read again only if their stored ``sets`` are not given.
     """
-    sets = cut_lineage(_sets(docs, groups, nodes.select("node"), width))
+    if sets is None:
+        sets = cut_lineage(_sets(docs, groups, nodes.select("node"), width))
+    else:
+        sets = sets.join(nodes.select("node"), "node", "left_semi")
     rare = cut_lineage(_rare_shingles(nodes, sets, percent))
     smaller = (rare.where(f"(100 + {percent}) * rest >= 2 * {percent} * size")
                .select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "size", "rest", *PARITY)]))
-    bits = " + ".join(f"bit_count({p} ^ {p}_b)" for p in PARITY)
     near = F.expr(f"root <> root_b AND size_b <= size AND 100 * size_b >= {percent} * size"
                   f" AND (100 + {percent}) * least(rest, rest_b) >= {percent} * (size + size_b)"
-                  f" AND (100 + {percent}) * ({bits}) <= (100 - {percent}) * (size + size_b)")
+                  f" AND (100 + {percent}) * ({_bits_apart()}) <= (100 - {percent}) * (size + size_b)")
     pairs = (rare.join(smaller, "shingle").where(near)
              .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
     return _similar(pairs, sets, percent)
 
 
+def _apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """``node``, ``root`` and ``low`` of the sets in each bucket of ``shared`` that holds several roots.
+
+    ``low`` is the bucket's set with the smallest root, which in a large group is most often that of its largest component.
+    """
+    member = shared.select("sig", "node").join(roots, "node")
+    mixed = (member.groupBy("sig").agg(F.min(F.struct("root", "node")).alias("low"), F.max("root").alias("high"))
+             .where("low.root < high").select("sig", "low"))
+    return member.join(mixed, "sig").select("node", "root", "low")
+
+
 def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -316,19 +361,17 @@ def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> Dat
     shared = cut_lineage(_buckets(_per_text(docs, width, "sig bigint, node bigint", signed)))
     pairs = cut_lineage(shared.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = cut_lineage(_similar(pairs, _sets(docs, groups, ends, width), percent))
-    roots = components(links)
+    sets = cut_lineage(_sets(docs, groups, ends, width))
+    links = cut_lineage(_similar(cut_lineage(_likely(pairs, sets, percent)), sets, percent))
+    roots = _merged(cut_lineage(sets.select("node", F.col("node").alias("root"))), links)
     # Each set was checked against the first one with its signature, so only the others can still be apart.
-    member = (shared.join(roots, "node", "left").select("sig", "node", F.coalesce("root", "node").alias("root")))
-    apart = (member.groupBy("sig").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low < high").select("sig"))
-    open_nodes = cut_lineage(
-        shared.join(apart, "sig").select("node").distinct()
-        .join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
+    apart = _apart(shared, roots)
+    pairs = (apart.where("root <> low.root")
+             .select(F.least("node", "low.node").alias("a"), F.greatest("node", "low.node").alias("b")).distinct())
+    roots = _merged(roots, _similar(cut_lineage(_likely(pairs, sets, percent)), sets, percent))
+    open_nodes = cut_lineage(_apart(shared, roots).select("node", "root").distinct())
     if not open_nodes.isEmpty():
-        more = cut_lineage(_rare_links(open_nodes, docs, groups, width, percent))
-        if not more.isEmpty():
-            roots = components(links.union(more))
+        roots = _merged(roots, _rare_links(open_nodes, docs, groups, width, percent, sets))
     named = groups.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     classes = named.join(smallest, "root").select("node", "component_id")

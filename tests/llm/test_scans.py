@@ -168,6 +168,23 @@ def test_components_match_all_pairs(spark, no_docs, percent, width):
     assert similar_sets.similar_documents(no_docs).count() == 0
 
 
+def test_a_large_group_of_near_copies_needs_few_links(spark, monkeypatch):
+    import random
+    rng = random.Random(7)  # copies of one text with some words replaced, made up for the test
+    words, rows = [f"w{i}" for i in range(100)], []
+    for i in range(60):
+        own = list(words)
+        for k in rng.sample(range(100), rng.randint(3, 6)):
+            own[k] = f"n{i}-{k}"
+        rows.append((i, " ".join(own)))
+    linked, find = [], similar_sets.components
+    monkeypatch.setattr(similar_sets, "components", lambda links: linked.append(links.count()) or find(links))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted(tuple(r) for r in similar_sets.similar_documents(docs, 85, 1).collect())
+    assert got == plain_components(rows, 85, 1)
+    assert sum(linked) < 4 * len(rows)
+
+
 def test_a_text_without_an_id_links_its_near_copies(spark):
     words = [f"w{i}" for i in range(100)]
     chain = [[f"n{i}" for i in range(k)] + words[k:] for k in (0, 8, 16)]  # only neighbours are similar
